@@ -15,6 +15,7 @@ from panelstat.operators.cohorts import (
 )
 from panelstat.operators.inference import welch_aggregates, welch_select, welch_t_test, welch_t_test_each
 from panelstat.operators.summaries import box_outliers, box_summary
+from panelstat.plans.probabilities import PROFILE_CTE
 from panelstat.plans.profile import ENTITY, GDP, MEASURES, REGION, TOTAL, profile_of
 from panelstat.session import new_run_folder
 
@@ -119,3 +120,85 @@ def gdp_descending_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = ["MEASURES"]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the tables energy and country.
+# ---------------------------------------------------------------------------
+
+_CUT_CTE = """cut AS (
+  SELECT CASE WHEN count(*) = 20 THEN min(v) END AS cutoff
+  FROM (SELECT gdp_per_capita AS v FROM p WHERE gdp_per_capita IS NOT NULL ORDER BY v DESC LIMIT 20)
+)"""
+_SPLIT_CTE = "s AS (SELECT p.*, p.gdp_per_capita >= cut.cutoff AS is_top FROM p, cut)"
+_BASE = f"WITH {PROFILE_CTE}, {_CUT_CTE}, {_SPLIT_CTE}"
+
+GDP_TOP20_CUTOFF_SQL = f"""WITH {PROFILE_CTE}, {_CUT_CTE}
+SELECT CAST(20 AS INTEGER) AS k, (SELECT CAST(count(gdp_per_capita) AS BIGINT) FROM p) AS n_values,
+       CAST(cutoff AS INTEGER) AS cutoff FROM cut"""
+
+PROFILE_TOP20_SPLIT_SQL = f"""{_BASE}
+SELECT country_id, iso_code, country_name, gdp_per_capita, renewable_electricity, is_top FROM s"""
+
+TOP20_GDP_PROFILES_SQL = f"""{_BASE}
+SELECT country_id, iso_code, avg_biofuel_electricity, avg_hydro_electricity, avg_nuclear_electricity,
+       avg_solar_electricity, avg_wind_electricity, renewable_electricity, FLG_electricity,
+       id, country_name, region, population, area_sq_mi, pop_density, gdp_per_capita, literacy_pct
+FROM s WHERE is_top"""
+
+TOP20_GDP_MEAN_RATIO_SQL = f"""{_BASE},
+m AS (SELECT avg(CASE WHEN is_top THEN renewable_electricity END) AS mean_top,
+             avg(CASE WHEN NOT is_top THEN renewable_electricity END) AS mean_rest FROM s)
+SELECT CAST(cutoff AS INTEGER) AS cutoff, mean_top, mean_rest,
+       CASE WHEN mean_rest = 0 THEN NULL ELSE mean_top / mean_rest END AS ratio FROM m, cut"""
+
+TOP20_MEAN_RATIO_EACH_SOURCE_SQL = f"{_BASE} " + " UNION ALL ".join(
+    f"SELECT '{v}' AS measure, mt AS mean_top, mr AS mean_rest, CASE WHEN mr = 0 THEN NULL ELSE mt / mr END AS ratio "
+    f"FROM (SELECT avg(CASE WHEN is_top THEN {v} END) AS mt, avg(CASE WHEN NOT is_top THEN {v} END) AS mr FROM s)"
+    for v in EACH_VALUE
+)
+
+COHORT_MEANS_BY_REGION_SQL = f"""{_BASE},
+m AS (SELECT region, count(CASE WHEN is_top THEN 1 END) AS n_top, count(CASE WHEN NOT is_top THEN 1 END) AS n_rest,
+             avg(CASE WHEN is_top THEN renewable_electricity END) AS mean_top,
+             avg(CASE WHEN NOT is_top THEN renewable_electricity END) AS mean_rest FROM s GROUP BY region)
+SELECT region, CAST(n_top AS BIGINT) AS n_top, CAST(n_rest AS BIGINT) AS n_rest, mean_top, mean_rest,
+       CASE WHEN mean_rest = 0 THEN NULL ELSE mean_top / mean_rest END AS ratio FROM m"""
+
+GDP_DESCENDING_RANKING_SQL = f"""WITH {PROFILE_CTE}
+SELECT CAST(row_number() OVER (ORDER BY gdp_per_capita DESC NULLS LAST, country_id, iso_code, country_name) AS BIGINT)
+       AS position, country_id, iso_code, country_name, gdp_per_capita,
+       CASE WHEN gdp_per_capita IS NULL THEN NULL
+            ELSE CAST(rank() OVER (ORDER BY gdp_per_capita DESC NULLS LAST) AS BIGINT) END AS gdp_rank
+FROM p"""
+
+
+def box_summary_sql(values: str, by: str = "") -> str:
+    """Box summary of ``v`` over relation ``values`` (optionally grouped by ``by``)."""
+    key = f"{by}, " if by else ""
+    join = f"USING ({by})" if by else "ON true"
+    group = f"GROUP BY {by}" if by else ""
+    return f"""q AS (
+  SELECT {key}count(v) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+         quantile_cont(v, 0.75) AS q3 FROM {values} {group}
+), fz AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q),
+t AS (
+  SELECT {key}min(CASE WHEN v >= lower_fence THEN v END) AS whisker_low,
+         max(CASE WHEN v <= upper_fence THEN v END) AS whisker_high,
+         count_if(v < lower_fence OR v > upper_fence) AS n_out
+  FROM {values} JOIN fz {join} {group}
+)
+SELECT {key}CAST(n AS BIGINT) AS n, q1, median, q3, iqr, lower_fence, upper_fence, whisker_low, whisker_high,
+       CASE WHEN n = 0 THEN NULL ELSE CAST(coalesce(n_out, 0) AS BIGINT) END AS n_outliers
+FROM fz LEFT JOIN t {join}"""
+
+
+TOP20_RENEWABLE_BOX_SUMMARY_SQL = f"""{_BASE},
+vals AS (SELECT renewable_electricity AS v FROM s WHERE is_top),
+{box_summary_sql('vals')}"""
+
+TOP20_RENEWABLE_OUTLIERS_SQL = f"""{_BASE},
+vals AS (SELECT renewable_electricity AS v FROM s WHERE is_top),
+q AS (SELECT quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM vals)
+SELECT country_id, iso_code, country_name, gdp_per_capita, renewable_electricity
+FROM s, q WHERE is_top AND (renewable_electricity < q1 - 1.5 * (q3 - q1) OR renewable_electricity > q3 + 1.5 * (q3 - q1))"""

@@ -15,6 +15,8 @@ from panelstat.operators.summaries import (
     histogram,
     region_values,
 )
+from panelstat.plans.cohorts import box_summary_sql
+from panelstat.plans.probabilities import PROFILE_CTE
 from panelstat.plans.profile import ENTITY, FLAG, REGION, TOTAL, profile_of
 from panelstat.sources.tables import read_table
 
@@ -108,3 +110,55 @@ def approx_entities_by_year(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.approx_count_distinct("country_id", 0.01).cast("long").alias("n_entities"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the tables energy, country and map_regions.
+# ---------------------------------------------------------------------------
+
+BOX_SUMMARY_BY_REGION_SQL = f"""WITH {PROFILE_CTE},
+vals AS (SELECT region, renewable_electricity AS v FROM p),
+{box_summary_sql('vals', 'region')}"""
+
+BOX_OUTLIERS_BY_REGION_SQL = f"""WITH {PROFILE_CTE},
+q AS (SELECT region, quantile_cont(renewable_electricity, 0.25) AS q1, quantile_cont(renewable_electricity, 0.75) AS q3
+      FROM p GROUP BY region)
+SELECT region, country_id, iso_code, country_name, renewable_electricity
+FROM p JOIN q USING (region)
+WHERE renewable_electricity < q1 - 1.5 * (q3 - q1) OR renewable_electricity > q3 + 1.5 * (q3 - q1)"""
+
+RENEWABLE_TOTAL_HISTOGRAM_SQL = f"""WITH {PROFILE_CTE},
+st AS (SELECT min(renewable_electricity) AS lo, max(renewable_electricity) AS hi FROM p),
+b AS (SELECT CASE WHEN hi = lo THEN 1
+                  ELSE least(36, greatest(1, 1 + floor((renewable_electricity - lo) / ((hi - lo) / 36)))) END AS bin
+      FROM p, st),
+c AS (SELECT CAST(bin AS INTEGER) AS bin, count(*) AS n FROM b GROUP BY 1)
+SELECT CAST(r.bin AS INTEGER) AS bin, lo + (r.bin - 1) * ((hi - lo) / 36) AS bin_low, lo + r.bin * ((hi - lo) / 36) AS bin_high,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows
+FROM st, range(1, 37) r(bin) LEFT JOIN c ON c.bin = r.bin
+WHERE st.lo IS NOT NULL"""
+
+POPULATION_STDDEV_BY_REGION_SQL = f"""WITH {PROFILE_CTE}
+SELECT region, CAST(count(renewable_electricity) AS BIGINT) AS n_rows, avg(renewable_electricity) AS mean_total,
+       stddev_pop(renewable_electricity) AS stddev_pop FROM p GROUP BY region"""
+
+
+def _map_sql(value: str, edges: bool) -> str:
+    edge_cols = (
+        ", CASE WHEN bin IS NULL THEN NULL WHEN hi = lo THEN lo ELSE lo + (bin - 1) * ((hi - lo) / 36) END AS bin_low"
+        ", CASE WHEN bin IS NULL THEN NULL WHEN hi = lo THEN lo ELSE lo + bin * ((hi - lo) / 36) END AS bin_high"
+        if edges else ""
+    )
+    return f"""WITH {PROFILE_CTE},
+st AS (SELECT CAST(min({value}) AS DOUBLE) AS lo, CAST(max({value}) AS DOUBLE) AS hi FROM p),
+k AS (SELECT iso_code, max({value}) AS v FROM p GROUP BY iso_code),
+m AS (SELECT r.su_a3, r.name, k.v FROM map_regions r LEFT JOIN k ON r.su_a3 = k.iso_code),
+b AS (SELECT m.*, st.*,
+             CAST(CASE WHEN v IS NULL OR lo IS NULL THEN NULL WHEN hi = lo THEN 1
+                  ELSE least(36, greatest(1, 1 + floor(36 * (v - lo) / (hi - lo)))) END AS INTEGER) AS bin
+      FROM m, st)
+SELECT su_a3, name, v AS {value}, v IS NOT NULL AS has_data, bin{edge_cols} FROM b"""
+
+
+RENEWABLE_FLAG_MAP_SQL = _map_sql("FLG_electricity", False)
+RENEWABLE_TOTAL_MAP_SQL = _map_sql("renewable_electricity", True)

@@ -13,3 +13,7 @@ def country_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the country table as ';'-delimited text to a new folder and import it back."""
     country = read_table(spark, folder, "country")
     return roundtrip(country, f"{new_run_folder(spark, 'country_csv')}/country")
+
+
+# Reference SQL: the round trip returns the country table unchanged.
+COUNTRY_CSV_ROUNDTRIP_SQL = "SELECT * FROM country"

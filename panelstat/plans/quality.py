@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from panelstat.operators import quality as q
 from panelstat.operators.prepare import PROFILE_KEYS, kept_panel
+from panelstat.plans.probabilities import PROFILE_CTE
 from panelstat.plans.profile import profile_of
 from panelstat.session import new_run_folder
-from panelstat.sources.schemas import RENEWABLE_MEASURES
+from panelstat.sources.schemas import ENERGY_SCHEMA, RENEWABLE_MEASURES
 from panelstat.sources.tables import read_table, write_table
 
 
@@ -65,3 +66,97 @@ def country_clean_columns(spark: SparkSession, folder: str) -> DataFrame:
         "gdp_per_capita",
         q.parse_decimal_comma(F.col("literacy_pct")).alias("literacy_pct"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the tables energy, country and map_regions.
+# ---------------------------------------------------------------------------
+
+_ENERGY_COLUMNS = [f.name for f in ENERGY_SCHEMA.fields]
+_DOUBLE_COLUMNS = {f.name for f in ENERGY_SCHEMA.fields if f.dataType.typeName() == "double"}
+_NUMERIC_COLUMNS = {f.name for f in ENERGY_SCHEMA.fields if f.dataType.typeName() in ("double", "long", "integer")}
+_KEPT = ("ano >= 2000 AND country_id IS NOT NULL AND country_id <> 224 "
+         "AND iso_code IS NOT NULL AND iso_code <> 'VIR'")
+
+
+def _check_sql(c: str) -> str:
+    clean = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in _DOUBLE_COLUMNS else c
+    nan = f"count_if(isnan({c}))" if c in _DOUBLE_COLUMNS else "0"
+    neg = f"count_if({c} < 0)" if c in _NUMERIC_COLUMNS else "0"
+    lo = f"CAST(min({clean}) AS DOUBLE)" if c in _NUMERIC_COLUMNS else "CAST(NULL AS DOUBLE)"
+    hi = f"CAST(max({clean}) AS DOUBLE)" if c in _NUMERIC_COLUMNS else "CAST(NULL AS DOUBLE)"
+    return (
+        f"SELECT '{c}' AS column, CAST(count(*) AS BIGINT) AS n_rows, CAST(count_if({c} IS NULL) AS BIGINT) AS n_null, "
+        f"CAST({nan} AS BIGINT) AS n_nan, CAST({neg} AS BIGINT) AS n_negative, {lo} AS min_value, {hi} AS max_value, "
+        f"CAST(count(DISTINCT {c}) AS BIGINT) AS n_distinct FROM energy"
+    )
+
+
+ENERGY_COLUMN_CHECKS_SQL = " UNION ALL ".join(_check_sql(c) for c in _ENERGY_COLUMNS)
+
+ENERGY_REPEATED_ROWS_SQL = (
+    f"SELECT {', '.join(_ENERGY_COLUMNS)}, CAST(count(*) AS BIGINT) AS copies FROM energy "
+    f"GROUP BY ALL HAVING count(*) >= 2"
+)
+
+ENERGY_CURRENT_REPORTS_SQL = f"""
+SELECT {', '.join(_ENERGY_COLUMNS)}, n_deliveries FROM (
+  SELECT *, CAST(count(*) OVER (PARTITION BY country_id, iso_code, ano) AS BIGINT) AS n_deliveries,
+         row_number() OVER (PARTITION BY country_id, iso_code, ano
+                            ORDER BY loaded_at DESC, electricity_generation IS NOT NULL DESC,
+                                     electricity_generation DESC, {', '.join(c + ' DESC NULLS LAST' for c in _ENERGY_COLUMNS)}) AS rn
+  FROM energy
+) WHERE rn = 1"""
+
+ENERGY_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE WHEN ano IS NULL THEN 'null_year' WHEN ano < 2000 THEN 'before_2000'
+                 WHEN country_id IS NULL THEN 'null_id' WHEN country_id = 224 THEN 'excluded_id'
+                 WHEN iso_code IS NULL THEN 'null_code' WHEN iso_code = 'VIR' THEN 'excluded_code'
+                 WHEN country_id NOT IN (SELECT id FROM country WHERE id IS NOT NULL) THEN 'no_country' END AS reason
+  FROM energy
+) WHERE reason IS NOT NULL"""
+
+UNMATCHED_JOIN_KEYS_SQL = f"""WITH e AS (SELECT country_id AS id, count(*) AS n FROM energy WHERE {_KEPT} GROUP BY 1),
+c AS (SELECT id, count(*) AS n FROM country GROUP BY 1)
+SELECT 'energy' AS side, CAST(id AS BIGINT) AS id, CAST(n AS BIGINT) AS n_rows FROM e WHERE id NOT IN (SELECT id FROM c)
+UNION ALL
+SELECT 'country', CAST(id AS BIGINT), CAST(n AS BIGINT) FROM c WHERE id NOT IN (SELECT id FROM e)"""
+
+CODE_VARIANTS_PER_ENTITY_SQL = """WITH k AS (
+  SELECT country_id, iso_code, count(*) AS n FROM energy
+  WHERE country_id IS NOT NULL AND iso_code IS NOT NULL GROUP BY 1, 2
+)
+SELECT country_id, CAST(count(*) AS INTEGER) AS n_codes, list(iso_code ORDER BY iso_code) AS codes,
+       list(CAST(n AS BIGINT) ORDER BY iso_code) AS n_rows
+FROM k GROUP BY country_id HAVING count(*) >= 2"""
+
+ENTITY_YEAR_COVERAGE_SQL = f"""SELECT country_id, iso_code, CAST(min(ano) AS INTEGER) AS first_year,
+       CAST(max(ano) AS INTEGER) AS last_year, CAST(count(DISTINCT ano) AS INTEGER) AS n_years,
+       CAST(max(ano) - min(ano) + 1 - count(DISTINCT ano) AS INTEGER) AS n_missing_years,
+       CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count_if({' AND '.join(f'{s}_electricity IS NOT NULL AND NOT isnan({s}_electricity)' for s in ('biofuel', 'hydro', 'nuclear', 'solar', 'wind'))}) AS BIGINT)
+       AS n_complete_rows
+FROM energy WHERE {_KEPT} GROUP BY country_id, iso_code"""
+
+REPEATED_COUNTRY_IDS_SQL = """SELECT id, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT country_name) AS BIGINT) AS n_names,
+       count(DISTINCT (id, country_name, region, population, area_sq_mi, pop_density, gdp_per_capita, literacy_pct)) = 1
+       AS identical
+FROM country GROUP BY id HAVING count(*) >= 2"""
+
+REGION_COVERAGE_SQL = f"""WITH {PROFILE_CTE},
+m AS (SELECT su_a3 AS key, count(*) AS n FROM map_regions GROUP BY 1),
+q AS (SELECT iso_code AS key, count(*) AS n FROM p GROUP BY 1)
+SELECT coalesce(m.key, q.key) AS key, CAST(coalesce(m.n, 0) AS BIGINT) AS map_rows, CAST(coalesce(q.n, 0) AS BIGINT) AS profile_rows
+FROM m FULL JOIN q ON m.key = q.key
+WHERE m.n IS NULL OR q.n IS NULL"""
+
+_DECIMAL_COMMA = (
+    "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(,[0-9]*)?|,[0-9]+)') "
+    "THEN TRY_CAST(replace(trim({c}), ',', '.') AS DOUBLE) END"
+)
+
+COUNTRY_CLEAN_COLUMNS_SQL = f"""SELECT id, country_name, region, population, area_sq_mi,
+       {_DECIMAL_COMMA.format(c='pop_density')} AS pop_density, gdp_per_capita,
+       {_DECIMAL_COMMA.format(c='literacy_pct')} AS literacy_pct
+FROM country"""

@@ -20,7 +20,6 @@ from panelstat.plans.sampling import sizes_of
 from panelstat.session import new_run_folder
 from panelstat.sources.tables import write_table
 
-EVENTS = ev.source_events()
 
 
 def _named(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
@@ -30,14 +29,14 @@ def _named(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
 
 def report_of(profile: DataFrame) -> DataFrame:
     """The 20 named statistics of a profile, one row each."""
-    probs = ev.event_probabilities(profile, ENTITY, EVENTS).select(
+    probs = ev.event_probabilities(profile, ENTITY, ev.source_events()).select(
         F.concat(F.lit("p_"), F.col("event")).alias("statistic"), F.col("probability").alias("value")
     )
-    union = ev.union_probability(profile, ENTITY, EVENTS["wind"], EVENTS["hydro"] & EVENTS["solar"])
+    union = ev.union_probability(profile, ENTITY, ev.source_events()["wind"], ev.source_events()["hydro"] & ev.source_events()["solar"])
     union = _named(union, [("p_wind_or_hydro_solar", "p_exact"), ("p_wind_or_hydro_solar_reference", "p_independent")])
-    given = ev.conditional_probability(profile, ENTITY, EVENTS["nuclear"], EVENTS["hydro"])
+    given = ev.conditional_probability(profile, ENTITY, ev.source_events()["nuclear"], ev.source_events()["hydro"])
     given = _named(given, [("p_nuclear_given_hydro", "probability")])
-    nuclear = ev.event_probabilities(profile, ENTITY, {"nuclear": EVENTS["nuclear"]})
+    nuclear = ev.event_probabilities(profile, ENTITY, {"nuclear": ev.source_events()["nuclear"]})
     pmf = nuclear.select(binomial_pmf(F.col("probability"), F.lit(10), F.lit(7)).alias("pmf"))
     pmf = _named(pmf, [("p_nuclear_7_of_10", "pmf")])
     corr = gdp_correlations(profile).select(

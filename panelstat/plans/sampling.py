@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelstat.operators import events as ev
 from panelstat.operators.sampling import key_hash_unit, keyed_sample, sample_fraction, sample_size, sample_size_grid
+from panelstat.plans.probabilities import PROFILE_CTE, event_rows_sql, flags_sql
 from panelstat.plans.profile import ENTITY, REGION, TOTAL, profile_of
 from panelstat.session import new_run_folder
 from panelstat.sources.tables import write_table
@@ -18,7 +19,6 @@ SWEEP_Z = (1.645, 1.96, 2.576)
 SWEEP_MARGINS = (0.25, 0.5, 1.0, 2.0, 5.0)
 SPREAD_SEEDS = 100
 SAMPLE_VIEW = "sample_data"
-EVENTS = ev.source_events()
 
 
 def sizes_of(profile: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -68,13 +68,13 @@ def region_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_event_probabilities(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.event_probabilities(sample_of(profile_of(spark, folder)), ENTITY, EVENTS)
+    return ev.event_probabilities(sample_of(profile_of(spark, folder)), ENTITY, ev.source_events())
 
 
 def sample_vs_population_events(spark: SparkSession, folder: str) -> DataFrame:
     profile = profile_of(spark, folder)
-    pop = ev.event_probabilities(profile, ENTITY, EVENTS).select("event", F.col("probability").alias("p_population"))
-    smp = ev.event_probabilities(sample_of(profile), ENTITY, EVENTS).select("event", F.col("probability").alias("p_sample"))
+    pop = ev.event_probabilities(profile, ENTITY, ev.source_events()).select("event", F.col("probability").alias("p_population"))
+    smp = ev.event_probabilities(sample_of(profile), ENTITY, ev.source_events()).select("event", F.col("probability").alias("p_sample"))
     return smp.join(pop, "event", "full").select(
         "event", "p_sample", "p_population", (F.col("p_sample") - F.col("p_population")).alias("difference")
     )
@@ -103,9 +103,9 @@ def repeated_sample_event_spread(spark: SparkSession, folder: str) -> DataFrame:
     """
     profile = profile_of(spark, folder)
     frac = fraction_of(profile)
-    names = list(EVENTS)
+    names = list(ev.source_events())
     seeded = profile.select(
-        ENTITY, *[pred.alias(n) for n, pred in EVENTS.items()],
+        ENTITY, *[pred.alias(n) for n, pred in ev.source_events().items()],
         F.explode(F.sequence(F.lit(1), F.lit(SPREAD_SEEDS))).alias("seed"), "country_id",
     ).where(key_hash_unit(F.col("country_id"), F.col("seed")) < frac)
     flags = seeded.groupBy("seed", ENTITY).agg(*[F.bool_or(F.col(n)).alias(n) for n in names])
@@ -117,9 +117,95 @@ def repeated_sample_event_spread(spark: SparkSession, folder: str) -> DataFrame:
         F.max("probability").alias("max_p"),
         F.stddev_pop("probability").alias("stddev_p"),
     )
-    pop = ev.event_probabilities(profile, ENTITY, EVENTS).select("event", F.col("probability").alias("p_population"))
+    pop = ev.event_probabilities(profile, ENTITY, ev.source_events()).select("event", F.col("probability").alias("p_population"))
     return pop.join(spread, "event", "left").select(
         "event",
         F.coalesce(F.col("n_samples"), F.lit(0)).cast("int").alias("n_samples"),
         "mean_p", "min_p", "max_p", "stddev_p", "p_population",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the tables energy and country.
+# ---------------------------------------------------------------------------
+
+def _sizes_sql(z: str, margin: str, by: str = "") -> str:
+    key = f"{by}, " if by else ""
+    group = f"GROUP BY {by}" if by else ""
+    return f"""SELECT {key}CAST(n AS BIGINT) AS n_total, CASE WHEN n > 0 THEN sigma END AS sigma,
+       CAST({z} AS DOUBLE) AS z, CAST({margin} AS DOUBLE) AS margin,
+       CAST(ceil(q) AS BIGINT) AS n_required, CAST(ceil(q / ({margin} * {margin})) AS BIGINT) AS n_margin_scaled
+FROM (
+  SELECT *, CASE WHEN n <= 0 OR den = 0 THEN NULL ELSE n * zs2 / den END AS q
+  FROM (
+    SELECT *, pow({z} * sigma, 2) AS zs2, (n - 1) * {margin} * {margin} + pow({z} * sigma, 2) AS den
+    FROM (SELECT {key}count(DISTINCT country_name) AS n, stddev_pop(renewable_electricity) AS sigma FROM p {group})
+  )
+)"""
+
+
+def _hash_sql(seed: str, key: str = "country_id") -> str:
+    return f"(('0x' || substr(md5(CAST({seed} AS VARCHAR) || ':' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
+
+
+RENEWABLE_SAMPLE_SIZE_SQL = f"WITH {PROFILE_CTE} {_sizes_sql('1.96', '2.0')}"
+
+SAMPLE_SIZE_BY_REGION_SQL = f"WITH {PROFILE_CTE} {_sizes_sql('1.96', '2.0', 'region')}"
+
+SAMPLE_SIZE_MARGIN_SWEEP_SQL = f"WITH {PROFILE_CTE}, " + "all_sizes AS (" + " UNION ALL ".join(
+    f"SELECT * FROM ({_sizes_sql(repr(z), repr(m))})" for z in SWEEP_Z for m in SWEEP_MARGINS
+) + """)
+SELECT z, margin, n_total, sigma, n_required, n_margin_scaled,
+       CASE WHEN n_required IS NULL OR n_total = 0 THEN NULL ELSE least(1.0, n_required / n_total) END AS fraction
+FROM all_sizes"""
+
+_SAMPLE_CTE = f"""{PROFILE_CTE},
+sz AS ({_sizes_sql('1.96', '2.0')}),
+fr AS (SELECT CASE WHEN n_margin_scaled IS NULL OR n_total = 0 THEN NULL
+                   ELSE least(1.0, n_margin_scaled / n_total) END AS fraction FROM sz),
+smp AS (SELECT p.* FROM p, fr WHERE {_hash_sql('42')} < fr.fraction)"""
+
+_PROFILE_COLUMNS = (
+    "country_id, iso_code, avg_biofuel_electricity, avg_hydro_electricity, avg_nuclear_electricity, "
+    "avg_solar_electricity, avg_wind_electricity, renewable_electricity, FLG_electricity, "
+    "id, country_name, region, population, area_sq_mi, pop_density, gdp_per_capita, literacy_pct"
+)
+
+PROFILE_SAMPLE_SQL = f"WITH {_SAMPLE_CTE} SELECT {_PROFILE_COLUMNS} FROM smp"
+
+REGION_STRATIFIED_SAMPLE_SQL = f"""WITH {PROFILE_CTE},
+sz AS ({_sizes_sql('1.96', '2.0', 'region')}),
+fr AS (SELECT region, coalesce(CASE WHEN n_margin_scaled IS NULL OR n_total = 0 THEN NULL
+                                    ELSE least(1.0, n_margin_scaled / n_total) END, 0.0) AS fraction FROM sz)
+SELECT {_PROFILE_COLUMNS} FROM p JOIN fr USING (region) WHERE {_hash_sql('42')} < fr.fraction"""
+
+SAMPLE_EVENT_PROBABILITIES_SQL = f"WITH {_SAMPLE_CTE}, f AS ({flags_sql('smp')}) {event_rows_sql('f')}"
+
+SAMPLE_VS_POPULATION_EVENTS_SQL = f"""WITH {_SAMPLE_CTE},
+fs AS ({flags_sql('smp')}), fp AS ({flags_sql('p')}),
+es AS ({event_rows_sql('fs')}), ep AS ({event_rows_sql('fp')})
+SELECT es.event, es.probability AS p_sample, ep.probability AS p_population,
+       es.probability - ep.probability AS difference
+FROM es JOIN ep USING (event)"""
+
+SAMPLE_TOTAL_SUMMARY_VS_POPULATION_SQL = f"""WITH {_SAMPLE_CTE}
+SELECT 'population' AS set, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT country_name) AS BIGINT) AS n_entities,
+       avg(renewable_electricity) AS mean_total, stddev_pop(renewable_electricity) AS stddev_total FROM p
+UNION ALL
+SELECT 'sample', CAST(count(*) AS BIGINT), CAST(count(DISTINCT country_name) AS BIGINT),
+       avg(renewable_electricity), stddev_pop(renewable_electricity) FROM smp"""
+
+REPEATED_SAMPLE_EVENT_SPREAD_SQL = f"""WITH {PROFILE_CTE},
+sz AS ({_sizes_sql('1.96', '2.0')}),
+fr AS (SELECT CASE WHEN n_margin_scaled IS NULL OR n_total = 0 THEN NULL
+                   ELSE least(1.0, n_margin_scaled / n_total) END AS fraction FROM sz),
+smp AS (SELECT s.seed, p.* FROM p, fr, range(1, 101) s(seed) WHERE {_hash_sql('s.seed')} < fr.fraction),
+f AS ({flags_sql('smp', 'seed')}),
+e AS ({event_rows_sql('f', 'seed')}),
+fp AS ({flags_sql('p')}), ep AS ({event_rows_sql('fp')}),
+agg AS (SELECT event, count(*) AS n_samples, avg(probability) AS mean_p, min(probability) AS min_p,
+               max(probability) AS max_p, stddev_pop(probability) AS stddev_p
+        FROM e WHERE probability IS NOT NULL GROUP BY event)
+SELECT ep.event, CAST(coalesce(agg.n_samples, 0) AS INTEGER) AS n_samples, mean_p, min_p, max_p, stddev_p,
+       ep.probability AS p_population
+FROM ep LEFT JOIN agg USING (event)"""
