@@ -67,48 +67,6 @@ def _continued_fraction_terms(a: Column, b: Column) -> Column:
     ).cast("int")
 
 
-def regularized_incomplete_beta(x: Column, a: Column, b: Column) -> Column:
-    """I_x(a, b) for 0 <= x <= 1 and a, b > 0; NULL when an argument is NULL."""
-    terms = _continued_fraction_terms(a, b)
-    front = F.exp(a * F.log(x) + b * F.log1p(-x) - log_beta(a, b))
-    direct = front / (a * _beta_continued_fraction(x, a, b, terms))
-    xs = F.lit(1.0) - x
-    front_s = F.exp(b * F.log(xs) + a * F.log1p(-xs) - log_beta(b, a))
-    mirrored = F.lit(1.0) - front_s / (b * _beta_continued_fraction(xs, b, a, terms))
-    return (
-        F.when(x.isNull() | a.isNull() | b.isNull(), F.lit(None).cast("double"))
-        .when(x <= 0, F.lit(0.0))
-        .when(x >= 1, F.lit(1.0))
-        .when(x < (a + 1) / (a + b + 2), direct)
-        .otherwise(mirrored)
-    )
-
-
-def student_t_two_sided_p(t: Column, dof: Column) -> Column:
-    """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom (dof > 0)."""
-    x = dof / (dof + t * t)
-    p = regularized_incomplete_beta(x, dof / 2, F.lit(0.5))
-    return F.when(t.isNull() | dof.isNull() | (dof <= 0), F.lit(None).cast("double")).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(0.0), p))
-    )
-
-
-def pearson_two_sided_p(r: Column, n: Column) -> Column:
-    """Two-sided p of a Pearson r over n pairs, under Student's t with n - 2 degrees of freedom.
-
-    Because x = dof / (dof + t^2) equals 1 - r^2, the p-value is I_{1-r^2}((n-2)/2, 1/2);
-    it is 0 at |r| = 1 and NULL for n < 3 or NULL r.
-    """
-    dof = (n - 2).cast("double")
-    one_minus_r2 = F.greatest(F.lit(0.0), F.lit(1.0) - r * r)
-    p = regularized_incomplete_beta(one_minus_r2, dof / 2, F.lit(0.5))
-    return (
-        F.when(r.isNull() | n.isNull() | (n < 3), F.lit(None).cast("double"))
-        .when(F.abs(r) >= 1, F.lit(0.0))
-        .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), p)))
-    )
-
-
 def binomial_pmf(p: Column, trials: Column, k: Column) -> Column:
     """P(X = k) for X ~ Binomial(trials, p), evaluated in log space.
 
@@ -136,36 +94,63 @@ def binomial_upper_tail(p: Column, trials: Column, k: Column) -> Column:
     )
 
 
-def with_student_t_p(df: DataFrame, t: str, dof: str, name: str = "p_value") -> DataFrame:
-    """Adds the two-sided Student-t p of columns ``t`` and ``dof``.
+def with_incomplete_beta(df: DataFrame, x: Column, a: Column, b: Column, name: str) -> DataFrame:
+    """Adds I_x(a, b) as column ``name``, evaluated in stages.
 
-    The arguments of the continued fraction are computed in their own
-    projection first, so the fraction (evaluated term by term) reads plain
-    columns instead of re-evaluating the expressions behind ``t`` and ``dof``.
+    The branch is chosen first (the fraction converges for x < (a+1)/(a+b+2);
+    otherwise I_x(a, b) = 1 - I_{1-x}(b, a)), so only one continued fraction is
+    built, and ln B(a, b) is computed once in its own projection.  The
+    fraction then reads plain columns.
     """
-    staged = df.select(
+    staged = df.select("*", x.alias("__ib_x0"), a.alias("__ib_a0"), b.alias("__ib_b0"))
+    x0, a0, b0 = F.col("__ib_x0"), F.col("__ib_a0"), F.col("__ib_b0")
+    swap = x0 >= (a0 + 1) / (a0 + b0 + 2)
+    staged = staged.select(
         "*",
-        (F.col(dof) / (F.col(dof) + F.col(t) * F.col(t))).alias("__ib_x"),
-        (F.col(dof) / 2).alias("__ib_a"),
+        swap.alias("__ib_swap"),
+        F.when(swap, F.lit(1.0) - x0).otherwise(x0).alias("__ib_x"),
+        F.when(swap, b0).otherwise(a0).alias("__ib_a"),
+        F.when(swap, a0).otherwise(b0).alias("__ib_b"),
+        log_beta(a0, b0).alias("__ib_lbeta"),
     )
-    p = regularized_incomplete_beta(F.col("__ib_x"), F.col("__ib_a"), F.lit(0.5))
-    p = F.when(F.col(t).isNull() | F.col(dof).isNull() | (F.col(dof) <= 0), F.lit(None).cast("double")).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(0.0), p))
+    xs, as_, bs = F.col("__ib_x"), F.col("__ib_a"), F.col("__ib_b")
+    terms = _continued_fraction_terms(as_, bs)
+    front = F.exp(as_ * F.log(xs) + bs * F.log1p(-xs) - F.col("__ib_lbeta"))
+    staged = staged.select("*", (front / (as_ * _beta_continued_fraction(xs, as_, bs, terms))).alias("__ib_v"))
+    value = (
+        F.when(x0.isNull() | a0.isNull() | b0.isNull(), F.lit(None).cast("double"))
+        .when(x0 <= 0, F.lit(0.0))
+        .when(x0 >= 1, F.lit(1.0))
+        .when(F.col("__ib_swap"), F.lit(1.0) - F.col("__ib_v"))
+        .otherwise(F.col("__ib_v"))
+    )
+    out = staged.withColumn(name, value)
+    return out.drop("__ib_x0", "__ib_a0", "__ib_b0", "__ib_swap", "__ib_x", "__ib_a", "__ib_b", "__ib_lbeta", "__ib_v")
+
+
+def with_student_t_p(df: DataFrame, t: str, dof: str, name: str = "p_value") -> DataFrame:
+    """Adds the two-sided Student-t p of columns ``t`` and ``dof``: I_x(dof/2, 1/2), x = dof/(dof+t^2)."""
+    tc, dc = F.col(t), F.col(dof)
+    out = with_incomplete_beta(df, dc / (dc + tc * tc), dc / 2, F.lit(0.5), "__p")
+    p = F.when(tc.isNull() | dc.isNull() | (dc <= 0), F.lit(None).cast("double")).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("__p")))
     )
-    return staged.withColumn(name, p).drop("__ib_x", "__ib_a")
+    return out.withColumn(name, p).drop("__p")
 
 
 def with_pearson_p(df: DataFrame, r: str, n: str, name: str = "p_value") -> DataFrame:
-    """Adds the two-sided p of Pearson's ``r`` over ``n`` pairs (Student's t, n - 2 dof)."""
-    staged = df.select(
-        "*",
-        F.greatest(F.lit(0.0), F.lit(1.0) - F.col(r) * F.col(r)).alias("__ib_x"),
-        ((F.col(n) - 2).cast("double") / 2).alias("__ib_a"),
+    """Adds the two-sided p of Pearson's ``r`` over ``n`` pairs (Student's t, n - 2 dof).
+
+    x = dof / (dof + t^2) equals 1 - r^2, so p = I_{1-r^2}((n-2)/2, 1/2); it is 0 at
+    |r| = 1 and NULL for n < 3 or NULL r.
+    """
+    rc, nc = F.col(r), F.col(n)
+    out = with_incomplete_beta(
+        df, F.greatest(F.lit(0.0), F.lit(1.0) - rc * rc), (nc - 2).cast("double") / 2, F.lit(0.5), "__p"
     )
-    p = regularized_incomplete_beta(F.col("__ib_x"), F.col("__ib_a"), F.lit(0.5))
     p = (
-        F.when(F.col(r).isNull() | F.col(n).isNull() | (F.col(n) < 3), F.lit(None).cast("double"))
-        .when(F.abs(F.col(r)) >= 1, F.lit(0.0))
-        .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), p)))
+        F.when(rc.isNull() | nc.isNull() | (nc < 3), F.lit(None).cast("double"))
+        .when(F.abs(rc) >= 1, F.lit(0.0))
+        .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("__p"))))
     )
-    return staged.withColumn(name, p).drop("__ib_x", "__ib_a")
+    return out.withColumn(name, p).drop("__p")
