@@ -74,3 +74,8 @@ def format_probability(c: Column, digits: int = 2, percent: bool = False) -> Col
             F.concat(format_decimal(c * F.lit(100.0), digits), F.lit(" %"))
         )
     return format_decimal(c, digits)
+
+
+def clamp(c: Column, lo: float, hi: float) -> Column:
+    """``c`` limited to [lo, hi]; NULL stays NULL (``least``/``greatest`` alone would skip it)."""
+    return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(F.least(F.lit(hi), F.greatest(F.lit(lo), c)))

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelstat.functions.columns import clamp
+
 # Coefficients of Stirling's series for ln Gamma(z): B_2k / (2k (2k - 1)), k = 1..5,
 # i.e. 1/12, -1/360, 1/1260, -1/1680, 1/1188.
 _STIRLING = (1.0 / 12.0, -1.0 / 360.0, 1.0 / 1260.0, -1.0 / 1680.0, 1.0 / 1188.0)
@@ -133,7 +135,7 @@ def with_student_t_p(df: DataFrame, t: str, dof: str, name: str = "p_value") ->
     tc, dc = F.col(t), F.col(dof)
     out = with_incomplete_beta(df, dc / (dc + tc * tc), dc / 2, F.lit(0.5), "__p")
     p = F.when(tc.isNull() | dc.isNull() | (dc <= 0), F.lit(None).cast("double")).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("__p")))
+        clamp(F.col("__p"), 0.0, 1.0)
     )
     return out.withColumn(name, p).drop("__p")
 
@@ -146,11 +148,11 @@ def with_pearson_p(df: DataFrame, r: str, n: str, name: str = "p_value") -> Data
     """
     rc, nc = F.col(r), F.col(n)
     out = with_incomplete_beta(
-        df, F.greatest(F.lit(0.0), F.lit(1.0) - rc * rc), (nc - 2).cast("double") / 2, F.lit(0.5), "__p"
+        df, clamp(F.lit(1.0) - rc * rc, 0.0, 1.0), (nc - 2).cast("double") / 2, F.lit(0.5), "__p"
     )
     p = (
         F.when(rc.isNull() | nc.isNull() | (nc < 3), F.lit(None).cast("double"))
         .when(F.abs(rc) >= 1, F.lit(0.0))
-        .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("__p"))))
+        .otherwise(clamp(F.col("__p"), 0.0, 1.0))
     )
     return out.withColumn(name, p).drop("__p")

@@ -13,13 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelstat.functions.columns import clamp
 from panelstat.functions.distributions import with_pearson_p, with_student_t_p
 
 
 def _pearson_from_moments(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
     r = F.when((n < 2) | (sxx <= 0) | (syy <= 0), F.lit(None).cast("double")).otherwise(r)
-    return F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+    return clamp(r, -1.0, 1.0)
 
 
 def pearson_correlation(df: DataFrame, x: str, ys: Sequence[str], by: Sequence[str] = (),

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelstat.functions.columns import clamp
+
 TWO_POW_32 = float(2**32)
 
 
@@ -80,7 +82,7 @@ def sample_size_grid(sizes: DataFrame, zs: Sequence[float], margins: Sequence[fl
 
 def sample_fraction(n: Column, n_total: Column) -> Column:
     """min(1, n / N); NULL when n is NULL or N is 0."""
-    return F.least(F.lit(1.0), F.try_divide(n, n_total))
+    return clamp(F.try_divide(n, n_total), 0.0, 1.0)
 
 
 def key_hash_unit(key: Column, seed: Column | int) -> Column:
