@@ -23,8 +23,6 @@ def _options(sep: str) -> dict[str, str]:
         "header": "true",
         "quote": '"',
         "escape": '"',
-        "nullValue": "",
-        "emptyValue": '""',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": TIMESTAMP_FORMAT,
@@ -32,15 +30,26 @@ def _options(sep: str) -> dict[str, str]:
     }
 
 
+def _write_options(sep: str) -> dict[str, str]:
+    # NULL is written as an empty unquoted field, an empty string as "".
+    return {**_options(sep), "nullValue": ""}
+
+
+def _read_options(sep: str) -> dict[str, str]:
+    # An empty unquoted field already reads as NULL and "" as an empty string, as long as
+    # no token equals nullValue; a line break never occurs inside a single-line token.
+    return {**_options(sep), "nullValue": "\n"}
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
     """Write ``df`` as delimited text with a header line of the exact column names."""
-    df.write.mode("overwrite").options(**_options(sep)).option("quoteAll", "false").csv(path)
+    df.write.mode("overwrite").options(**_write_options(sep)).option("quoteAll", "false").csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ";",
                    infer: bool = False) -> DataFrame:
     """Read delimited text with a header; with ``schema`` no inference pass is made."""
-    reader = spark.read.options(**_options(sep)).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**_read_options(sep)).option("mode", "PERMISSIVE")
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", str(infer).lower()).csv(path)
@@ -50,17 +59,18 @@ def read_with_quarantine(spark: SparkSession, path: str, schema: StructType, sep
     """``(rows, bad_lines)``: rows that parse under ``schema``, and the raw text of lines that do not."""
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
     raw = (
-        spark.read.options(**_options(sep))
+        spark.read.options(**_read_options(sep))
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(with_corrupt)
         .csv(path)
     )
     good = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    # Spark refuses a query that reads nothing but the corrupt-record column, so the
-    # bad-line query also reads the first declared column.
-    first = F.col(f"`{schema.fields[0].name}`").cast("string")
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.coalesce(F.col(CORRUPT), first).alias("value"))
+    # The bad-line query references every declared column: the parser only converts the
+    # columns a query reads, so both queries must read all of them to agree on which
+    # lines are bad (and Spark refuses a query of the corrupt-record column alone).
+    every = F.concat_ws(";", *[F.col(f"`{f.name}`").cast("string") for f in schema.fields])
+    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.coalesce(F.col(CORRUPT), every).alias("value"))
     return good, bad
 
 
