@@ -16,7 +16,7 @@ from panelstat.operators.cohorts import (
 from panelstat.operators.inference import welch_aggregates, welch_select, welch_t_test, welch_t_test_each
 from panelstat.operators.summaries import box_outliers, box_summary
 from panelstat.plans.probabilities import PROFILE_CTE
-from panelstat.plans.profile import ENTITY, GDP, MEASURES, REGION, TOTAL, profile_of
+from panelstat.plans.profile import ENTITY, GDP, REGION, TOTAL, shared_profile
 from panelstat.session import new_run_folder
 
 K = 20
@@ -36,38 +36,38 @@ def split_of(profile: DataFrame) -> DataFrame:
 
 
 def gdp_top20_cutoff(spark: SparkSession, folder: str) -> DataFrame:
-    return kth_largest(profile_of(spark, folder), GDP, K)
+    return kth_largest(shared_profile(spark, folder), GDP, K)
 
 
 def profile_top20_split(spark: SparkSession, folder: str) -> DataFrame:
-    return split_of(profile_of(spark, folder)).select(*SPLIT_COLUMNS, "is_top")
+    return split_of(shared_profile(spark, folder)).select(*SPLIT_COLUMNS, "is_top")
 
 
 def top20_gdp_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    profile = profile_of(spark, folder)
+    profile = shared_profile(spark, folder)
     return profile.where(F.col(GDP) >= kth_largest_value(profile, GDP, K))
 
 
 def top20_gdp_welch_test(spark: SparkSession, folder: str) -> DataFrame:
-    profile = profile_of(spark, folder)
+    profile = shared_profile(spark, folder)
     test = welch_t_test(split_of(profile), TOTAL, "is_top")
     return test.select(kth_largest_value(profile, GDP, K).alias("cutoff"), "*")
 
 
 def top20_welch_test_each_source(spark: SparkSession, folder: str) -> DataFrame:
-    profile = profile_of(spark, folder)
+    profile = shared_profile(spark, folder)
     test = welch_t_test_each(split_of(profile), EACH_VALUE, "is_top")
     return test.select("measure", kth_largest_value(profile, GDP, K).alias("cutoff"), *test.columns[1:])
 
 
 def top20_gdp_mean_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    profile = profile_of(spark, folder)
+    profile = shared_profile(spark, folder)
     means = cohort_means(split_of(profile), TOTAL, "is_top")
     return means.select(kth_largest_value(profile, GDP, K).alias("cutoff"), "mean_top", "mean_rest", "ratio")
 
 
 def top20_mean_ratio_each_source(spark: SparkSession, folder: str) -> DataFrame:
-    split = split_of(profile_of(spark, folder))
+    split = split_of(shared_profile(spark, folder))
     c = F.col("is_top")
     agg = split.agg(
         *[F.avg(F.when(c, F.col(v))).alias(f"__t{i}") for i, v in enumerate(EACH_VALUE)],
@@ -86,23 +86,23 @@ def top20_mean_ratio_each_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top20_renewable_box_summary(spark: SparkSession, folder: str) -> DataFrame:
-    top = split_of(profile_of(spark, folder)).where(F.col("is_top"))
+    top = split_of(shared_profile(spark, folder)).where(F.col("is_top"))
     return box_summary(top, TOTAL)
 
 
 def top20_renewable_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    top = split_of(profile_of(spark, folder)).where(F.col("is_top")).select(*SPLIT_COLUMNS)
+    top = split_of(shared_profile(spark, folder)).where(F.col("is_top")).select(*SPLIT_COLUMNS)
     return box_outliers(top, TOTAL)
 
 
 def cohort_means_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return cohort_means(split_of(profile_of(spark, folder)), TOTAL, "is_top", by=[REGION])
+    return cohort_means(split_of(shared_profile(spark, folder)), TOTAL, "is_top", by=[REGION])
 
 
 def top_k_by_region_welch_test(spark: SparkSession, folder: str) -> DataFrame:
     """Within each region: Welch's test of the total between the region's own top-20 GDP rows
     and the rest of the region."""
-    profile = profile_of(spark, folder)
+    profile = shared_profile(spark, folder)
     cut = kth_largest_by(profile, GDP, [REGION], K).select(REGION, "cutoff")
     marked = profile.join(cut, REGION, "left").withColumn("is_top", F.col(GDP) >= F.col("cutoff"))
     agg = marked.groupBy(REGION).agg(F.first("cutoff").alias("cutoff"), *welch_aggregates(F.col(TOTAL), F.col("is_top")))
@@ -110,7 +110,7 @@ def top_k_by_region_welch_test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gdp_descending_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    profile = profile_of(spark, folder).select("country_id", "iso_code", ENTITY, GDP)
+    profile = shared_profile(spark, folder).select("country_id", "iso_code", ENTITY, GDP)
     ranked = descending_positions(
         profile, GDP, ["country_id", "iso_code", ENTITY], new_run_folder(spark, "ranking"), rank="gdp_rank"
     )
@@ -119,7 +119,6 @@ def gdp_descending_ranking(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-__all__ = ["MEASURES"]
 
 
 # ---------------------------------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelstat.operators.inference import correlation_matrix, pearson_correlation
 from panelstat.operators.summaries import correlation_pairs
-from panelstat.plans.profile import ENTITY, GDP, MEASURES, REGION, TOTAL, profile_of
+from panelstat.plans.profile import ENTITY, GDP, REGION, TOTAL, profile_of, shared_profile
 
 # Measures in the order the scatter grid shows them.
 SCATTER_MEASURES = (
@@ -53,7 +53,7 @@ def sample_vs_population_correlations(spark: SparkSession, folder: str) -> DataF
     """The GDP correlations over the whole profile and over its repeatable sample, side by side."""
     from panelstat.plans.sampling import sample_of
 
-    profile = profile_of(spark, folder)
+    profile = shared_profile(spark, folder)
     pop = gdp_correlations(profile).select(
         "measure", F.col("n").alias("n_population"), F.col("r").alias("r_population")
     )
@@ -66,4 +66,3 @@ def sample_vs_population_correlations(spark: SparkSession, folder: str) -> DataF
     )
 
 
-__all__ = ["MEASURES"]

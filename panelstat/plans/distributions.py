@@ -17,7 +17,7 @@ from panelstat.operators.summaries import (
 )
 from panelstat.plans.cohorts import box_summary_sql
 from panelstat.plans.probabilities import PROFILE_CTE
-from panelstat.plans.profile import ENTITY, FLAG, REGION, TOTAL, profile_of
+from panelstat.plans.profile import ENTITY, FLAG, REGION, TOTAL, profile_of, shared_profile
 from panelstat.sources.tables import read_table
 
 BINS = 36
@@ -32,20 +32,20 @@ DECILE_MEASURES = (
 
 
 def box_summary_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return box_summary(profile_of(spark, folder), TOTAL, by=[REGION])
+    return box_summary(shared_profile(spark, folder), TOTAL, by=[REGION])
 
 
 def approx_box_summary_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return box_summary(profile_of(spark, folder), TOTAL, by=[REGION], exact=False)
+    return box_summary(shared_profile(spark, folder), TOTAL, by=[REGION], exact=False)
 
 
 def box_outliers_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    profile = profile_of(spark, folder).select(REGION, "country_id", "iso_code", ENTITY, TOTAL)
+    profile = shared_profile(spark, folder).select(REGION, "country_id", "iso_code", ENTITY, TOTAL)
     return box_outliers(profile, TOTAL, by=[REGION])
 
 
 def renewable_total_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return histogram(profile_of(spark, folder), TOTAL, BINS)
+    return histogram(shared_profile(spark, folder), TOTAL, BINS)
 
 
 def population_stddev_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,13 +54,13 @@ def population_stddev_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def renewable_flag_map(spark: SparkSession, folder: str) -> DataFrame:
     regions = read_table(spark, folder, "map_regions").select("su_a3", "name")
-    out = region_values(regions, profile_of(spark, folder), "su_a3", "iso_code", FLAG, BINS)
+    out = region_values(regions, shared_profile(spark, folder), "su_a3", "iso_code", FLAG, BINS)
     return out.select("su_a3", "name", F.col(FLAG).cast("int").alias(FLAG), "has_data", "bin")
 
 
 def renewable_total_map(spark: SparkSession, folder: str) -> DataFrame:
     regions = read_table(spark, folder, "map_regions").select("su_a3", "name")
-    out = region_values(regions, profile_of(spark, folder), "su_a3", "iso_code", TOTAL, BINS, with_edges=True)
+    out = region_values(regions, shared_profile(spark, folder), "su_a3", "iso_code", TOTAL, BINS, with_edges=True)
     return out.select("su_a3", "name", TOTAL, "has_data", "bin", "bin_low", "bin_high")
 
 

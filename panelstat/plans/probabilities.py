@@ -18,7 +18,7 @@ from panelstat.operators.cohorts import top_k_split
 from panelstat.operators.prepare import kept_panel
 from panelstat.operators.sampling import distinct_entities
 from panelstat.operators.sampling import population_size as entity_count
-from panelstat.plans.profile import ENERGY_PROFILE_SQL, ENTITY, GDP, REGION, profile_of
+from panelstat.plans.profile import ENERGY_PROFILE_SQL, ENTITY, GDP, REGION, profile_of, shared_profile
 from panelstat.sources.schemas import RENEWABLE_MEASURES
 from panelstat.sources.tables import read_table
 
@@ -82,7 +82,7 @@ def event_probabilities_by_region(spark: SparkSession, folder: str) -> DataFrame
 
 
 def event_probabilities_by_gdp_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    split = top_k_split(profile_of(spark, folder), GDP, 20)
+    split = top_k_split(shared_profile(spark, folder), GDP, 20)
     marked = split.where(F.col("is_top").isNotNull()).withColumn(
         "cohort", F.when(F.col("is_top"), F.lit("top")).otherwise(F.lit("rest"))
     )

@@ -80,3 +80,14 @@ SELECT country_id, iso_code, avg_biofuel_electricity, avg_hydro_electricity, avg
        id, country_name, region, population, area_sq_mi, pop_density, gdp_per_capita, literacy_pct
 FROM ({profile_sql("ano >= 2000 AND ano <= 2020")})
 """
+
+
+def shared_profile(spark: SparkSession, folder: str, start: int | None = 2000, end: int | None = None) -> DataFrame:
+    """The profile written once to the shared folder and read back.
+
+    Questions that use the profile several times (a cutoff or a sampling fraction
+    as a scalar subquery, fences joined back, two samples compared) read the
+    small stored profile instead of scanning and aggregating the panel again
+    for every use.
+    """
+    return write_table(profile_of(spark, folder, start, end), f"{new_run_folder(spark, 'profile')}/profile")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelstat.operators import events as ev
 from panelstat.operators.sampling import key_hash_unit, keyed_sample, sample_fraction, sample_size, sample_size_grid
 from panelstat.plans.probabilities import PROFILE_CTE, event_rows_sql, flags_sql
-from panelstat.plans.profile import ENTITY, REGION, TOTAL, profile_of
+from panelstat.plans.profile import ENTITY, REGION, TOTAL, shared_profile
 from panelstat.session import new_run_folder
 from panelstat.sources.tables import write_table
 
@@ -37,27 +37,27 @@ def sample_of(profile: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def renewable_sample_size(spark: SparkSession, folder: str) -> DataFrame:
-    return sizes_of(profile_of(spark, folder))
+    return sizes_of(shared_profile(spark, folder))
 
 
 def sample_size_margin_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    return sample_size_grid(sizes_of(profile_of(spark, folder)), SWEEP_Z, SWEEP_MARGINS)
+    return sample_size_grid(sizes_of(shared_profile(spark, folder)), SWEEP_Z, SWEEP_MARGINS)
 
 
 def sample_size_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return sizes_of(profile_of(spark, folder), by=(REGION,))
+    return sizes_of(shared_profile(spark, folder), by=(REGION,))
 
 
 def profile_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Draw the sample, store it as a table and register it as the view ``sample_data``."""
-    stored = write_table(sample_of(profile_of(spark, folder)), f"{new_run_folder(spark, 'sample')}/sample")
+    stored = write_table(sample_of(shared_profile(spark, folder)), f"{new_run_folder(spark, 'sample')}/sample")
     stored.createOrReplaceTempView(SAMPLE_VIEW)
     return stored
 
 
 def region_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Each region sampled at the fraction its own sample size implies; stored as a table."""
-    profile = profile_of(spark, folder)
+    profile = shared_profile(spark, folder)
     fractions = sizes_of(profile, by=(REGION,)).select(
         REGION,
         F.coalesce(sample_fraction(F.col("n_margin_scaled"), F.col("n_total")), F.lit(0.0)).alias("__fraction"),
@@ -68,11 +68,11 @@ def region_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_event_probabilities(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.event_probabilities(sample_of(profile_of(spark, folder)), ENTITY, ev.source_events())
+    return ev.event_probabilities(sample_of(shared_profile(spark, folder)), ENTITY, ev.source_events())
 
 
 def sample_vs_population_events(spark: SparkSession, folder: str) -> DataFrame:
-    profile = profile_of(spark, folder)
+    profile = shared_profile(spark, folder)
     pop = ev.event_probabilities(profile, ENTITY, ev.source_events()).select("event", F.col("probability").alias("p_population"))
     smp = ev.event_probabilities(sample_of(profile), ENTITY, ev.source_events()).select("event", F.col("probability").alias("p_sample"))
     return smp.join(pop, "event", "full").select(
@@ -81,7 +81,7 @@ def sample_vs_population_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_total_summary_vs_population(spark: SparkSession, folder: str) -> DataFrame:
-    profile = profile_of(spark, folder)
+    profile = shared_profile(spark, folder)
 
     def summary(df: DataFrame, name: str) -> DataFrame:
         return df.agg(
@@ -101,7 +101,7 @@ def repeated_sample_event_spread(spark: SparkSession, folder: str) -> DataFrame:
     Each profile row is expanded to the seeds that keep it, so all samples are
     drawn, reduced to entity flags and counted in the same two aggregates.
     """
-    profile = profile_of(spark, folder)
+    profile = shared_profile(spark, folder)
     frac = fraction_of(profile)
     names = list(ev.source_events())
     seeded = profile.select(

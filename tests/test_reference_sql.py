@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from panelstat.plans import cohorts, correlations, distributions, interchange, live, probabilities, profile, quality, sampling
+from panelstat.plans import cohorts, distributions, interchange, live, probabilities, profile, quality, sampling
 
 CASES = {
     "energy_profile_build": (profile.energy_profile_build, profile.ENERGY_PROFILE_SQL),
