@@ -106,6 +106,6 @@ def merge_by_day(spark: SparkSession, panel: DataFrame, dim: DataFrame, state_pa
             day = int(first_day) + int(row["b"]) * batch_days
             last = day + batch_days - 1
             rows = pending.where((F.col(ts) >= day_start(day)) & (F.col(ts) < day_start(last + 1)))
-            previous = table.latest(before=last + 1)
-            table.commit(merge_sums(previous, group_sums(rows)), last)
-    return profile_from_sums(table.latest(), dim)
+            table.commit(merge_sums(table.read(done), group_sums(rows)), last)
+            done = last
+    return profile_from_sums(table.read(done), dim)
