@@ -221,15 +221,20 @@ def conditional_probability(df: DataFrame, entity: str, event: Column, given: Co
     )
 
 
-def union_probability(df: DataFrame, entity: str, a: Column, b: Column, by: Sequence[str] = ()) -> DataFrame:
-    """P(a or b) over distinct entities: ``p_exact`` counts the union directly;
-    ``p_independent`` is pa + pb - pa * pb, which assumes independence."""
-    flags = entity_flags(df, entity, {"a": a, "b": b}, by)
+def union_probability(df: DataFrame, entity: str, events: Events, a: Column, b: Column,
+                      by: Sequence[str] = ()) -> DataFrame:
+    """P(a or b) over distinct entities, where ``a`` and ``b`` are boolean expressions over the
+    entity-level membership columns named by ``events`` (e.g. ``col("hydro") & col("solar")``:
+    an entity in hydro through one row and in solar through another is in both).
+
+    ``p_exact`` counts the union directly; ``p_independent`` is pa + pb - pa * pb,
+    which assumes independence."""
+    flags = entity_flags(df, entity, events, by).select(*by, a.alias("__a"), b.alias("__b"))
     agg = flags.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_total"),
-        F.count_if(F.col("a")).alias("n_a"),
-        F.count_if(F.col("b")).alias("n_b"),
-        F.count_if(F.col("a") | F.col("b")).alias("n_union"),
+        F.count_if(F.col("__a")).alias("n_a"),
+        F.count_if(F.col("__b")).alias("n_b"),
+        F.count_if(F.col("__a") | F.col("__b")).alias("n_union"),
     )
     pa = F.try_divide(F.col("n_a"), F.col("n_total"))
     pb = F.try_divide(F.col("n_b"), F.col("n_total"))

@@ -54,7 +54,7 @@ def nuclear_given_hydro_probability(spark: SparkSession, folder: str) -> DataFra
 def wind_or_hydro_solar_probability(spark: SparkSession, folder: str) -> DataFrame:
     """P(wind or (hydro and solar)), exactly and under the independence formula."""
     return ev.union_probability(
-        profile_of(spark, folder), ENTITY, ev.source_events()["wind"], ev.source_events()["hydro"] & ev.source_events()["solar"]
+        profile_of(spark, folder), ENTITY, ev.source_events(), F.col("wind"), F.col("hydro") & F.col("solar")
     )
 
 

@@ -32,7 +32,7 @@ def report_of(profile: DataFrame) -> DataFrame:
     probs = ev.event_probabilities(profile, ENTITY, ev.source_events()).select(
         F.concat(F.lit("p_"), F.col("event")).alias("statistic"), F.col("probability").alias("value")
     )
-    union = ev.union_probability(profile, ENTITY, ev.source_events()["wind"], ev.source_events()["hydro"] & ev.source_events()["solar"])
+    union = ev.union_probability(profile, ENTITY, ev.source_events(), F.col("wind"), F.col("hydro") & F.col("solar"))
     union = _named(union, [("p_wind_or_hydro_solar", "p_exact"), ("p_wind_or_hydro_solar_reference", "p_independent")])
     given = ev.conditional_probability(profile, ENTITY, ev.source_events()["nuclear"], ev.source_events()["hydro"])
     given = _named(given, [("p_nuclear_given_hydro", "probability")])

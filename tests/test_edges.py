@@ -143,3 +143,16 @@ def test_descending_positions(spark):
             assert r["rank"] is None
         else:
             assert r["rank"] == 1 + sum(1 for x in rows if x[1] is not None and x[1] > r["g"])
+
+
+def test_events_combine_per_entity_not_per_row(spark):
+    # "A" is in hydro through one row and in solar through another, so it is in both.
+    rows = [("A", "R", 1, 0.0, 0.0, 5.0, 0.0, 0.0, 0.0), ("A", "R", 1, 0.0, 0.0, 0.0, 0.0, 5.0, 0.0),
+            ("B", "R", 1, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)]
+    df = profile_rows(spark, rows)
+    u = ev.union_probability(df, "country_name", ev.source_events(), F.col("wind"), F.col("hydro") & F.col("solar")).first()
+    assert u["n_union"] == 1 and u["p_exact"] == 0.5
+    both = ev.event_intersection(df, "country_name", ev.source_events()["hydro"], ev.source_events()["solar"]).collect()
+    assert [r["country_name"] for r in both] == ["A"]
+    joint = {r["combination"]: r["n_joint"] for r in ev.joint_probabilities(df, "country_name", ev.source_events()).collect()}
+    assert joint["Set2 and Set4"] == 1

@@ -86,7 +86,7 @@ def test_combination_members_match_counts(profile):
 
 
 def test_union_and_conditional(profile):
-    u = ev.union_probability(profile, "country_name", ev.source_events()["wind"], ev.source_events()["hydro"] & ev.source_events()["solar"]).first()
+    u = ev.union_probability(profile, "country_name", ev.source_events(), F.col("wind"), F.col("hydro") & F.col("solar")).first()
     assert u["p_exact"] == pytest.approx(0.5)
     assert u["p_independent"] == pytest.approx(0.53125)
     c = ev.conditional_probability(profile, "country_name", ev.source_events()["nuclear"], ev.source_events()["hydro"]).first()

@@ -92,22 +92,29 @@ def _same(a, b):
     return a == b
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in ("energy", "country", "map_regions"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
-    return con
+_CONNECTIONS = {}
 
 
+def duck(folder):
+    if folder not in _CONNECTIONS:
+        con = duckdb.connect()
+        con.execute("SET TimeZone='UTC'")
+        for t in ("energy", "country", "map_regions"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+        _CONNECTIONS[folder] = con
+    return _CONNECTIONS[folder]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(name, spark, sf001, duck):
+def test_query_matches_reference_sql(name, dataset, spark, data_root):
+    folder = f"{data_root}/{dataset}"
     fn, sql = CASES[name]
-    df = fn(spark, sf001)
+    df = fn(spark, folder)
+    con = duck(folder)
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
-    exp = sorted((tuple(_norm(x) for x in r) for r in duck.execute(sql).fetchall()), key=_sort_key)
+    exp = sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_sort_key)
     assert len(got) == len(exp)
-    assert len(df.columns) == len(duck.execute(sql).description)
+    assert len(df.columns) == len(con.execute(sql).description)
     for g, e in zip(got, exp):
         assert _same(g, e), (g, e)
