@@ -15,6 +15,7 @@ from panelstat.operators.cohorts import (
 )
 from panelstat.operators.inference import welch_aggregates, welch_select, welch_t_test, welch_t_test_each
 from panelstat.operators.summaries import box_outliers, box_summary
+from panelstat.plans.correlations import student_t_p_sql
 from panelstat.plans.probabilities import PROFILE_CTE
 from panelstat.plans.profile import ENTITY, GDP, REGION, TOTAL, shared_profile
 from panelstat.session import new_run_folder
@@ -201,3 +202,49 @@ vals AS (SELECT renewable_electricity AS v FROM s WHERE is_top),
 q AS (SELECT quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM vals)
 SELECT country_id, iso_code, country_name, gdp_per_capita, renewable_electricity
 FROM s, q WHERE is_top AND (renewable_electricity < q1 - 1.5 * (q3 - q1) OR renewable_electricity > q3 + 1.5 * (q3 - q1))"""
+
+
+def welch_sql(source: str, value: str, cohort: str, keys: str, key_select: str = "") -> str:
+    """Welch's test of ``value`` between ``cohort`` true and false over relation ``source``, one row
+    per ``keys`` group, with the p-value from :func:`student_t_p_sql`."""
+    group = f"GROUP BY {keys}"
+    return f"""w0 AS (
+  SELECT {keys}{key_select}, count(CASE WHEN {cohort} THEN {value} END) AS n1, count(CASE WHEN NOT {cohort} THEN {value} END) AS n2,
+         avg(CASE WHEN {cohort} THEN {value} END) AS m1, avg(CASE WHEN NOT {cohort} THEN {value} END) AS m2,
+         var_samp(CASE WHEN {cohort} THEN {value} END) AS v1, var_samp(CASE WHEN NOT {cohort} THEN {value} END) AS v2
+  FROM {source} {group}
+), w1 AS (
+  SELECT *, CASE WHEN n1 >= 2 AND n2 >= 2 AND v1 / n1 + v2 / n2 > 0 THEN (m1 - m2) / sqrt(v1 / n1 + v2 / n2) END AS t,
+         CASE WHEN n1 >= 2 AND n2 >= 2 AND v1 / n1 + v2 / n2 > 0
+              THEN pow(v1 / n1 + v2 / n2, 2) / (pow(v1 / n1, 2) / (n1 - 1) + pow(v2 / n2, 2) / (n2 - 1)) END AS dof
+  FROM w0
+), wp AS ({student_t_p_sql('w1', keys)})"""
+
+
+def _welch_select(keys: str, cutoff: str) -> str:
+    return f"""SELECT {cutoff}, CAST(n1 AS BIGINT) AS n_top, CAST(n2 AS BIGINT) AS n_rest, m1 AS mean_top, m2 AS mean_rest,
+       t, dof, wp.p_value, CASE WHEN wp.p_value IS NULL THEN NULL WHEN t > 0 THEN wp.p_value / 2 ELSE 1 - wp.p_value / 2 END
+       AS p_greater, wp.p_value <= 0.05 AS reject
+FROM w1 JOIN wp USING ({keys})"""
+
+
+TOP20_GDP_WELCH_TEST_SQL = f"""{_BASE}, one AS (SELECT 1 AS g, s.* FROM s),
+{welch_sql('one', TOTAL, 'is_top', 'g')}
+{_welch_select('g', '(SELECT CAST(cutoff AS INTEGER) FROM cut) AS cutoff')}"""
+
+TOP20_WELCH_TEST_EACH_SOURCE_SQL = f"""{_BASE}, long AS (
+  {" UNION ALL ".join(f"SELECT '{v}' AS measure, {v} AS v, is_top FROM s" for v in EACH_VALUE)}
+),
+{welch_sql('long', 'v', 'is_top', 'measure')}
+{_welch_select('measure', 'measure, (SELECT CAST(cutoff AS INTEGER) FROM cut) AS cutoff')}"""
+
+TOP_K_BY_REGION_WELCH_TEST_SQL = f"""WITH {PROFILE_CTE},
+ranked AS (SELECT region, gdp_per_capita AS v,
+                  row_number() OVER (PARTITION BY region ORDER BY gdp_per_capita DESC) AS rn
+           FROM p WHERE gdp_per_capita IS NOT NULL),
+rc AS (SELECT region, max(CASE WHEN rn = 20 THEN v END) AS cutoff FROM ranked GROUP BY region),
+allr AS (SELECT DISTINCT region FROM p),
+cuts AS (SELECT allr.region, rc.cutoff FROM allr LEFT JOIN rc USING (region)),
+rs AS (SELECT p.*, cuts.cutoff, p.gdp_per_capita >= cuts.cutoff AS is_top FROM p JOIN cuts USING (region)),
+{welch_sql('rs', TOTAL, 'is_top', 'region', ', any_value(cutoff) AS cutoff')}
+{_welch_select('region', 'region, CAST(cutoff AS INTEGER) AS cutoff')}"""

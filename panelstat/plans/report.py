@@ -14,6 +14,7 @@ from panelstat.functions.distributions import binomial_pmf
 from panelstat.operators import events as ev
 from panelstat.operators.cohorts import cohort_means, kth_largest, top_k_split
 from panelstat.operators.inference import welch_t_test
+from panelstat.plans import cohorts, correlations, probabilities, sampling
 from panelstat.plans.correlations import gdp_correlations
 from panelstat.plans.profile import ENTITY, GDP, TOTAL, profile_of, store_profile
 from panelstat.plans.sampling import sizes_of
@@ -61,3 +62,22 @@ def statistics_report(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "report")
     profile = store_profile(profile_of(spark, folder), f"{run}/profile")
     return write_table(report_of(profile), f"{run}/report")
+
+
+# Reference SQL (DuckDB): the report assembled from each question's own reference SQL.
+STATISTICS_REPORT_SQL = " UNION ALL ".join(
+    [
+        f"SELECT 'p_' || event AS statistic, probability AS value FROM ({probabilities.SOURCE_EVENT_PROBABILITIES_SQL})",
+        f"SELECT 'p_wind_or_hydro_solar', p_exact FROM ({probabilities.WIND_OR_HYDRO_SOLAR_PROBABILITY_SQL})",
+        f"SELECT 'p_wind_or_hydro_solar_reference', p_independent FROM ({probabilities.WIND_OR_HYDRO_SOLAR_PROBABILITY_SQL})",
+        f"SELECT 'p_nuclear_given_hydro', probability FROM ({probabilities.NUCLEAR_GIVEN_HYDRO_PROBABILITY_SQL})",
+        f"SELECT 'p_nuclear_7_of_10', pmf FROM ({probabilities.NUCLEAR_SEVEN_OF_TEN_BINOMIAL_SQL})",
+        f"SELECT 'r_gdp_' || regexp_extract(measure, '^avg_([a-z]+)_', 1), r FROM ({correlations.GDP_SOURCE_CORRELATIONS_SQL})",
+        f"SELECT 'gdp_top20_cutoff', CAST(cutoff AS DOUBLE) FROM ({cohorts.GDP_TOP20_CUTOFF_SQL})",
+        f"SELECT 'welch_p_value', p_value FROM ({cohorts.TOP20_GDP_WELCH_TEST_SQL})",
+        f"SELECT 'top20_mean_ratio', ratio FROM ({cohorts.TOP20_GDP_MEAN_RATIO_SQL})",
+        f"SELECT 'renewable_stddev_pop', sigma FROM ({sampling.RENEWABLE_SAMPLE_SIZE_SQL})",
+        f"SELECT 'sample_size', CAST(n_required AS DOUBLE) FROM ({sampling.RENEWABLE_SAMPLE_SIZE_SQL})",
+        f"SELECT 'sample_size_reference', CAST(n_margin_scaled AS DOUBLE) FROM ({sampling.RENEWABLE_SAMPLE_SIZE_SQL})",
+    ]
+)

@@ -159,7 +159,7 @@ SELECT z, margin, n_total, sigma, n_required, n_margin_scaled,
        CASE WHEN n_required IS NULL OR n_total = 0 THEN NULL ELSE least(1.0, n_required / n_total) END AS fraction
 FROM all_sizes"""
 
-_SAMPLE_CTE = f"""{PROFILE_CTE},
+SAMPLE_CTE = f"""{PROFILE_CTE},
 sz AS ({_sizes_sql('1.96', '2.0')}),
 fr AS (SELECT CASE WHEN n_margin_scaled IS NULL OR n_total = 0 THEN NULL
                    ELSE least(1.0, n_margin_scaled / n_total) END AS fraction FROM sz),
@@ -171,7 +171,7 @@ _PROFILE_COLUMNS = (
     "id, country_name, region, population, area_sq_mi, pop_density, gdp_per_capita, literacy_pct"
 )
 
-PROFILE_SAMPLE_SQL = f"WITH {_SAMPLE_CTE} SELECT {_PROFILE_COLUMNS} FROM smp"
+PROFILE_SAMPLE_SQL = f"WITH {SAMPLE_CTE} SELECT {_PROFILE_COLUMNS} FROM smp"
 
 REGION_STRATIFIED_SAMPLE_SQL = f"""WITH {PROFILE_CTE},
 sz AS ({_sizes_sql('1.96', '2.0', 'region')}),
@@ -179,16 +179,16 @@ fr AS (SELECT region, coalesce(CASE WHEN n_margin_scaled IS NULL OR n_total = 0
                                     ELSE least(1.0, n_margin_scaled / n_total) END, 0.0) AS fraction FROM sz)
 SELECT {_PROFILE_COLUMNS} FROM p JOIN fr USING (region) WHERE {_hash_sql('42')} < fr.fraction"""
 
-SAMPLE_EVENT_PROBABILITIES_SQL = f"WITH {_SAMPLE_CTE}, f AS ({flags_sql('smp')}) {event_rows_sql('f')}"
+SAMPLE_EVENT_PROBABILITIES_SQL = f"WITH {SAMPLE_CTE}, f AS ({flags_sql('smp')}) {event_rows_sql('f')}"
 
-SAMPLE_VS_POPULATION_EVENTS_SQL = f"""WITH {_SAMPLE_CTE},
+SAMPLE_VS_POPULATION_EVENTS_SQL = f"""WITH {SAMPLE_CTE},
 fs AS ({flags_sql('smp')}), fp AS ({flags_sql('p')}),
 es AS ({event_rows_sql('fs')}), ep AS ({event_rows_sql('fp')})
 SELECT es.event, es.probability AS p_sample, ep.probability AS p_population,
        es.probability - ep.probability AS difference
 FROM es JOIN ep USING (event)"""
 
-SAMPLE_TOTAL_SUMMARY_VS_POPULATION_SQL = f"""WITH {_SAMPLE_CTE}
+SAMPLE_TOTAL_SUMMARY_VS_POPULATION_SQL = f"""WITH {SAMPLE_CTE}
 SELECT 'population' AS set, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT country_name) AS BIGINT) AS n_entities,
        avg(renewable_electricity) AS mean_total, stddev_pop(renewable_electricity) AS stddev_total FROM p
 UNION ALL

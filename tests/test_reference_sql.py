@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from panelstat.plans import cohorts, distributions, interchange, live, probabilities, profile, quality, sampling
+from panelstat.plans import cohorts, correlations, distributions, interchange, live, probabilities, profile, quality, report, sampling
 
 CASES = {
     "energy_profile_build": (profile.energy_profile_build, profile.ENERGY_PROFILE_SQL),
@@ -28,6 +28,15 @@ CASES = {
     "event_combination_members": (probabilities.event_combination_members, probabilities.EVENT_COMBINATION_MEMBERS_SQL),
     "population_size": (probabilities.population_size, probabilities.POPULATION_SIZE_SQL),
     "distinct_entity_names": (probabilities.distinct_entity_names, probabilities.DISTINCT_ENTITY_NAMES_SQL),
+    "gdp_source_correlations": (correlations.gdp_source_correlations, correlations.GDP_SOURCE_CORRELATIONS_SQL),
+    "gdp_correlation_by_region": (correlations.gdp_correlation_by_region, correlations.GDP_CORRELATION_BY_REGION_SQL),
+    "source_correlation_matrix": (correlations.source_correlation_matrix, correlations.SOURCE_CORRELATION_MATRIX_SQL),
+    "gdp_source_scatter_points": (correlations.gdp_source_scatter_points, correlations.GDP_SOURCE_SCATTER_POINTS_SQL),
+    "sample_vs_population_correlations": (correlations.sample_vs_population_correlations, correlations.SAMPLE_VS_POPULATION_CORRELATIONS_SQL),
+    "top20_gdp_welch_test": (cohorts.top20_gdp_welch_test, cohorts.TOP20_GDP_WELCH_TEST_SQL),
+    "top20_welch_test_each_source": (cohorts.top20_welch_test_each_source, cohorts.TOP20_WELCH_TEST_EACH_SOURCE_SQL),
+    "top_k_by_region_welch_test": (cohorts.top_k_by_region_welch_test, cohorts.TOP_K_BY_REGION_WELCH_TEST_SQL),
+    "statistics_report": (report.statistics_report, report.STATISTICS_REPORT_SQL),
     "gdp_top20_cutoff": (cohorts.gdp_top20_cutoff, cohorts.GDP_TOP20_CUTOFF_SQL),
     "profile_top20_split": (cohorts.profile_top20_split, cohorts.PROFILE_TOP20_SPLIT_SQL),
     "top20_gdp_profiles": (cohorts.top20_gdp_profiles, cohorts.TOP20_GDP_PROFILES_SQL),
