@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelstat.session import new_run_folder
 from panelstat.sources.tables import write_table
 
 TOP_K_SALT = 64
@@ -101,18 +102,18 @@ def sort_descending(df: DataFrame, column: str) -> DataFrame:
     return df.orderBy(F.col(column).desc_nulls_last())
 
 
-def descending_positions(df: DataFrame, column: str, tiebreak: Sequence[str], folder: str,
-                         position: str = "position", rank: str = "rank") -> DataFrame:
-    """Number rows 1..n in descending ``column`` (NULLs last, ties by ``tiebreak`` ascending) and
-    give each non-NULL value its competition rank (1 + rows strictly larger).
+def ordered_positions(df: DataFrame, order: Sequence[Column], folder: str | None = None,
+                      position: str = "position") -> DataFrame:
+    """Number rows 1..n in the given global ``order`` without a single-task window.
 
-    Positions are assigned without a single-task window: a distributed range sort,
-    a per-partition row index, and an offset per partition from the (small) table of
-    partition sizes.  The sorted, indexed rows are written to ``folder`` first so
-    the offsets and the rows come from the same, fixed partitioning.
+    A range-partitioned sort spreads the rows (a value holding a third of them
+    included) over many tasks; each row gets its index within its partition,
+    and each partition an offset from the small table of partition sizes.  The
+    sorted, indexed rows are written to the shared folder first, so offsets and
+    rows come from the same fixed partitioning even if a task is retried.
     """
-    ordered = df.orderBy(F.col(column).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tiebreak])
-    indexed = ordered.select(
+    folder = folder or new_run_folder(df.sparkSession, "positions")
+    indexed = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("__pid"),
         F.monotonically_increasing_id().alias("__mid"),
@@ -122,11 +123,53 @@ def descending_positions(df: DataFrame, column: str, tiebreak: Sequence[str], fo
     sizes = stored.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__pid",
-        (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
-    ).select("__pid", F.coalesce(F.col("__off"), F.lit(0)).alias("__off"))
+        F.coalesce(
+            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__off"),
+    )
     placed = stored.join(F.broadcast(offsets), "__pid").withColumn(
         position, (F.col("__off") + F.col("__local") + 1).cast("long")
     )
+    return placed.drop("__pid", "__mid", "__local", "__off")
+
+
+def descending_positions(df: DataFrame, column: str, tiebreak: Sequence[str], folder: str | None = None,
+                         position: str = "position", rank: str = "rank") -> DataFrame:
+    """Number rows 1..n in descending ``column`` (NULLs last, ties by ``tiebreak`` ascending) and
+    give each non-NULL value its competition rank (1 + rows strictly larger)."""
+    order = [F.col(column).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
+    placed = ordered_positions(df, order, folder, position)
     firsts = placed.where(F.col(column).isNotNull()).groupBy(column).agg(F.min(position).alias(rank))
-    out = placed.join(firsts, column, "left")
-    return out.drop("__pid", "__mid", "__local", "__off")
+    return placed.join(firsts, column, "left")
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                    folder: str | None = None) -> DataFrame:
+    """Per group: ``(by..., n, q0, q1, ...)``, the exact quantiles of ``value`` at ``probs`` by linear
+    interpolation between the values at ranks floor(pos) and ceil(pos), pos = 1 + (n - 1) p.
+
+    Ranks come from :func:`ordered_positions` over (group, value), so no group is
+    gathered in one task; only the two ranked rows around each position are
+    looked up, through a table of (groups x probabilities x 2) positions.
+    """
+    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__v"))
+    ranked = ordered_positions(vals, [*[F.col(b).asc_nulls_first() for b in by], F.col("__v").asc()], folder, "__pos")
+    groups = ranked.groupBy(*by).agg(F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("n"))
+    targets = groups.select(
+        *by, "n", "__start",
+        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])).alias("q"),
+    ).select(*by, "n", "__start", "q.i", (F.lit(1.0) + (F.col("n") - 1) * F.col("q.p")).alias("__at"))
+    targets = targets.select(
+        "*",
+        (F.col("__start") + F.floor("__at") - 1).cast("long").alias("__lo_pos"),
+        (F.col("__start") + F.ceil("__at") - 1).cast("long").alias("__hi_pos"),
+    )
+    lo = ranked.select(F.col("__pos").alias("__lo_pos"), F.col("__v").alias("__lo_v"))
+    hi = ranked.select(F.col("__pos").alias("__hi_pos"), F.col("__v").alias("__hi_v"))
+    picked = targets.join(lo, "__lo_pos").join(hi, "__hi_pos")
+    picked = picked.select(
+        *by, "n", "i",
+        (F.col("__lo_v") + (F.col("__at") - F.floor("__at")) * (F.col("__hi_v") - F.col("__lo_v"))).alias("v"),
+    )
+    wide = picked.groupBy(*by, "n").pivot("i", list(range(len(probs)))).agg(F.first("v"))
+    return wide.select(*by, F.col("n").cast("long").alias("n"), *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])

@@ -1,8 +1,8 @@
 """Distribution summaries: box-plot statistics, outliers, equal-width classes, map layers.
 
-Quartiles are either exact (``percentile``, linear interpolation at position
+Quartiles are either exact (distributed ranks, linear interpolation at position
 1 + (n - 1) p) or approximate (``percentile_approx``, a mergeable sketch with a
-bounded rank error, the choice for very large groups).  Fences are joined back
+bounded rank error).  Fences are joined back
 per group -- a table with one row per group -- or taken as scalar subqueries for
 a single global group, so no raw rows are gathered in one place.
 """
@@ -14,31 +14,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelstat.operators.cohorts import exact_quantiles
+
 QUARTILES = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10_000
 
 
-def _quantiles(value: Column, probs: Sequence[float], exact: bool, accuracy: int) -> Column:
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    if exact:
-        return F.percentile(value, arr)
-    return F.percentile_approx(value, arr, accuracy)
-
-
 def quartile_fences(df: DataFrame, value: str, by: Sequence[str] = (), exact: bool = True,
                     accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """``(by..., n, q1, median, q3, iqr, lower_fence, upper_fence)`` per group."""
+    """``(by..., n, q1, median, q3, iqr, lower_fence, upper_fence)`` per group.
+
+    Exact quartiles come from distributed ranks (:func:`exact_quantiles`);
+    approximate ones from ``percentile_approx``, a mergeable sketch whose rank
+    error is at most n / ``accuracy``.
+    """
     v = F.col(value).cast("double")
-    q = df.groupBy(*by).agg(
-        F.count(v).alias("n"), _quantiles(v, QUARTILES, exact, accuracy).alias("__q")
-    )
-    q = q.select(
-        *by,
-        F.col("n").cast("long").alias("n"),
-        F.col("__q")[0].cast("double").alias("q1"),
-        F.col("__q")[1].cast("double").alias("median"),
-        F.col("__q")[2].cast("double").alias("q3"),
-    )
+    counts = df.groupBy(*by).agg(F.count(v).cast("long").alias("n"))
+    if exact:
+        q = exact_quantiles(df, value, QUARTILES, by).select(
+            *by, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+        )
+    else:
+        arr = F.array(*[F.lit(float(p)) for p in QUARTILES])
+        q = df.groupBy(*by).agg(F.percentile_approx(v, arr, accuracy).alias("__q")).select(
+            *by,
+            F.col("__q")[0].cast("double").alias("q1"),
+            F.col("__q")[1].cast("double").alias("median"),
+            F.col("__q")[2].cast("double").alias("q3"),
+        )
+    if by:
+        q = counts.join(q, list(by), "left")
+    else:
+        q = counts.select(
+            "n",
+            q.select("q1").scalar().alias("q1"),
+            q.select("median").scalar().alias("median"),
+            q.select("q3").scalar().alias("q3"),
+        )
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         "*",

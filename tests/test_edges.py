@@ -156,3 +156,19 @@ def test_events_combine_per_entity_not_per_row(spark):
     assert [r["country_name"] for r in both] == ["A"]
     joint = {r["combination"]: r["n_joint"] for r in ev.joint_probabilities(df, "country_name", ev.source_events()).collect()}
     assert joint["Set2 and Set4"] == 1
+
+
+def test_exact_quantiles_with_a_hot_group(spark):
+    import numpy as np
+
+    from panelstat.operators.cohorts import exact_quantiles
+
+    # One group holds most rows, many of them tied; another has a single value.
+    rows = [("hot", float(i % 17)) for i in range(3000)] + [("cold", float(i)) for i in range(7)] + [("one", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(9)
+    got = {r["g"]: r for r in exact_quantiles(df, "v", [0.25, 0.5, 0.75, 0.9], ["g"]).collect()}
+    for g in ("hot", "cold", "one"):
+        vals = np.array([v for k, v in rows if k == g])
+        assert got[g]["n"] == len(vals)
+        for i, p in enumerate([0.25, 0.5, 0.75, 0.9]):
+            assert got[g][f"q{i}"] == pytest.approx(float(np.quantile(vals, p)))
