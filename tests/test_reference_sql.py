@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB, over the sf0.01 tables."""
+"""Each query against its reference SQL in DuckDB, over the sf0.01 tables and the odd tables."""
 
 import math
 
