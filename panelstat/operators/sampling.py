@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelstat.functions.columns import clamp
+from panelstat.operators.events import Events, event_probabilities
 
 TWO_POW_32 = float(2**32)
 
@@ -105,3 +106,18 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: str | None
     if key is not None:
         return keyed_sample(df, key, F.least(F.lit(1.0), F.lit(float(fraction))), seed)
     return df.sample(False, min(1.0, float(fraction)), seed)
+
+
+def sample_probabilities(df: DataFrame, entity: str, events: Events, fraction: Column | float, seed: int,
+                         key: str) -> DataFrame:
+    """Event probabilities in the keyed sample, divided by its realised number of entities."""
+    return event_probabilities(keyed_sample(df, key, fraction, seed), entity, events)
+
+
+def compare_sample(population: DataFrame, sample: DataFrame, entity: str, events: Events) -> DataFrame:
+    """``(event, p_sample, p_population, difference)``: event probabilities side by side."""
+    pop = event_probabilities(population, entity, events).select("event", F.col("probability").alias("p_population"))
+    smp = event_probabilities(sample, entity, events).select("event", F.col("probability").alias("p_sample"))
+    return smp.join(pop, "event", "full").select(
+        "event", "p_sample", "p_population", (F.col("p_sample") - F.col("p_population")).alias("difference")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstat.operators import events as ev
-from panelstat.operators.sampling import key_hash_unit, keyed_sample, sample_fraction, sample_size, sample_size_grid
+from panelstat.operators.sampling import compare_sample, key_hash_unit, keyed_sample, sample_fraction, sample_size, sample_size_grid
 from panelstat.plans.probabilities import PROFILE_CTE, event_rows_sql, flags_sql
 from panelstat.plans.profile import ENTITY, REGION, TOTAL, shared_profile
 from panelstat.session import new_run_folder
@@ -73,11 +73,7 @@ def sample_event_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_vs_population_events(spark: SparkSession, folder: str) -> DataFrame:
     profile = shared_profile(spark, folder)
-    pop = ev.event_probabilities(profile, ENTITY, ev.source_events()).select("event", F.col("probability").alias("p_population"))
-    smp = ev.event_probabilities(sample_of(profile), ENTITY, ev.source_events()).select("event", F.col("probability").alias("p_sample"))
-    return smp.join(pop, "event", "full").select(
-        "event", "p_sample", "p_population", (F.col("p_sample") - F.col("p_population")).alias("difference")
-    )
+    return compare_sample(profile, sample_of(profile), ENTITY, ev.source_events())
 
 
 def sample_total_summary_vs_population(spark: SparkSession, folder: str) -> DataFrame:

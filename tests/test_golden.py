@@ -164,3 +164,26 @@ def test_lgamma_sanity(spark):
     for z in (0.5, 1.0, 3.7, 25.0, 1e6):
         got = spark.range(1).select(log_gamma(F.lit(z)).alias("v")).first()["v"]
         assert got == pytest.approx(math.lgamma(z), rel=1e-12, abs=1e-12)
+
+
+def test_small_operators(spark, profile):
+    from panelstat.operators.prepare import filter_threshold, group_means, mean_row_total
+    from panelstat.operators.sampling import compare_sample, sample_probabilities
+    from panelstat.sources.views import query_views
+    from tests.fixtures import golden_tables
+
+    energy, _ = golden_tables(spark)
+    kept = energy.where("ano >= 2000 AND country_id = 2")
+    means = group_means(kept, ["country_id"], ["nuclear_electricity", "hydro_electricity"]).first()
+    assert means["avg_nuclear_electricity"] == 0.0 and means["avg_hydro_electricity"] == 10.0
+    total = mean_row_total(kept, ["country_id"], ["biofuel_electricity", "hydro_electricity", "nuclear_electricity",
+                                                  "solar_electricity", "wind_electricity"]).first()
+    assert total["renewable_electricity"] == 10.0
+    assert filter_threshold(profile, "gdp_per_capita", ">=", 30000).count() == 3
+    assert filter_threshold(profile, "gdp_per_capita", "<", 30000).count() == 5
+    probs = sample_probabilities(profile, "country_name", ev.source_events(), 0.25, 42, "country_id").collect()
+    assert [r["probability"] for r in probs] == pytest.approx([0.25, 0.25, 0.25, 0.0, 0.5])
+    cmp = {r["event"]: r for r in compare_sample(profile, profile.where("country_id = 1"), "country_name", ev.source_events()).collect()}
+    assert cmp["hydro"]["p_sample"] == 1.0 and cmp["hydro"]["difference"] == pytest.approx(0.5)
+    out = query_views(spark, "SELECT count(*) AS n FROM energia WHERE gdp_per_capita > :g", {"energia": profile}, {"g": 25000})
+    assert out.first()["n"] == 3
