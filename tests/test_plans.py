@@ -29,3 +29,13 @@ def test_profile_scan_is_pruned_and_filtered(spark, sf0001):
     plan = probabilities.source_event_probabilities(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ano), GreaterThanOrEqual(ano,2000)" in plan
     assert "loaded_at" not in plan and "coal_electricity" not in plan
+
+
+def test_command_line_runs_a_question(spark, sf0001):
+    from panelstat.cli import main, questions
+    from panelstat.session import new_run_folder
+
+    assert len(questions()) >= 70
+    out = f"{new_run_folder(spark, 'test-cli')}/out"
+    main(["population_size", "--tables", sf0001, "--out", out])
+    assert spark.read.parquet(out).first()["n_total"] > 0
