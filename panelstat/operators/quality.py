@@ -50,11 +50,29 @@ def column_checks(df: DataFrame) -> DataFrame:
     return out
 
 
+def _hashable(df: DataFrame, name: str) -> Column:
+    """A column as grouping compares it: every NaN alike, -0.0 equal to 0.0."""
+    c = F.col(f"`{name}`")
+    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
+        return F.when(F.isnan(c), F.lit(float("nan"))).otherwise(c + F.lit(0.0))
+    return c
+
+
 def repeated_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
     """Distinct rows occurring at least twice, identical in every column, with their count.
-    NULL matches NULL and NaN matches NaN, as in Spark's grouping."""
+    NULL matches NULL and NaN matches NaN, as in Spark's grouping.
+
+    A first pass counts a 64-bit hash of each row, which shuffles about 16 bytes
+    per row instead of the row; only rows whose hash occurs twice or more are
+    then grouped by every column, so hash collisions cannot change the result.
+    """
+    row_hash = F.xxhash64(*[_hashable(df, c) for c in df.columns]).alias("__h")
+    repeated_hashes = (
+        df.select(row_hash).groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2).select("__h")
+    )
+    candidates = df.select("*", row_hash).join(repeated_hashes, "__h", "left_semi").drop("__h")
     cols = [F.col(f"`{c}`") for c in df.columns]
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).cast("long").alias(copies)).where(F.col(copies) >= 2)
+    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).cast("long").alias(copies)).where(F.col(copies) >= 2)
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], count_name: str,

@@ -172,3 +172,16 @@ def test_exact_quantiles_with_a_hot_group(spark):
         assert got[g]["n"] == len(vals)
         for i, p in enumerate([0.25, 0.5, 0.75, 0.9]):
             assert got[g][f"q{i}"] == pytest.approx(float(np.quantile(vals, p)))
+
+
+def test_repeated_rows_match_plain_grouping(spark):
+    from panelstat.operators.quality import repeated_rows
+
+    # Made-up rows: -0.0 next to 0.0, NaN next to NaN, NULLs, and one row repeated three times.
+    rows = [(1, -0.0, "a"), (1, 0.0, "a"), (2, float("nan"), None), (2, float("nan"), None),
+            (3, 1.5, "b"), (3, 1.5, "b"), (3, 1.5, "b"), (4, 2.0, "c"), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "k int, v double, s string").repartition(3)
+    got = sorted(((r["k"] is None, r["k"] or 0), r["copies"]) for r in repeated_rows(df).collect())
+    plain = df.groupBy("k", "v", "s").count().where("count >= 2")
+    exp = sorted(((r["k"] is None, r["k"] or 0), r["count"]) for r in plain.collect())
+    assert got == exp
