@@ -54,4 +54,4 @@ def main(argv: list[str] | None = None) -> None:
     if args.format == "csv":
         write_delimited(result, args.out)
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)

@@ -43,7 +43,7 @@ def _read_options(sep: str) -> dict[str, str]:
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
     """Write ``df`` as delimited text with a header line of the exact column names."""
-    df.write.mode("overwrite").options(**_write_options(sep)).option("quoteAll", "false").csv(path)
+    df.write.mode("errorifexists").options(**_write_options(sep)).option("quoteAll", "false").csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ";",
@@ -79,8 +79,8 @@ def ingest_delimited(spark: SparkSession, raw_path: str, schema: StructType, tab
     """Ingest delimited text into a Parquet table under ``schema``; unparsable lines are
     written as text to ``quarantine_path``. Returns the written table."""
     good, bad = read_with_quarantine(spark, raw_path, schema, sep)
-    good.write.mode("overwrite").parquet(table_path)
-    bad.write.mode("overwrite").text(quarantine_path)
+    good.write.mode("errorifexists").parquet(table_path)
+    bad.write.mode("errorifexists").text(quarantine_path)
     return spark.read.schema(schema).parquet(table_path)
 
 

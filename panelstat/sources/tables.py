@@ -21,10 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` and return the table read back.
+    """Write ``df`` as a Parquet table at a new ``path`` and return the table read back.
 
     Reading the written table back cuts the lineage, so later questions reuse
     the stored result instead of recomputing it, and survive executor loss.
+    An existing ``path`` is an error; nothing is overwritten.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,15 +1,17 @@
 """Versioned tables for micro-batch and day-batch upserts.
 
-Each batch writes a complete new version of a table into a folder named by
-its batch number, derived only from the previous committed version and the
-batch itself, and then appends the number to a small commit log.  A batch
-replayed after a failure rewrites the same version from the same inputs, so
-restarts neither lose nor double-count rows; readers take the newest
-committed version.  All versions live in the shared folder.
+Each batch writes a complete new version of a table into a fresh folder,
+derived only from the previous committed version and the batch itself, and
+then appends (batch number, folder) to a small commit log.  A batch replayed
+after a failure writes another fresh folder from the same inputs, so restarts
+neither lose nor double-count rows, and nothing is ever overwritten; readers
+take the newest committed version.  All versions live in the shared folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,29 +28,41 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def version_path(self, number: int) -> str:
-        return f"{self.path}/v={number:012d}"
-
-    def latest_number(self, before: int | None = None) -> int | None:
-        """The newest committed version number (below ``before`` when given)."""
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema("number long").parquet(f"{self.path}/{LOG}")
+            return self.spark.read.schema("number long, path string").parquet(f"{self.path}/{LOG}")
         except AnalysisException:
             return None
+
+    def _latest_entry(self, before: int | None = None):
+        log = self._log()
+        if log is None:
+            return None
         if before is not None:
             log = log.where(F.col("number") < before)
-        row = log.agg(F.max("number").alias("m")).first()
-        return None if row is None or row["m"] is None else int(row["m"])
+        # The newest number wins; a replayed batch logs the same number twice with equal content.
+        return log.orderBy(F.col("number").desc(), F.col("path").desc()).first()
+
+    def latest_number(self, before: int | None = None) -> int | None:
+        """The newest committed version number (below ``before`` when given)."""
+        entry = self._latest_entry(before)
+        return None if entry is None else int(entry["number"])
 
     def read(self, number: int | None) -> DataFrame:
         if number is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(number))
+        entry = self._latest_entry(number + 1)
+        if entry is None or int(entry["number"]) != number:
+            raise ValueError(f"version {number} of {self.path} was never committed")
+        return self.spark.read.schema(self.schema).parquet(entry["path"])
 
     def latest(self, before: int | None = None) -> DataFrame:
         return self.read(self.latest_number(before))
 
     def commit(self, df: DataFrame, number: int) -> None:
-        """Write version ``number`` (replacing a partial earlier attempt), then log it."""
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.version_path(number))
-        self.spark.createDataFrame([(int(number),)], "number long").write.mode("append").parquet(f"{self.path}/{LOG}")
+        """Write version ``number`` to a fresh folder, then log it."""
+        folder = f"{self.path}/v={number:012d}-{uuid.uuid4().hex}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(folder)
+        self.spark.createDataFrame([(int(number), folder)], "number long, path string").write.mode("append").parquet(
+            f"{self.path}/{LOG}"
+        )
