@@ -51,8 +51,13 @@ def streaming_energy_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_event_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     _, probs_path = _stream_profile(spark, folder, True)
+    profile_schema = profile_of(spark, folder).schema
     schema = ev.event_probabilities(profile_of(spark, folder), ENTITY, ev.source_events()).schema
-    return VersionedTable(spark, probs_path, schema).latest()
+    table = VersionedTable(spark, probs_path, schema)
+    if table.latest_number() is None:
+        # No row has arrived yet: every event is reported with zero counts.
+        return ev.event_probabilities(spark.createDataFrame([], profile_schema), ENTITY, ev.source_events())
+    return table.latest()
 
 
 def streaming_current_reports(spark: SparkSession, folder: str) -> DataFrame:
