@@ -10,9 +10,15 @@ from panelstat.plans.profile import ENTITY, profile_of
 from panelstat.session import new_run_folder
 from panelstat.sources.schemas import ENERGY_SCHEMA
 from panelstat.sources.tables import read_table
-from panelstat.streaming.jobs import panel_stream, run_to_end, start_current_reports_stream, start_profile_stream
+from panelstat.streaming.jobs import (
+    PARTITION_COLUMN,
+    panel_stream,
+    run_to_end,
+    start_current_reports_stream,
+    start_profile_stream,
+)
 from panelstat.streaming.profile import merge_by_day
-from panelstat.streaming.state import VersionedTable
+from panelstat.streaming.state import PartitionedVersionedTable, VersionedTable
 
 # Days merged per batch by the incremental job; any grouping gives the same profile.
 INCREMENTAL_BATCH_DAYS = 366
@@ -65,4 +71,4 @@ def streaming_current_reports(spark: SparkSession, folder: str) -> DataFrame:
     panel = panel_stream(spark, energy_source(folder))
     path = f"{run}/current"
     run_to_end(lambda: start_current_reports_stream(panel, path, f"{run}/checkpoint"))
-    return VersionedTable(spark, path, CURRENT_REPORTS_SCHEMA).latest()
+    return PartitionedVersionedTable(spark, path, CURRENT_REPORTS_SCHEMA, PARTITION_COLUMN).read()

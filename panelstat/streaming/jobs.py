@@ -23,7 +23,10 @@ from panelstat.operators.prepare import PROFILE_KEYS, kept_panel
 from panelstat.operators.quality import REPORT_KEYS, current_report_order
 from panelstat.sources.schemas import ENERGY_SCHEMA
 from panelstat.streaming.profile import group_sum_aggregates, profile_from_sums
-from panelstat.streaming.state import VersionedTable
+from panelstat.streaming.state import PartitionedVersionedTable, VersionedTable
+
+# The current-reports table is split by report year, the part of the key late rows touch.
+PARTITION_COLUMN = "ano"
 
 
 def panel_stream(spark: SparkSession, source: str, schema: StructType = ENERGY_SCHEMA,
@@ -91,10 +94,15 @@ def start_current_reports_stream(panel: DataFrame, table_path: str, checkpoint:
     current = agg.select(*[F.col(f"__best.__row.{c}").alias(c) for c in values],
                          F.col("n_deliveries").cast("long").alias("n_deliveries"))
     schema = StructType(list(panel.schema.fields) + [current.schema["n_deliveries"]])
-    table = VersionedTable(spark, table_path, schema)
+    table = PartitionedVersionedTable(spark, table_path, schema, PARTITION_COLUMN)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.commit(upsert(table.latest(before=batch_id), batch, REPORT_KEYS), batch_id)
+        # Only the report years this batch touches are read and rewritten.
+        years = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
+        if not years:
+            return
+        previous = table.read(before=batch_id, only=years)
+        table.commit(upsert(previous, batch, REPORT_KEYS), batch_id, years)
 
     writer = current.writeStream.outputMode("update").foreachBatch(merge)
     return _run(writer, available_now, checkpoint)

@@ -66,3 +66,73 @@ class VersionedTable:
         self.spark.createDataFrame([(int(number), folder)], "number long, path string").write.mode("append").parquet(
             f"{self.path}/{LOG}"
         )
+
+
+class PartitionedVersionedTable:
+    """A table split by the values of one column, versioned partition by partition.
+
+    A batch rewrites only the partitions it touches, into a fresh folder, and logs
+    (batch number, folder, partition value) for each of them; the current table
+    takes every partition from the newest batch that wrote it.  The cost of a
+    batch therefore follows the partitions it changes, not the whole table, and
+    nothing is ever overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.column = column
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("number long, path string, value string").parquet(f"{self.path}/{LOG}")
+        except AnalysisException:
+            return None
+
+    def latest_number(self) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.agg(F.max("number").alias("m")).first()
+        return None if row is None or row["m"] is None else int(row["m"])
+
+    def _current_parts(self, before: int | None) -> list:
+        """(value, path) of the newest version of every partition, a list bounded by the partitions."""
+        log = self._log()
+        if log is None:
+            return []
+        if before is not None:
+            log = log.where(F.col("number") < before)
+        newest = log.groupBy("value").agg(F.max(F.struct("number", "path")).alias("v"))
+        return newest.select("value", "v.path").collect()
+
+    def _partition_filter(self, values: list):
+        c = F.col(self.column)
+        present = [v for v in values if v is not None]
+        cond = c.cast("string").isin(present) if present else F.lit(False)
+        return cond | c.isNull() if any(v is None for v in values) else cond
+
+    def read(self, before: int | None = None, only: list | None = None) -> DataFrame:
+        """The current table (as of versions below ``before``), optionally only some partitions."""
+        parts = self._current_parts(before)
+        if only is not None:
+            wanted = {None if v is None else str(v) for v in only}
+            parts = [p for p in parts if p["value"] in wanted]
+        by_path: dict[str, list] = {}
+        for p in parts:
+            by_path.setdefault(p["path"], []).append(p["value"])
+        out = self.spark.createDataFrame([], self.schema)
+        for path, values in sorted(by_path.items()):
+            df = self.spark.read.schema(self.schema).parquet(path).where(self._partition_filter(values))
+            out = out.unionByName(df.select(*self.schema.names))
+        return out
+
+    def commit(self, df: DataFrame, number: int, values: list) -> None:
+        """Write the rows of partitions ``values`` as version ``number``, then log each partition."""
+        folder = f"{self.path}/v={number:012d}-{uuid.uuid4().hex}"
+        df.select(*self.schema.names).write.mode("errorifexists").partitionBy(self.column).parquet(folder)
+        rows = [(int(number), folder, None if v is None else str(v)) for v in values]
+        self.spark.createDataFrame(rows, "number long, path string, value string").write.mode("append").parquet(
+            f"{self.path}/{LOG}"
+        )

@@ -14,7 +14,7 @@ from panelstat.session import new_run_folder
 from panelstat.sources.tables import read_table
 from panelstat.streaming.jobs import panel_stream, run_to_end, start_current_reports_stream, start_profile_stream
 from panelstat.streaming.profile import merge_by_day, utc_day
-from panelstat.streaming.state import VersionedTable
+from panelstat.streaming.state import PartitionedVersionedTable, VersionedTable
 
 TOL = 1e-9
 
@@ -91,7 +91,7 @@ def test_stream_current_reports_equals_batch(spark, tables, split_panel):
     run_to_end(lambda: start_current_reports_stream(panel_stream(spark, source, max_files_per_trigger=1),
                                                     f"{run}/current", f"{run}/ck"))
     expected = current_reports(energy)
-    got = VersionedTable(spark, f"{run}/current", expected.schema).latest()
+    got = PartitionedVersionedTable(spark, f"{run}/current", expected.schema, "ano").read()
     _assert_frames_close(got, expected, expected.columns)
 
 
@@ -123,3 +123,28 @@ def test_merge_by_day_resumes_without_double_counting(spark, tables):
     got = merge_by_day(spark, energy, country, state, batch_days=90)
     expected = entity_profile(energy, country)
     _assert_frames_close(got, expected, expected.columns)
+
+
+def test_restart_picks_up_new_files_without_double_counting(spark, tables):
+    energy, country = tables
+    folder = new_run_folder(spark, "test-stream-restart-input")
+    run = new_run_folder(spark, "test-stream-restart")
+    half = F.pmod(F.xxhash64("country", "ano", "loaded_at", "gdp"), F.lit(2))
+    energy.where(half == 0).coalesce(2).write.parquet(f"{folder}/first")
+
+    def once():
+        source = panel_stream(spark, f"{folder}/*", max_files_per_trigger=1)
+        run_to_end(lambda: start_current_reports_stream(source, f"{run}/current", f"{run}/ck-current"))
+        source = panel_stream(spark, f"{folder}/*", max_files_per_trigger=1)
+        run_to_end(lambda: start_profile_stream(source, country, f"{run}/profile", f"{run}/ck-profile"))
+
+    once()
+    # More deliveries land, including re-deliveries of keys already seen; the jobs restart.
+    energy.where(half == 1).coalesce(2).write.parquet(f"{folder}/second")
+    once()
+    expected = current_reports(energy)
+    got = PartitionedVersionedTable(spark, f"{run}/current", expected.schema, "ano").read()
+    _assert_frames_close(got, expected, expected.columns)
+    expected_profile = entity_profile(energy, country)
+    got_profile = VersionedTable(spark, f"{run}/profile", expected_profile.schema).latest()
+    _assert_frames_close(got_profile, expected_profile, expected_profile.columns)
