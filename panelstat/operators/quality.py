@@ -115,6 +115,21 @@ def merge_current_reports(stored: DataFrame | None, deliveries: DataFrame,
     return latest_by_key(both, keys, current_report_order(), "n_deliveries", F.col("n_deliveries"))
 
 
+def merge_deliveries_into(table, deliveries: DataFrame, number: int, partition: str = "ano",
+                          keys: Sequence[str] = REPORT_KEYS) -> None:
+    """Merge a batch of deliveries into a stored current-reports table as version ``number``.
+
+    ``table`` is a :class:`panelstat.streaming.state.PartitionedVersionedTable` split by
+    ``partition`` (a key column); only the partitions the deliveries touch are read and
+    rewritten, the newest report per key wins and delivery counts add up.
+    """
+    values = [r[0] for r in deliveries.select(partition).distinct().collect()]
+    if not values:
+        return
+    previous = table.read(before=number, only=values)
+    table.commit(merge_current_reports(previous, deliveries, keys), number, values)
+
+
 def quarantine_reason(period: str = "ano", start: int = 2000, id_col: str = "country_id",
                       code_col: str = "iso_code", excluded_id: int = 224, excluded_code: str = "VIR") -> Column:
     """The first reason a panel row is not used by the profile, NULL when it passes the filters."""

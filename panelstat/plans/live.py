@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
 
 from panelstat.operators import events as ev
 from panelstat.plans.profile import ENTITY, profile_of
 from panelstat.session import new_run_folder
-from panelstat.sources.schemas import ENERGY_SCHEMA
+from panelstat.sources.schemas import CURRENT_REPORTS_SCHEMA
 from panelstat.sources.tables import read_table
 from panelstat.streaming.jobs import (
     PARTITION_COLUMN,
@@ -22,7 +21,6 @@ from panelstat.streaming.state import PartitionedVersionedTable, VersionedTable
 
 # Days merged per batch by the incremental job; any grouping gives the same profile.
 INCREMENTAL_BATCH_DAYS = 366
-CURRENT_REPORTS_SCHEMA = StructType(list(ENERGY_SCHEMA.fields) + [StructField("n_deliveries", LongType())])
 
 
 def energy_source(folder: str) -> str:

@@ -10,8 +10,9 @@ from panelstat.operators.prepare import PROFILE_KEYS, kept_panel
 from panelstat.plans.probabilities import PROFILE_CTE
 from panelstat.plans.profile import profile_of
 from panelstat.session import new_run_folder
-from panelstat.sources.schemas import ENERGY_SCHEMA, RENEWABLE_MEASURES
+from panelstat.sources.schemas import CURRENT_REPORTS_SCHEMA, ENERGY_SCHEMA, RENEWABLE_MEASURES
 from panelstat.sources.tables import read_table, write_table
+from panelstat.streaming.state import PartitionedVersionedTable
 
 
 def energy_column_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,9 +25,13 @@ def energy_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def energy_current_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the panel's deliveries into a (new, empty) stored current-reports table."""
-    merged = q.merge_current_reports(None, read_table(spark, folder, "energy"))
-    return write_table(merged, f"{new_run_folder(spark, 'current_reports')}/current")
+    """Merge the panel's deliveries into a (new, empty) stored current-reports table, split by
+    report year; later deliveries merge into the same table with a higher batch number."""
+    table = PartitionedVersionedTable(
+        spark, f"{new_run_folder(spark, 'current_reports')}/current", CURRENT_REPORTS_SCHEMA, "ano"
+    )
+    q.merge_deliveries_into(table, read_table(spark, folder, "energy"), 0)
+    return table.read()
 
 
 def energy_quarantine(spark: SparkSession, folder: str) -> DataFrame:

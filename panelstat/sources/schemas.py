@@ -63,6 +63,9 @@ MAP_REGIONS_SCHEMA = StructType(
 )
 
 
+# The current-reports table: the panel's columns plus the number of deliveries per key.
+CURRENT_REPORTS_SCHEMA = StructType(list(ENERGY_SCHEMA.fields) + [StructField("n_deliveries", LongType())])
+
 SCHEMAS = {
     "energy": ENERGY_SCHEMA,
     "country": COUNTRY_SCHEMA,

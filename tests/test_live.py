@@ -148,3 +148,17 @@ def test_restart_picks_up_new_files_without_double_counting(spark, tables):
     expected_profile = entity_profile(energy, country)
     got_profile = VersionedTable(spark, f"{run}/profile", expected_profile.schema).latest()
     _assert_frames_close(got_profile, expected_profile, expected_profile.columns)
+
+
+def test_batch_merge_of_deliveries_in_two_batches(spark, tables):
+    from panelstat.operators.quality import merge_deliveries_into
+    from panelstat.sources.schemas import CURRENT_REPORTS_SCHEMA
+
+    energy, _ = tables
+    table = PartitionedVersionedTable(spark, f"{new_run_folder(spark, 'test-merge-deliveries')}/current",
+                                      CURRENT_REPORTS_SCHEMA, "ano")
+    half = F.pmod(F.xxhash64("country", "ano", "loaded_at"), F.lit(2))
+    merge_deliveries_into(table, energy.where(half == 0), 0)
+    merge_deliveries_into(table, energy.where(half == 1), 1)
+    expected = current_reports(energy)
+    _assert_frames_close(table.read(), expected, expected.columns)
