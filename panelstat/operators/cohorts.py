@@ -127,6 +127,7 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], folder: str | None
             F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__off"),
     )
+    # The offsets table has one row per partition of the sort, a bound known in advance.
     placed = stored.join(F.broadcast(offsets), "__pid").withColumn(
         position, (F.col("__off") + F.col("__local") + 1).cast("long")
     )
