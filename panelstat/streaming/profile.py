@@ -80,7 +80,9 @@ def utc_day(ts: str = "loaded_at") -> Column:
 def merge_by_day(spark: SparkSession, panel: DataFrame, dim: DataFrame, state_path: str,
                  batch_days: int = 1, max_batches: int | None = None, ts: str = "loaded_at") -> DataFrame:
     """Merge the panel into the stored group sums in batches of ``batch_days`` UTC days of
-    ``ts``, in day order, resuming after the last committed day; returns the profile.
+    ``ts``, in day order, resuming after the last committed day; after each batch the
+    stored profile (``state_path`` + '-profile') is rewritten from the sums. Returns the
+    stored profile.
 
     Each batch reads only its own days (a range filter on ``ts`` that the scan
     can skip row groups with), reduces them to group sums and adds them to the
@@ -89,10 +91,13 @@ def merge_by_day(spark: SparkSession, panel: DataFrame, dim: DataFrame, state_pa
     kept = kept_panel(panel)
     sums_schema = group_sums(kept).schema
     table = VersionedTable(spark, state_path, sums_schema)
+    stored_profile = VersionedTable(spark, f"{state_path.rstrip('/')}-profile", profile_from_sums(group_sums(kept), dim).schema)
     done = table.latest_number()
+    current = table.read(done)
     pending = kept if done is None else kept.where(F.col(ts) >= day_start(done + 1))
     # The batches that hold rows: at most one per day, a small list.
     first_day = pending.agg(F.min(utc_day(ts))).first()[0]
+    merged_any = False
     if first_day is not None:
         numbers = (
             pending.select(F.floor((utc_day(ts) - F.lit(int(first_day))) / F.lit(batch_days)).cast("long").alias("b"))
@@ -106,6 +111,12 @@ def merge_by_day(spark: SparkSession, panel: DataFrame, dim: DataFrame, state_pa
             day = int(first_day) + int(row["b"]) * batch_days
             last = day + batch_days - 1
             rows = pending.where((F.col(ts) >= day_start(day)) & (F.col(ts) < day_start(last + 1)))
-            table.commit(merge_sums(table.read(done), group_sums(rows)), last)
-            done = last
-    return profile_from_sums(table.read(done), dim)
+            current = table.read_folder(table.commit(merge_sums(current, group_sums(rows)), last))
+            # The stored profile follows each merged batch, derived from the new sums.
+            stored_profile.commit(profile_from_sums(current, dim), last)
+            done, merged_any = last, True
+    if done is None:
+        return profile_from_sums(current, dim)
+    if not merged_any and stored_profile.latest_number() != done:
+        stored_profile.commit(profile_from_sums(current, dim), done)
+    return stored_profile.read(done)

@@ -59,13 +59,18 @@ class VersionedTable:
     def latest(self, before: int | None = None) -> DataFrame:
         return self.read(self.latest_number(before))
 
-    def commit(self, df: DataFrame, number: int) -> None:
-        """Write version ``number`` to a fresh folder, then log it."""
+    def read_folder(self, folder: str) -> DataFrame:
+        """A version by the folder :meth:`commit` returned, without a look at the log."""
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def commit(self, df: DataFrame, number: int) -> str:
+        """Write version ``number`` to a fresh folder, then log it; returns the folder."""
         folder = f"{self.path}/v={number:012d}-{uuid.uuid4().hex}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(folder)
         self.spark.createDataFrame([(int(number), folder)], "number long, path string").write.mode("append").parquet(
             f"{self.path}/{LOG}"
         )
+        return folder
 
 
 class PartitionedVersionedTable:

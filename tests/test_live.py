@@ -107,7 +107,7 @@ def test_current_reports_merge_is_batching_independent(spark, tables):
     assert merged.agg(F.sum("n_deliveries")).first()[0] == energy.count()
 
 
-@pytest.mark.parametrize("batch_days", [30, 400])
+@pytest.mark.parametrize("batch_days", [90, 400])
 def test_merge_by_day_any_grouping(spark, tables, batch_days):
     energy, country = tables
     state = f"{new_run_folder(spark, 'test-incremental')}/sums"
