@@ -42,6 +42,7 @@ def questions() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the question and write its result."""
     known = questions()
     parser = argparse.ArgumentParser(prog="panelstat", description=__doc__.splitlines()[0])
     parser.add_argument("question", choices=sorted(known))

@@ -22,6 +22,7 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def zero_if_null(c: str | Column) -> Column:
+    """NULL becomes 0."""
     return F.coalesce(col_of(c), F.lit(0.0))
 
 
@@ -35,10 +36,6 @@ def positive_flag(c: str | Column) -> Column:
     return F.when(col_of(c) > 0, F.lit(1)).otherwise(F.lit(0))
 
 
-def bit_count_of(mask: Column, width: int) -> Column:
-    return reduce(lambda a, b: a + b, [F.shiftright(mask, i).bitwiseAND(1) for i in range(width)])
-
-
 def combination_label(mask: Column, width: int, prefix: str = "Set") -> Column:
     """Label a bitmask of events, e.g. mask 0b1010 -> 'Set2 and Set4' (events numbered from 1)."""
     parts = [

@@ -41,6 +41,7 @@ def log_gamma(z: Column) -> Column:
 
 
 def log_beta(a: Column, b: Column) -> Column:
+    """ln B(a, b) = ln Gamma(a) + ln Gamma(b) - ln Gamma(a + b)."""
     return log_gamma(a) + log_gamma(b) - log_gamma(a + b)
 
 

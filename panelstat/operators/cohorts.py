@@ -94,6 +94,7 @@ def cohort_means(df: DataFrame, value: str, cohort: str, by: Sequence[str] = ())
 
 
 def cohort_mean_ratio(df: DataFrame, value: str, cohort: str, by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., mean_top, mean_rest, ratio)``: how many times the top cohort's mean is the rest's."""
     return cohort_means(df, value, cohort, by).select(*by, "mean_top", "mean_rest", "ratio")
 
 

@@ -28,6 +28,7 @@ def select_columns(df: DataFrame, columns: Sequence[str], aliases: Sequence[str]
 
 
 def period_condition(period: str, start: int | None = 2000, end: int | None = None) -> Column:
+    """``start <= period`` (and ``period <= end``); false for a NULL period."""
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col(period) >= start)
@@ -42,6 +43,7 @@ def filter_period(df: DataFrame, period: str, start: int | None = 2000, end: int
 
 
 def exclusion_condition(exclusions: Mapping[str, Sequence[object]]) -> Column:
+    """Every key non-NULL and none equal to an excluded value."""
     cond = F.lit(True)
     for name, values in exclusions.items():
         cond = cond & F.col(name).isNotNull() & ~F.col(name).isin(list(values))
@@ -142,4 +144,5 @@ def entity_profile(
 
 
 def profile_measure_columns(prefix: str = "avg_", measures: Sequence[str] = RENEWABLE_MEASURES) -> list[str]:
+    """Names of the profile's mean columns, in the panel's measure order."""
     return [f"{prefix}{m}" for m in measures]

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from panelstat.functions.columns import nan_to_null
 
@@ -229,9 +229,3 @@ def parse_decimal_comma(c: Column) -> Column:
     return F.when(ok, F.regexp_replace(t, ",", ".").try_cast("double"))
 
 
-def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-
-
-def timestamp_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)]

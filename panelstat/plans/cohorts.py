@@ -33,41 +33,49 @@ EACH_VALUE = (
 
 
 def split_of(profile: DataFrame) -> DataFrame:
+    """The profile with ``is_top`` for the top-20 GDP per capita cohort."""
     return top_k_split(profile, GDP, K)
 
 
 def gdp_top20_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20th largest GDP per capita among profile rows, repeats counted."""
     return kth_largest(shared_profile(spark, folder), GDP, K)
 
 
 def profile_top20_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each profile row marked top-20 GDP cohort, rest, or neither (NULL GDP)."""
     return split_of(shared_profile(spark, folder)).select(*SPLIT_COLUMNS, "is_top")
 
 
 def top20_gdp_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The full profile rows of the top-20 GDP cohort, ties at the cutoff included."""
     profile = shared_profile(spark, folder)
     return profile.where(F.col(GDP) >= kth_largest_value(profile, GDP, K))
 
 
 def top20_gdp_welch_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Welch's test: does mean total renewable production differ between the top-20 GDP cohort and the rest?"""
     profile = shared_profile(spark, folder)
     test = welch_t_test(split_of(profile), TOTAL, "is_top")
     return test.select(kth_largest_value(profile, GDP, K).alias("cutoff"), "*")
 
 
 def top20_welch_test_each_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Welch's test of the top-20 GDP cohort against the rest for each source mean and the total."""
     profile = shared_profile(spark, folder)
     test = welch_t_test_each(split_of(profile), EACH_VALUE, "is_top")
     return test.select("measure", kth_largest_value(profile, GDP, K).alias("cutoff"), *test.columns[1:])
 
 
 def top20_gdp_mean_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """How many times larger the top-20 GDP cohort's mean total is than the rest's."""
     profile = shared_profile(spark, folder)
     means = cohort_means(split_of(profile), TOTAL, "is_top")
     return means.select(kth_largest_value(profile, GDP, K).alias("cutoff"), "mean_top", "mean_rest", "ratio")
 
 
 def top20_mean_ratio_each_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-20 cohort's mean over the rest's mean, for each source and the total."""
     split = split_of(shared_profile(spark, folder))
     c = F.col("is_top")
     agg = split.agg(
@@ -87,16 +95,19 @@ def top20_mean_ratio_each_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top20_renewable_box_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot statistics of total renewable production in the top-20 GDP cohort."""
     top = split_of(shared_profile(spark, folder)).where(F.col("is_top"))
     return box_summary(top, TOTAL)
 
 
 def top20_renewable_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-20 cohort rows whose total lies outside the cohort's box-plot fences."""
     top = split_of(shared_profile(spark, folder)).where(F.col("is_top")).select(*SPLIT_COLUMNS)
     return box_outliers(top, TOTAL)
 
 
 def cohort_means_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region: mean total of the global top-20 GDP cohort and of the rest, and their ratio."""
     return cohort_means(split_of(shared_profile(spark, folder)), TOTAL, "is_top", by=[REGION])
 
 
@@ -111,6 +122,7 @@ def top_k_by_region_welch_test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gdp_descending_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile rows numbered by descending GDP per capita, with competition ranks."""
     profile = shared_profile(spark, folder).select("country_id", "iso_code", ENTITY, GDP)
     ranked = descending_positions(
         profile, GDP, ["country_id", "iso_code", ENTITY], new_run_folder(spark, "ranking"), rank="gdp_rank"
@@ -120,8 +132,6 @@ def gdp_descending_ranking(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the tables energy and country.
 # ---------------------------------------------------------------------------

@@ -32,22 +32,27 @@ MATRIX_VARIABLES = (
 
 
 def gdp_correlations(profile: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Pearson r and p of GDP per capita against each source mean, optionally per group."""
     return pearson_correlation(profile, GDP, SCATTER_MEASURES, by=by)
 
 
 def gdp_source_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r and two-sided p of GDP per capita against each source mean."""
     return gdp_correlations(profile_of(spark, folder))
 
 
 def gdp_correlation_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The GDP correlations computed within each region."""
     return gdp_correlations(profile_of(spark, folder), by=(REGION,))
 
 
 def source_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairwise correlations among GDP per capita, the five source means and the total."""
     return correlation_matrix(profile_of(spark, folder), MATRIX_VARIABLES)
 
 
 def gdp_source_scatter_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Scatter-plot points: one (x = GDP, y = source mean) per profile row and source."""
     return correlation_pairs(profile_of(spark, folder), ["country_id", "iso_code", ENTITY], GDP, SCATTER_MEASURES)
 
 
@@ -66,8 +71,6 @@ def sample_vs_population_correlations(spark: SparkSession, folder: str) -> DataF
     )
 
 
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the tables energy and country.  The two-sided
 # Student-t p-value is computed independently of the library's continued

@@ -32,39 +32,47 @@ DECILE_MEASURES = (
 
 
 def box_summary_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact box-plot statistics of total renewable production per region."""
     return box_summary(shared_profile(spark, folder), TOTAL, by=[REGION])
 
 
 def approx_box_summary_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot statistics per region from approximate quartiles (bounded rank error)."""
     return box_summary(shared_profile(spark, folder), TOTAL, by=[REGION], exact=False)
 
 
 def box_outliers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile rows whose total lies outside their region's box-plot fences."""
     profile = shared_profile(spark, folder).select(REGION, "country_id", "iso_code", ENTITY, TOTAL)
     return box_outliers(profile, TOTAL, by=[REGION])
 
 
 def renewable_total_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of total renewable production over 36 equal-width classes."""
     return histogram(shared_profile(spark, folder), TOTAL, BINS)
 
 
 def population_stddev_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region: rows, mean total and its population standard deviation."""
     return population_stddev(profile_of(spark, folder), TOTAL, by=[REGION])
 
 
 def renewable_flag_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Map layer: each map region's renewable flag, whether it has data, and its class."""
     regions = read_table(spark, folder, "map_regions").select("su_a3", "name")
     out = region_values(regions, shared_profile(spark, folder), "su_a3", "iso_code", FLAG, BINS)
     return out.select("su_a3", "name", F.col(FLAG).cast("int").alias(FLAG), "has_data", "bin")
 
 
 def renewable_total_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Map layer: each map region's mean total, whether it has data, its class and edges."""
     regions = read_table(spark, folder, "map_regions").select("su_a3", "name")
     out = region_values(regions, shared_profile(spark, folder), "su_a3", "iso_code", TOTAL, BINS, with_edges=True)
     return out.select("su_a3", "name", TOTAL, "has_data", "bin", "bin_low", "bin_high")
 
 
 def approx_renewable_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of total renewable production (rank error at most n / 10000)."""
     profile = profile_of(spark, folder)
     q = F.percentile_approx(F.col(TOTAL), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), APPROX_ACCURACY)
     agg = profile.agg(F.count(F.col(TOTAL)).alias("n"), q.alias("q"))

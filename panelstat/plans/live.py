@@ -29,6 +29,7 @@ def energy_source(folder: str) -> str:
 
 
 def profile_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the panel into a stored profile batch by batch of UTC days of delivery."""
     energy = read_table(spark, folder, "energy")
     country = read_table(spark, folder, "country")
     state = f"{new_run_folder(spark, 'incremental_profile')}/sums"
@@ -49,11 +50,13 @@ def _stream_profile(spark: SparkSession, folder: str, with_probabilities: bool)
 
 
 def streaming_energy_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the profile current from the panel read as a stream; the table after all rows."""
     profile_path, _ = _stream_profile(spark, folder, False)
     return VersionedTable(spark, profile_path, profile_of(spark, folder).schema).latest()
 
 
 def streaming_event_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the five source-event probabilities current from the panel stream."""
     _, probs_path = _stream_profile(spark, folder, True)
     profile_schema = profile_of(spark, folder).schema
     schema = ev.event_probabilities(profile_of(spark, folder), ENTITY, ev.source_events()).schema
@@ -65,6 +68,7 @@ def streaming_event_probabilities(spark: SparkSession, folder: str) -> DataFrame
 
 
 def streaming_current_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the latest report per (entity, code, year) current from the panel stream."""
     run = new_run_folder(spark, "streaming_current_reports")
     panel = panel_stream(spark, energy_source(folder))
     path = f"{run}/current"

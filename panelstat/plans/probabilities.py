@@ -23,28 +23,33 @@ from panelstat.sources.schemas import RENEWABLE_MEASURES
 from panelstat.sources.tables import read_table
 
 
-
 def source_event_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of entities averaging more than 1 TWh from each source: the bar chart's data."""
     return ev.event_probabilities(profile_of(spark, folder), ENTITY, ev.source_events())
 
 
 def event_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The entities in each source event."""
     return ev.event_members(profile_of(spark, folder), ENTITY, ev.source_events())
 
 
 def hydro_and_solar_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The entities in both the hydro and the solar event."""
     return ev.event_intersection(profile_of(spark, folder), ENTITY, ev.source_events()["hydro"], ev.source_events()["solar"])
 
 
 def entity_event_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per entity: its membership in each source event, a bitmask and a count."""
     return ev.entity_flags(profile_of(spark, folder), ENTITY, ev.source_events())
 
 
 def conditional_probability_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """P(event | given) for every ordered pair of different source events."""
     return ev.conditional_matrix(profile_of(spark, folder), ENTITY, ev.source_events())
 
 
 def nuclear_given_hydro_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """P(nuclear | hydro) over entities."""
     out = ev.conditional_probability(profile_of(spark, folder), ENTITY, ev.source_events()["nuclear"], ev.source_events()["hydro"])
     return out.select(
         F.col("n_given").alias("n_hydro"), F.col("n_both").alias("n_nuclear_and_hydro"), "probability"
@@ -59,6 +64,7 @@ def wind_or_hydro_solar_probability(spark: SparkSession, folder: str) -> DataFra
 
 
 def nuclear_seven_of_ten_binomial(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that exactly 7 of 10 entities drawn with replacement produce nuclear power."""
     probs = source_event_probabilities(spark, folder).where(F.col("event") == "nuclear")
     return ev.binomial_probability(probs, trials=10, successes=(7,), keys=()).select(
         "p", "trials", F.col("successes").cast("int").alias("successes"), "pmf"
@@ -66,22 +72,27 @@ def nuclear_seven_of_ten_binomial(spark: SparkSession, folder: str) -> DataFrame
 
 
 def binomial_pmf_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Binomial mass and upper tail of k members among 10 draws, for each source event."""
     return ev.binomial_table(source_event_probabilities(spark, folder), trials=10)
 
 
 def event_combination_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Joint probability of every combination of two or more source events."""
     return ev.joint_probabilities(profile_of(spark, folder), ENTITY, ev.source_events())
 
 
 def event_combination_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The entities in each combination of two or more source events."""
     return ev.event_combinations(profile_of(spark, folder), ENTITY, ev.source_events())
 
 
 def event_probabilities_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Source-event probabilities within each region."""
     return ev.event_probabilities(profile_of(spark, folder), ENTITY, ev.source_events(), by=[REGION])
 
 
 def event_probabilities_by_gdp_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Source-event probabilities within the top-20 GDP cohort and within the rest."""
     split = top_k_split(shared_profile(spark, folder), GDP, 20)
     marked = split.where(F.col("is_top").isNotNull()).withColumn(
         "cohort", F.when(F.col("is_top"), F.lit("top")).otherwise(F.lit("rest"))
@@ -198,10 +209,12 @@ def yearly_source_event_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def population_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct entity names in the profile, the denominator of every probability."""
     return entity_count(profile_of(spark, folder), ENTITY)
 
 
 def distinct_entity_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct entity name with the number of profile rows carrying it."""
     return distinct_entities(profile_of(spark, folder), ENTITY).select(
         ENTITY, F.col("n_profile_rows").cast("long").alias("n_profile_rows")
     )
@@ -222,6 +235,7 @@ def flags_sql(source: str, by: str = "") -> str:
 
 
 def event_rows_sql(flags: str, by: str = "") -> str:
+    """Reference SQL: one row per (group, event) with counts and probability from flags."""
     key = f"{by}, " if by else ""
     parts = [
         f"SELECT {key}'{e}' AS event, CAST(count_if({e}) AS BIGINT) AS n_event, CAST(count(*) AS BIGINT) AS n_total "

@@ -16,11 +16,13 @@ from panelstat.streaming.state import PartitionedVersionedTable
 
 
 def energy_column_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per panel column: rows, NULLs, NaNs, negatives, range and distinct values; stored as a table."""
     checks = q.column_checks(read_table(spark, folder, "energy"))
     return write_table(checks, f"{new_run_folder(spark, 'column_checks')}/checks")
 
 
 def energy_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel rows delivered more than once, identical in every column, with their count."""
     return q.repeated_rows(read_table(spark, folder, "energy"))
 
 
@@ -35,35 +37,42 @@ def energy_current_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def energy_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every panel row the profile does not use, with the first reason; stored as a table."""
     out = q.quarantine(read_table(spark, folder, "energy"), read_table(spark, folder, "country"))
     return write_table(out, f"{new_run_folder(spark, 'quarantine')}/quarantine")
 
 
 def unmatched_join_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids the panel-country join loses, on either side, with their row counts."""
     kept = kept_panel(read_table(spark, folder, "energy"))
     return q.unmatched_keys(kept, read_table(spark, folder, "country"))
 
 
 def code_variants_per_entity(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities whose code is spelled several ways, which splits them into several groups."""
     return q.code_variants(read_table(spark, folder, "energy"))
 
 
 def entity_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Years each profile group reports from 2000 on: range, gaps, rows and complete rows."""
     kept = kept_panel(read_table(spark, folder, "energy"))
     return q.year_coverage(kept, PROFILE_KEYS, "ano", RENEWABLE_MEASURES)
 
 
 def repeated_country_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Country ids on two or more rows, their names and whether the rows are identical."""
     return q.repeated_keys(read_table(spark, folder, "country"))
 
 
 def region_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Map region keys and profile codes that match nothing on the other side."""
     regions = read_table(spark, folder, "map_regions")
     profile = profile_of(spark, folder)
     return q.key_coverage(regions, "su_a3", profile, "iso_code", "map_rows", "profile_rows")
 
 
 def country_clean_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Country attributes with decimal-comma text parsed to numbers."""
     c = read_table(spark, folder, "country")
     return c.select(
         "id", "country_name", "region", "population", "area_sq_mi",

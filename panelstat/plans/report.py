@@ -22,7 +22,6 @@ from panelstat.session import new_run_folder
 from panelstat.sources.tables import write_table
 
 
-
 def _named(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     rows = F.explode(F.array(*[F.struct(F.lit(n).alias("statistic"), F.col(c).cast("double").alias("value")) for n, c in pairs]))
     return df.select(rows.alias("r")).select("r.*")
@@ -59,6 +58,7 @@ def report_of(profile: DataFrame) -> DataFrame:
 
 
 def statistics_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis's 20 printed answers as one stored table, from one read of the raw tables."""
     run = new_run_folder(spark, "report")
     profile = store_profile(profile_of(spark, folder), f"{run}/profile")
     return write_table(report_of(profile), f"{run}/report")

@@ -22,6 +22,7 @@ SAMPLE_VIEW = "sample_data"
 
 
 def sizes_of(profile: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Sample size of total renewable production at z = 1.96 and margin 2, optionally per group."""
     return sample_size(profile, ENTITY, TOTAL, z=Z, margin=MARGIN, by=by)
 
 
@@ -37,14 +38,17 @@ def sample_of(profile: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def renewable_sample_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Finite-population sample size for the mean total, with the variant dividing by the margin twice."""
     return sizes_of(shared_profile(spark, folder))
 
 
 def sample_size_margin_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample sizes over a grid of confidence levels and margins."""
     return sample_size_grid(sizes_of(shared_profile(spark, folder)), SWEEP_Z, SWEEP_MARGINS)
 
 
 def sample_size_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The sample size computed within each region."""
     return sizes_of(shared_profile(spark, folder), by=(REGION,))
 
 
@@ -68,15 +72,18 @@ def region_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_event_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Source-event probabilities in the profile sample, over its realised size."""
     return ev.event_probabilities(sample_of(shared_profile(spark, folder)), ENTITY, ev.source_events())
 
 
 def sample_vs_population_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample and population event probabilities side by side: the paired bars' data."""
     profile = shared_profile(spark, folder)
     return compare_sample(profile, sample_of(profile), ENTITY, ev.source_events())
 
 
 def sample_total_summary_vs_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, entities, mean and spread of the total in the sample and in the population."""
     profile = shared_profile(spark, folder)
 
     def summary(df: DataFrame, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from panelstat.sources.schemas import SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lies below ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

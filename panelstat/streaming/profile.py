@@ -22,13 +22,6 @@ from panelstat.streaming.state import VersionedTable
 MICROS_PER_DAY = 86_400_000_000
 
 
-def sum_columns(measures: Sequence[str] = RENEWABLE_MEASURES) -> list[str]:
-    cols = []
-    for m in measures:
-        cols += [f"sum_{m}", f"cnt_{m}"]
-    return cols + ["sum_total", "cnt_total"]
-
-
 def group_sum_aggregates(measures: Sequence[str] = RENEWABLE_MEASURES) -> list[Column]:
     """Sum and count of each measure (NaN as NULL) and of the complete-row total."""
     clean = [nan_to_null(m) for m in measures]
@@ -41,6 +34,7 @@ def group_sum_aggregates(measures: Sequence[str] = RENEWABLE_MEASURES) -> list[C
 
 def group_sums(kept: DataFrame, keys: Sequence[str] = PROFILE_KEYS,
                measures: Sequence[str] = RENEWABLE_MEASURES) -> DataFrame:
+    """Per group: sum and count of each measure and of the complete-row total."""
     return kept.groupBy(*keys).agg(*group_sum_aggregates(measures))
 
 
@@ -70,10 +64,12 @@ def profile_from_sums(sums: DataFrame, dim: DataFrame, keys: Sequence[str] = PRO
 
 
 def day_start(day: int) -> Column:
+    """The instant a UTC day (days since 1970-01-01) starts."""
     return F.timestamp_micros(F.lit(int(day) * MICROS_PER_DAY))
 
 
 def utc_day(ts: str = "loaded_at") -> Column:
+    """The UTC day number of a timestamp."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(MICROS_PER_DAY)).cast("long")
 
 
