@@ -141,7 +141,6 @@ def union_probability_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
     pb = F.try_divide(F.col("n_b"), F.col("n_total"))
     return r.select(
         "event_a", "event_b",
-        F.col("n_total").cast("long").alias("n_total"),
         F.col("n_union").cast("long").alias("n_union"),
         F.try_divide(F.col("n_union"), F.col("n_total")).cast("double").alias("p_exact"),
         (pa + pb - pa * pb).cast("double").alias("p_independent"),
@@ -274,7 +273,7 @@ CONDITIONAL_PROBABILITY_MATRIX_SQL = f"WITH {FLAGS_CTE} " + " UNION ALL ".join(
 )
 
 UNION_PROBABILITY_ALL_PAIRS_SQL = f"WITH {FLAGS_CTE} " + " UNION ALL ".join(
-    f"SELECT '{a}' AS event_a, '{b}' AS event_b, CAST(count(*) AS BIGINT) AS n_total, "
+    f"SELECT '{a}' AS event_a, '{b}' AS event_b, "
     f"CAST(count_if({a} OR {b}) AS BIGINT) AS n_union, "
     f"CAST(CASE WHEN count(*) = 0 THEN NULL ELSE count_if({a} OR {b}) / count(*) END AS DOUBLE) AS p_exact, "
     f"CAST(CASE WHEN count(*) = 0 THEN NULL ELSE count_if({a}) / count(*) + count_if({b}) / count(*) "
