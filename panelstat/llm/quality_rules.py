@@ -120,7 +120,10 @@ def apply_rules(docs: DataFrame, rules: dict[str, str] | None = None, sample_row
     rows at most.
     """
     rules = RULES if rules is None else rules
-    sample = write_table(measured(docs.select("text").limit(sample_rows)), f"{new_run_folder(docs.sparkSession, 'quality-rules')}/sample")
+    folder = new_run_folder(docs.sparkSession, "quality-rules")
+    # Written before it is measured, else Spark measures that many rows in every task.
+    texts = write_table(docs.select("text").limit(sample_rows), f"{folder}/texts")
+    sample = write_table(measured(texts), f"{folder}/sample")
     verdict = F.when(F.col("base_failed"), F.lit(False))
     for name in rule_order(sample, rules):
         verdict = verdict.when(F.expr(rules[name]), F.lit(False))
