@@ -83,6 +83,7 @@ class WordTokenizer(dict):
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         sample = "Wörter, and more words."
         if self._ids(sample) != np.frombuffer(self.encode(sample), dtype="<u4").tolist():
             raise ValueError("this tokenizer's ids don't follow from single words in lower case")
@@ -105,6 +106,8 @@ class WordTokenizer(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
+        if any(token in text for token in self._special):
+            return array("I", self._ids(text)).tobytes()
         if len(self) > CACHED_WORDS:
             self.clear()
         return b"".join(map(self.__getitem__, _words(text)))

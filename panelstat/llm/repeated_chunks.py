@@ -20,8 +20,12 @@ from panelstat.llm.text_arrays import slices, span_hashes, window_hashes
 _CHUNKS = "array<struct<hash:long,start:int,end:int>>"
 
 
-def line_chunks(text: Column, window: int = 2, mean_lines: int = 4, min_lines: int = 2) -> Column:
-    """Hash, first byte and end byte of each content-defined chunk of ``min_lines`` or more lines."""
+def line_chunks(text: Column, window: int = 2, one_in: int = 3) -> Column:
+    """Hash, first byte and end byte of each content-defined chunk of two or more lines.
+
+    ``window`` neighbouring lines decide whether a chunk ends, which is so for
+    one in ``one_in`` of them.  A text of one line has no chunk.
+    """
 
     @F.arrow_udf(_CHUNKS)
     def chunk(texts: pa.Array) -> pa.Array:
@@ -39,12 +43,16 @@ def line_chunks(text: Column, window: int = 2, mean_lines: int = 4, min_lines: i
             rows = np.searchsorted(at, starts, side="right") - 1
             hashes = span_hashes(data, starts, ends)
             stop = np.zeros(len(ends), dtype=bool)
-            stop[window - 1 :] = window_hashes(hashes, window) % np.uint64(mean_lines) == 0
+            stop[window - 1 :] = window_hashes(hashes, window) % np.uint64(one_in) == 0
             stop[window - 1 :] &= rows[window - 1 :] == rows[: len(rows) - window + 1]
-            stop[np.append(rows[1:] != rows[:-1], True)] = True
+            # No chunk of one line: not after another end, nor before the last line of a text.
+            final = np.append(rows[1:] != rows[:-1], True)
+            stop[1:] &= ~stop[:-1]
+            stop[:-1] &= ~final[1:]
+            stop |= final
             close = np.flatnonzero(stop)
             begin = np.concatenate(([0], close[:-1] + 1))
-            several = close - begin + 1 >= min_lines
+            several = close > begin
             begin, close = begin[several], close[several]
             counts[first + 1 : end + 1] = np.bincount(rows[begin], minlength=end - first)
             a, b = starts[begin], ends[close]

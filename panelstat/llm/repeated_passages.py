@@ -26,7 +26,8 @@ def sentence_runs(text: Column, min_words: int) -> Column:
 
     Sentences end at ``.``, ``!`` or ``?`` before white space, and at line
     breaks.  A single sentence that long is a run of its own.  Hashes are of
-    lower-case words, so spacing, punctuation and case don't matter.
+    words with A-Z in lower case, so spacing, punctuation and the case of these
+    letters don't matter.
     """
 
     @F.arrow_udf(_RUNS)

@@ -6,27 +6,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<start:int,end:int>>"
-
-
 def text_key(text: Column) -> Column:
     """A 64-bit hash of a text.  With doc_id it tells rows apart where keys repeat or are null."""
     return F.xxhash64(text)
 
 
-@F.arrow_udf(SPANS)
-def merged(spans: pa.Array) -> pa.Array:
+def merged(spans: Column | str) -> Column:
     """Each row's spans in order, with those that touch or overlap joined into one."""
-    out = []
-    for row in spans.to_pylist():
-        joined: list[dict] = []
-        for span in sorted(row or (), key=lambda s: (s["start"], s["end"])):
-            if joined and span["start"] <= joined[-1]["end"]:
-                joined[-1]["end"] = max(joined[-1]["end"], span["end"])
-            else:
-                joined.append(dict(span))
-        out.append(joined)
-    return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+    @F.arrow_udf("array<struct<start:int,end:int>>")
+    def merge(rows: pa.Array) -> pa.Array:
+        out = []
+        for row in rows.to_pylist():
+            joined: list[dict] = []
+            for span in sorted(row or (), key=lambda s: (s["start"], s["end"])):
+                if joined and span["start"] <= joined[-1]["end"]:
+                    joined[-1]["end"] = max(joined[-1]["end"], span["end"])
+                else:
+                    joined.append(dict(span))
+            out.append(joined)
+        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+    return merge(spans)
 
 
 def without(text: Column, spans: Column) -> Column:
