@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from panelstat.llm.spans import cut, merged, text_key
 from panelstat.llm.text_arrays import slices, span_hashes, window_hashes
+from panelstat.session import new_run_folder
+from panelstat.sources.tables import write_table
 
 _CHUNKS = "array<struct<hash:long,start:int,end:int>>"
 
@@ -88,6 +90,8 @@ def repeated_chunks(docs: DataFrame, **options: int) -> DataFrame:
         .join(counted, "hash", "left_semi")
         .select("hash", place, "end", "bytes")
     )
+    # Read twice below; without the table, every chunk's text would be shuffled twice.
+    copies = write_table(copies, f"{new_run_folder(docs.sparkSession, 'repeated-chunks')}/copies")
     first = copies.groupBy("hash").agg(F.min(F.struct("place", "bytes")).alias("first"))
     again = copies.join(first, "hash").where("place != first.place and bytes = first.bytes")
     return (
