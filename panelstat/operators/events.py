@@ -20,7 +20,8 @@ from panelstat.functions.distributions import binomial_pmf, binomial_upper_tail
 
 # Source events in the order the analysis numbers them (Set1 .. Set5).
 SOURCE_EVENT_ORDER = ("biofuel", "hydro", "wind", "solar", "nuclear")
-MAX_EVENTS = 12
+# Every combination of this many events is listed: 2**12 of them.
+MAX_COMBINED_EVENTS = 12
 
 Events = Mapping[str, Column]
 
@@ -35,13 +36,23 @@ def _check_events(events: Events) -> list[str]:
     names = list(events)
     if not names:
         raise ValueError("at least one event is needed")
-    if len(names) > MAX_EVENTS:
-        raise ValueError(f"at most {MAX_EVENTS} events are supported, got {len(names)}")
+    return names
+
+
+def _check_combined(events: Events) -> list[str]:
+    names = _check_events(events)
+    if len(names) > MAX_COMBINED_EVENTS:
+        raise ValueError(f"combinations of at most {MAX_COMBINED_EVENTS} events are supported, got {len(names)}")
     return names
 
 
 def event_mask(names: Sequence[str]) -> Column:
-    """Bitmask of the boolean columns ``names``: bit i is set when event i holds."""
+    """Bitmask of the boolean columns ``names``: bit i is set when event i holds.
+
+    An int for up to 31 events; a mask of more has no use and is NULL.
+    """
+    if len(names) > 31:
+        return F.lit(None).cast("int")
     mask = F.lit(0)
     for i, n in enumerate(names):
         mask = mask + F.when(F.col(n), F.lit(1 << i)).otherwise(F.lit(0))
@@ -143,7 +154,7 @@ def joint_probabilities(df: DataFrame, entity: str, events: Events, min_size: in
     expanded to the combinations it covers, so the cost after the first
     aggregate is bounded by 4^k whatever the table size.
     """
-    names = _check_events(events)
+    names = _check_combined(events)
     width = len(names)
     flags = entity_flags(df, entity, events)
     spark = df.sparkSession
@@ -174,7 +185,7 @@ def joint_probabilities(df: DataFrame, entity: str, events: Events, min_size: in
 
 def event_combinations(df: DataFrame, entity: str, events: Events, min_size: int = 2) -> DataFrame:
     """``(combination, entity)``: members of every combination of ``min_size`` or more events."""
-    names = _check_events(events)
+    names = _check_combined(events)
     width = len(names)
     flags = entity_flags(df, entity, events).where(F.col("n_events") >= min_size)
     combos = flags.select(F.explode(_subsets_of(F.col("mask"), width, min_size)).alias("combo"), entity)

@@ -100,14 +100,16 @@ def group_aggregates(
     prefix: str = "avg_",
     total_name: str = "renewable_electricity",
     flag_name: str = "FLG_electricity",
+    more: Sequence[Column] = (),
 ) -> DataFrame:
     """Per key: mean of each measure (0 when all NULL), mean row total over complete rows
-    (0 when there is none) and a flag that the total is positive. NaN counts as NULL."""
+    (0 when there is none) and a flag that the total is positive. NaN counts as NULL.
+    ``more`` are further aggregates, taken in the same pass."""
     clean = {m: nan_to_null(m) for m in measures}
     total = F.coalesce(F.avg(row_total(list(clean.values()))), F.lit(0.0))
     aggs = [F.coalesce(F.avg(clean[m]), F.lit(0.0)).alias(f"{prefix}{m}") for m in measures]
     aggs += [total.alias(total_name), positive_flag(total).alias(flag_name)]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs, *more)
 
 
 def join_dimension(df: DataFrame, dim: DataFrame, left_key: str, right_key: str) -> DataFrame:

@@ -75,44 +75,38 @@ def utc_day(ts: str = "loaded_at") -> Column:
 
 def merge_by_day(spark: SparkSession, panel: DataFrame, dim: DataFrame, state_path: str,
                  batch_days: int = 1, max_batches: int | None = None, ts: str = "loaded_at") -> DataFrame:
-    """Merge the panel into the stored group sums in batches of ``batch_days`` UTC days of
-    ``ts``, in day order, resuming after the last committed day; after each batch the
-    stored profile (``state_path`` + '-profile') is rewritten from the sums. Returns the
-    stored profile.
+    """Merge the panel into stored group sums in batches of ``batch_days`` UTC days of ``ts``.
+
+    After each batch the stored profile (``state_path`` + '-profile') is written
+    anew from the sums; the newest one is returned.
+
+    A version is numbered by the last day that has deliveries in it.  More may
+    land on that day, so the newest version is never final: the next run takes
+    up the version before it and merges the newest batch again, with whatever
+    has landed since.  No delivery is lost or counted twice, and a run that
+    broke off between the sums and the profile is put right the same way.
 
     Each batch reads only its own days (a range filter on ``ts`` that the scan
     can skip row groups with), reduces them to group sums and adds them to the
     previous version.  ``max_batches`` stops early, as a stop in the middle would.
     """
     kept = kept_panel(panel)
-    sums_schema = group_sums(kept).schema
-    table = VersionedTable(spark, state_path, sums_schema)
+    table = VersionedTable(spark, state_path, group_sums(kept).schema)
     stored_profile = VersionedTable(spark, f"{state_path.rstrip('/')}-profile", profile_from_sums(group_sums(kept), dim).schema)
-    done = table.latest_number()
-    current = table.read(done)
-    pending = kept if done is None else kept.where(F.col(ts) >= day_start(done + 1))
-    # The batches that hold rows: at most one per day, a small list.
+    newest = table.latest_number()
+    final = None if newest is None else table.latest_number(before=newest)
+    current = table.read(final)
+    pending = kept if final is None else kept.where(F.col(ts) >= day_start(final + 1))
     first_day = pending.agg(F.min(utc_day(ts))).first()[0]
-    merged_any = False
-    if first_day is not None:
-        numbers = (
-            pending.select(F.floor((utc_day(ts) - F.lit(int(first_day))) / F.lit(batch_days)).cast("long").alias("b"))
-            .distinct()
-            .orderBy("b")
-            .collect()
-        )
-        for i, row in enumerate(numbers):
-            if max_batches is not None and i >= max_batches:
-                break
-            day = int(first_day) + int(row["b"]) * batch_days
-            last = day + batch_days - 1
-            rows = pending.where((F.col(ts) >= day_start(day)) & (F.col(ts) < day_start(last + 1)))
-            current = table.read_folder(table.commit(merge_sums(current, group_sums(rows)), last))
-            # The stored profile follows each merged batch, derived from the new sums.
-            stored_profile.commit(profile_from_sums(current, dim), last)
-            done, merged_any = last, True
-    if done is None:
-        return profile_from_sums(current, dim)
-    if not merged_any and stored_profile.latest_number() != done:
-        stored_profile.commit(profile_from_sums(current, dim), done)
-    return stored_profile.read(done)
+    if first_day is None:
+        return profile_from_sums(current, dim) if newest is None else stored_profile.read(newest)
+    # The batches that hold rows: at most one per day, a small list.
+    batch = F.floor((utc_day(ts) - F.lit(int(first_day))) / F.lit(batch_days)).cast("long")
+    batches = pending.groupBy(batch.alias("b")).agg(F.max(utc_day(ts)).alias("last")).orderBy("b").collect()
+    for row in batches[:max_batches]:
+        first, last = int(first_day) + int(row["b"]) * batch_days, int(row["last"])
+        rows = pending.where((F.col(ts) >= day_start(first)) & (F.col(ts) < day_start(last + 1)))
+        current = table.read_folder(table.commit(merge_sums(current, group_sums(rows)), last))
+        # The stored profile follows each merged batch, derived from the new sums.
+        stored_profile.commit(profile_from_sums(current, dim), last)
+    return stored_profile.latest()

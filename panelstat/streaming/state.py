@@ -40,7 +40,7 @@ class VersionedTable:
             return None
         if before is not None:
             log = log.where(F.col("number") < before)
-        # The newest number wins; a replayed batch logs the same number twice with equal content.
+        # The newest number wins, and of that number the last version written.
         return log.orderBy(F.col("number").desc(), F.col("path").desc()).first()
 
     def latest_number(self, before: int | None = None) -> int | None:
@@ -64,8 +64,13 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def commit(self, df: DataFrame, number: int) -> str:
-        """Write version ``number`` to a fresh folder, then log it; returns the folder."""
-        folder = f"{self.path}/v={number:012d}-{uuid.uuid4().hex}"
+        """Write version ``number`` to a fresh folder, then log it; returns the folder.
+
+        A number may be written again; readers then take the last version of it.
+        """
+        log = self._log()
+        before = 0 if log is None else log.where(F.col("number") == number).count()
+        folder = f"{self.path}/v={number:012d}-{before:06d}-{uuid.uuid4().hex}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(folder)
         self.spark.createDataFrame([(int(number), folder)], "number long, path string").write.mode("append").parquet(
             f"{self.path}/{LOG}"

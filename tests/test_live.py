@@ -125,6 +125,23 @@ def test_merge_by_day_resumes_without_double_counting(spark, tables):
     _assert_frames_close(got, expected, expected.columns)
 
 
+@pytest.mark.parametrize("batch_days", [1, 90, 366])
+def test_merge_by_day_takes_up_deliveries_that_land_between_runs(spark, tables, batch_days):
+    energy, country = tables
+    # Few days, so that one-day batches stay few.  The first run comes between two deliveries of one day.
+    days = [r[0] for r in energy.where("ano >= 2000").select(utc_day()).distinct().orderBy(utc_day()).tail(4)]
+    energy = energy.where(utc_day() >= days[0])
+    now = energy.where(utc_day() == days[2]).agg(F.min("loaded_at")).first()[0]
+    later = energy.where(F.col("loaded_at") == now).withColumn("loaded_at", F.lit(now) + F.expr("interval 1 second"))
+    energy = energy.unionByName(later)
+    state = f"{new_run_folder(spark, 'test-incremental-landing')}/sums"
+    before = energy.where(F.col("loaded_at") <= F.lit(now))
+    for delivered in (before, energy, energy):
+        got = merge_by_day(spark, delivered, country, state, batch_days=batch_days)
+        expected = entity_profile(delivered, country)
+        _assert_frames_close(got, expected, expected.columns)
+
+
 def test_restart_picks_up_new_files_without_double_counting(spark, tables):
     energy, country = tables
     folder = new_run_folder(spark, "test-stream-restart-input")
