@@ -80,11 +80,11 @@ def merge_by_day(spark: SparkSession, panel: DataFrame, dim: DataFrame, state_pa
     After each batch the stored profile (``state_path`` + '-profile') is written
     anew from the sums; the newest one is returned.
 
-    A version is numbered by the last day that has deliveries in it.  More may
-    land on that day, so the newest version is never final: the next run takes
-    up the version before it and merges the newest batch again, with whatever
-    has landed since.  No delivery is lost or counted twice, and a run that
-    broke off between the sums and the profile is put right the same way.
+    A version is numbered by the last day merged into it.  More may still land
+    on the newest day, so that day is always a batch of its own, and the next
+    run merges it again from the version before it, with whatever has landed
+    since.  No delivery is lost or counted twice, and a run that broke off
+    between the sums and the profile is put right the same way.
 
     Each batch reads only its own days (a range filter on ``ts`` that the scan
     can skip row groups with), reduces them to group sums and adds them to the
@@ -97,15 +97,22 @@ def merge_by_day(spark: SparkSession, panel: DataFrame, dim: DataFrame, state_pa
     final = None if newest is None else table.latest_number(before=newest)
     current = table.read(final)
     pending = kept if final is None else kept.where(F.col(ts) >= day_start(final + 1))
-    first_day = pending.agg(F.min(utc_day(ts))).first()[0]
-    if first_day is None:
-        return profile_from_sums(current, dim) if newest is None else stored_profile.read(newest)
-    # The batches that hold rows: at most one per day, a small list.
-    batch = F.floor((utc_day(ts) - F.lit(int(first_day))) / F.lit(batch_days)).cast("long")
-    batches = pending.groupBy(batch.alias("b")).agg(F.max(utc_day(ts)).alias("last")).orderBy("b").collect()
-    for row in batches[:max_batches]:
-        first, last = int(first_day) + int(row["b"]) * batch_days, int(row["last"])
-        rows = pending.where((F.col(ts) >= day_start(first)) & (F.col(ts) < day_start(last + 1)))
+    # The newest version comes first, as more may have landed on its last day.
+    batches = [] if newest is None else [(None if final is None else final + 1, newest)]
+    fresh = pending if newest is None else pending.where(F.col(ts) >= day_start(newest + 1))
+    first_day = fresh.agg(F.min(utc_day(ts))).first()[0]
+    if first_day is not None:
+        # The batches that hold rows: at most one per day, a small list.
+        batch = F.floor((utc_day(ts) - F.lit(int(first_day))) / F.lit(batch_days)).cast("long")
+        days = fresh.groupBy(batch.alias("b")).agg(F.min(utc_day(ts)).alias("first"), F.max(utc_day(ts)).alias("last"))
+        batches += [(row["first"], row["last"]) for row in days.orderBy("b").collect()]
+        first, last = batches.pop()
+        batches += [(first, last - 1), (last, last)] if first < last else [(last, last)]
+    if not batches:
+        return profile_from_sums(current, dim)
+    for first, last in batches[:max_batches]:
+        rows = pending.where(F.col(ts) < day_start(last + 1))
+        rows = rows if first is None else rows.where(F.col(ts) >= day_start(first))
         current = table.read_folder(table.commit(merge_sums(current, group_sums(rows)), last))
         # The stored profile follows each merged batch, derived from the new sums.
         stored_profile.commit(profile_from_sums(current, dim), last)

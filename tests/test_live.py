@@ -137,6 +137,7 @@ def test_merge_by_day_takes_up_deliveries_that_land_between_runs(spark, tables,
     state = f"{new_run_folder(spark, 'test-incremental-landing')}/sums"
     before = energy.where(F.col("loaded_at") <= F.lit(now))
     for delivered in (before, energy, energy):
+        merge_by_day(spark, delivered, country, state, batch_days=batch_days, max_batches=2)  # breaks off
         got = merge_by_day(spark, delivered, country, state, batch_days=batch_days)
         expected = entity_profile(delivered, country)
         _assert_frames_close(got, expected, expected.columns)
