@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from panelstat.llm.spans import cut, merged, text_key
 from panelstat.llm.text_arrays import WORD_BYTES, lower_ascii, runs, slices, span_hashes
+from panelstat.session import new_run_folder
+from panelstat.sources.tables import write_table
 
 _RUNS = "array<struct<hash:long,start:int,end:int>>"
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
@@ -82,6 +84,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 45) -> DataFrame:
     counted = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start").alias("place")
     copies = found.join(counted, "hash", "left_semi").select("hash", place, "end")
+    # A table of its own lets Spark split the joins where one run has very many copies.
+    copies = write_table(copies, f"{new_run_folder(docs.sparkSession, 'repeated-passages')}/copies")
     first = copies.groupBy("hash").agg(F.min("place").alias("first"))
     return (
         copies.join(first, "hash")
