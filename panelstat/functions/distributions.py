@@ -1,7 +1,7 @@
 """Distribution functions as Spark column expressions.
 
-Spark has no log-gamma or incomplete beta function, so these are built from
-arithmetic and higher-order array functions.  They run inside the JVM on the
+Spark has no log-gamma function or Student's t distribution, so these are built
+from arithmetic and higher-order array functions.  They run inside the JVM on the
 (few) aggregated rows that need a p-value or a probability mass, never on the
 raw data, so their cost does not grow with the table.
 """
@@ -19,6 +19,9 @@ from panelstat.functions.columns import clamp
 # i.e. 1/12, -1/360, 1/1260, -1/1680, 1/1188.
 _STIRLING = (1.0 / 12.0, -1.0 / 360.0, 1.0 / 1260.0, -1.0 / 1680.0, 1.0 / 1188.0)
 _SHIFT = 10
+# The range of the trapezoidal rule for tails of Student's t, and its steps per unit.
+_STEP_RANGE = (-4, 5)
+_STEPS_PER_UNIT = 16
 
 
 def log_gamma(z: Column) -> Column:
@@ -40,36 +43,6 @@ def log_gamma(z: Column) -> Column:
     return stirling - shift
 
 
-def log_beta(a: Column, b: Column) -> Column:
-    """ln B(a, b) = ln Gamma(a) + ln Gamma(b) - ln Gamma(a + b)."""
-    return log_gamma(a) + log_gamma(b) - log_gamma(a + b)
-
-
-def _beta_continued_fraction(x: Column, a: Column, b: Column, terms: Column) -> Column:
-    """The continued fraction 1 + d1/(1 + d2/(1 + ...)) of I_x(a, b), evaluated from the tail.
-
-    With m = j div 2: d_j = -(a+m)(a+b+m) x / ((a+2m)(a+2m+1)) for odd j and
-    d_j = m (b-m) x / ((a+2m-1)(a+2m)) for even j (Abramowitz and Stegun 26.5.8).
-    """
-    return F.aggregate(
-        F.sequence(terms, F.lit(1), F.lit(-1)),
-        F.lit(1.0),
-        lambda f, j: F.lit(1.0)
-        + F.when(
-            j % 2 == 1,
-            -(a + F.floor(j / 2)) * (a + b + F.floor(j / 2)) * x / ((a + j - 1) * (a + j)),
-        ).otherwise((j / 2) * (b - j / 2) * x / ((a + j - 1) * (a + j)))
-        / f,
-    )
-
-
-def _continued_fraction_terms(a: Column, b: Column) -> Column:
-    # The fraction converges in O(sqrt(max(a, b))) terms; keep a wide margin.
-    return F.least(
-        F.lit(2_000_000), F.lit(200) + (F.ceil(F.sqrt(a + b)) * F.lit(20)).cast("int")
-    ).cast("int")
-
-
 def binomial_pmf(p: Column, trials: Column, k: Column) -> Column:
     """P(X = k) for X ~ Binomial(trials, p), evaluated in log space.
 
@@ -97,63 +70,53 @@ def binomial_upper_tail(p: Column, trials: Column, k: Column) -> Column:
     )
 
 
-def with_incomplete_beta(df: DataFrame, x: Column, a: Column, b: Column, name: str) -> DataFrame:
-    """Adds I_x(a, b) as column ``name``, evaluated in stages.
+def _tail_integral(start: Column, dof: Column) -> Column:
+    """The integral of cosh(v / sqrt(dof)) ** -dof over v from ``start`` to infinity.
 
-    The branch is chosen first (the fraction converges for x < (a+1)/(a+b+2);
-    otherwise I_x(a, b) = 1 - I_{1-x}(b, a)), so only one continued fraction is
-    built, and ln B(a, b) is computed once in its own projection.  The
-    fraction then reads plain columns.
+    The substitution v = start + scale * exp(w - exp(-w)) makes the integrand
+    vanish double exponentially on one side and fast on the other, so that the
+    trapezoidal rule over w reaches full precision with the same few steps for
+    every ``dof``.
     """
-    staged = df.select("*", x.alias("__ib_x0"), a.alias("__ib_a0"), b.alias("__ib_b0"))
-    x0, a0, b0 = F.col("__ib_x0"), F.col("__ib_a0"), F.col("__ib_b0")
-    swap = x0 >= (a0 + 1) / (a0 + b0 + 2)
-    staged = staged.select(
-        "*",
-        swap.alias("__ib_swap"),
-        F.when(swap, F.lit(1.0) - x0).otherwise(x0).alias("__ib_x"),
-        F.when(swap, b0).otherwise(a0).alias("__ib_a"),
-        F.when(swap, a0).otherwise(b0).alias("__ib_b"),
-        log_beta(a0, b0).alias("__ib_lbeta"),
-    )
-    xs, as_, bs = F.col("__ib_x"), F.col("__ib_a"), F.col("__ib_b")
-    terms = _continued_fraction_terms(as_, bs)
-    front = F.exp(as_ * F.log(xs) + bs * F.log1p(-xs) - F.col("__ib_lbeta"))
-    staged = staged.select("*", (front / (as_ * _beta_continued_fraction(xs, as_, bs, terms))).alias("__ib_v"))
-    value = (
-        F.when(x0.isNull() | a0.isNull() | b0.isNull(), F.lit(None).cast("double"))
-        .when(x0 <= 0, F.lit(0.0))
-        .when(x0 >= 1, F.lit(1.0))
-        .when(F.col("__ib_swap"), F.lit(1.0) - F.col("__ib_v"))
-        .otherwise(F.col("__ib_v"))
-    )
-    out = staged.withColumn(name, value)
-    return out.drop("__ib_x0", "__ib_a0", "__ib_b0", "__ib_swap", "__ib_x", "__ib_a", "__ib_b", "__ib_lbeta", "__ib_v")
+    root = F.sqrt(dof)
+    scale = F.lit(1.0) / (F.lit(1.0) + root * F.tanh(start / root))
+
+    def add(total: Column, step: Column) -> Column:
+        w = step / F.lit(float(_STEPS_PER_UNIT))
+        beyond = scale * F.exp(w - F.exp(-w))
+        height = F.exp(dof * F.lit(-0.5) * F.log1p(F.sinh((start + beyond) / root) ** 2))
+        return total + height * beyond * (F.lit(1.0) + F.exp(-w))
+
+    first, last = (F.lit(w * _STEPS_PER_UNIT) for w in _STEP_RANGE)
+    return F.aggregate(F.sequence(first, last), F.lit(0.0), add)
+
+
+def _with_two_sided_p(df: DataFrame, ratio: Column, dof: Column, name: str) -> DataFrame:
+    """Adds P(|T| >= t) of Student's t as column ``name``, given ``ratio`` = t / sqrt(dof) >= 0.
+
+    With t = sqrt(dof) sinh(v / sqrt(dof)) the density is proportional to
+    cosh(v / sqrt(dof)) ** -dof, so p is one tail integral over another.
+    """
+    v = F.sqrt(dof) * F.log1p(ratio + ratio * ratio / (F.lit(1.0) + F.sqrt(F.lit(1.0) + ratio * ratio)))
+    staged = df.select("*", v.alias("__v"), dof.alias("__dof"))
+    p = _tail_integral(F.col("__v"), F.col("__dof")) / _tail_integral(F.lit(0.0), F.col("__dof"))
+    return staged.withColumn(name, clamp(p, 0.0, 1.0)).drop("__v", "__dof")
 
 
 def with_student_t_p(df: DataFrame, t: str, dof: str, name: str = "p_value") -> DataFrame:
-    """Adds the two-sided Student-t p of columns ``t`` and ``dof``: I_x(dof/2, 1/2), x = dof/(dof+t^2)."""
-    tc, dc = F.col(t), F.col(dof)
-    out = with_incomplete_beta(df, dc / (dc + tc * tc), dc / 2, F.lit(0.5), "__p")
-    p = F.when(tc.isNull() | dc.isNull() | (dc <= 0), F.lit(None).cast("double")).otherwise(
-        clamp(F.col("__p"), 0.0, 1.0)
-    )
-    return out.withColumn(name, p).drop("__p")
+    """Adds the two-sided Student-t p of columns ``t`` and ``dof`` (1 or more); NULL without degrees of freedom."""
+    tc = F.col(t)
+    known = F.when(F.col(dof) > 0, F.col(dof).cast("double"))
+    return _with_two_sided_p(df, F.abs(tc) / F.sqrt(known), known, name)
 
 
 def with_pearson_p(df: DataFrame, r: str, n: str, name: str = "p_value") -> DataFrame:
     """Adds the two-sided p of Pearson's ``r`` over ``n`` pairs (Student's t, n - 2 dof).
 
-    x = dof / (dof + t^2) equals 1 - r^2, so p = I_{1-r^2}((n-2)/2, 1/2); it is 0 at
-    |r| = 1 and NULL for n < 3 or NULL r.
+    t / sqrt(dof) equals r / sqrt(1 - r^2); p is 0 at |r| = 1 and NULL for n < 3 or NULL r.
     """
-    rc, nc = F.col(r), F.col(n)
-    out = with_incomplete_beta(
-        df, clamp(F.lit(1.0) - rc * rc, 0.0, 1.0), (nc - 2).cast("double") / 2, F.lit(0.5), "__p"
-    )
-    p = (
-        F.when(rc.isNull() | nc.isNull() | (nc < 3), F.lit(None).cast("double"))
-        .when(F.abs(rc) >= 1, F.lit(0.0))
-        .otherwise(clamp(F.col("__p"), 0.0, 1.0))
-    )
-    return out.withColumn(name, p).drop("__p")
+    size = F.abs(F.col(r))
+    dof = F.when(F.col(n) >= 3, (F.col(n) - 2).cast("double"))
+    ratio = F.when(size < 1, size / F.sqrt((F.lit(1.0) - size) * (F.lit(1.0) + size)))
+    out = _with_two_sided_p(df, ratio, dof, "__p")
+    return out.withColumn(name, F.when((size >= 1) & (F.col(n) >= 3), F.lit(0.0)).otherwise(F.col("__p"))).drop("__p")

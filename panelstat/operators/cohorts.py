@@ -20,6 +20,13 @@ from panelstat.sources.tables import write_table
 TOP_K_SALT = 64
 
 
+def join_groups(df: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table with one row per group to ``df``; a NULL key is a group like any other."""
+    renamed = groups.withColumnsRenamed({b: f"__of_{b}" for b in by})
+    same = [F.col(b).eqNullSafe(F.col(f"__of_{b}")) for b in by]
+    return df.join(renamed, same, how).drop(*[f"__of_{b}" for b in by])
+
+
 def kth_largest(df: DataFrame, column: str, k: int = 20) -> DataFrame:
     """One row ``(k, n_values, cutoff)``: the value at position k of the non-NULL values sorted
     descending, repeats counted; NULL with fewer than k values."""
@@ -64,7 +71,7 @@ def kth_largest_by(df: DataFrame, column: str, by: Sequence[str], k: int = 20,
         .agg(F.max(column).alias("cutoff"))
     )
     counts = df.groupBy(*by).agg(F.count(F.col(column)).alias("n_values"))
-    return counts.join(kth, list(by), "left")
+    return join_groups(counts, kth, by, "left")
 
 
 def top_k_split(df: DataFrame, column: str, k: int = 20, name: str = "is_top") -> DataFrame:
@@ -107,9 +114,10 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], folder: str | None
                       position: str = "position") -> DataFrame:
     """Number rows 1..n in the given global ``order`` without a single-task window.
 
-    A range-partitioned sort spreads the rows (a value holding a third of them
-    included) over many tasks; each row gets its index within its partition,
-    and each partition an offset from the small table of partition sizes.  The
+    A range-partitioned sort spreads the rows over many tasks; rows that are
+    equal in ``order`` share one, so ``order`` should end in a column that tells
+    rows apart.  Each row gets its index within its partition, and each
+    partition an offset from the small table of partition sizes.  The
     sorted, indexed rows are written to the shared folder first, so offsets and
     rows come from the same fixed partitioning even if a task is retried.
     """
@@ -150,28 +158,36 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     """Per group: ``(by..., n, q0, q1, ...)``, the exact quantiles of ``value`` at ``probs`` by linear
     interpolation between the values at ranks floor(pos) and ceil(pos), pos = 1 + (n - 1) p.
 
-    Ranks come from :func:`ordered_positions` over (group, value), so no group is
-    gathered in one task; only the two ranked rows around each position are
-    looked up, through a table of (groups x probabilities x 2) positions.
+    Rows are first reduced to (group, value, count), so a value shared by many
+    rows is one row here.  These are sorted over all tasks, and running counts
+    within each sorted part, on top of the counts of the parts before it, tell
+    which ranks a value holds.  A group without values has n = 0 and NULL quantiles.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__v"))
-    ranked = ordered_positions(vals, [*[F.col(b).asc_nulls_first() for b in by], F.col("__v").asc()], folder, "__pos")
-    groups = ranked.groupBy(*by).agg(F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("n"))
-    targets = groups.select(
-        *by, "n", "__start",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])).alias("q"),
-    ).select(*by, "n", "__start", "q.i", (F.lit(1.0) + (F.col("n") - 1) * F.col("q.p")).alias("__at"))
-    targets = targets.select(
-        "*",
-        (F.col("__start") + F.floor("__at") - 1).cast("long").alias("__lo_pos"),
-        (F.col("__start") + F.ceil("__at") - 1).cast("long").alias("__hi_pos"),
-    )
-    lo = ranked.select(F.col("__pos").alias("__lo_pos"), F.col("__v").alias("__lo_v"))
-    hi = ranked.select(F.col("__pos").alias("__hi_pos"), F.col("__v").alias("__hi_v"))
-    picked = targets.join(lo, "__lo_pos").join(hi, "__hi_pos")
-    picked = picked.select(
-        *by, "n", "i",
-        (F.col("__lo_v") + (F.col("__at") - F.floor("__at")) * (F.col("__hi_v") - F.col("__lo_v"))).alias("v"),
+    v = F.col(value).cast("double")
+    counts = df.groupBy(*by, v.alias("__v")).agg(F.count(v).alias("__c"))
+    ordered = counts.orderBy(*[F.col(b).asc_nulls_first() for b in by], F.col("__v").asc_nulls_first())
+    folder = folder or new_run_folder(df.sparkSession, "quantiles")
+    stored = write_table(ordered.select("*", F.spark_partition_id().alias("__part")), f"{folder}/counts")
+
+    parts = stored.groupBy(*by, "__part").agg(F.sum("__c").alias("__in_part"))
+    earlier = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        *by, "__part",
+        F.coalesce(F.sum("__in_part").over(earlier), F.lit(0)).alias("__before"),
+        F.sum("__in_part").over(Window.partitionBy(*by)).alias("__n"),
     )
-    wide = picked.groupBy(*by, "n").pivot("i", list(range(len(probs)))).agg(F.first("v"))
-    return wide.select(*by, F.col("n").cast("long").alias("n"), *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])
+    running = Window.partitionBy(*by, "__part").orderBy(F.col("__v").asc_nulls_first())
+    up_to = F.sum("__c").over(running.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = join_groups(stored.withColumn("__to", up_to), parts, [*by, "__part"])
+    last = F.col("__before") + F.col("__to")
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((rank > last - F.col("__c")) & (rank <= last), F.col("__v")))
+
+    quantiles = []
+    for i, p in enumerate(probs):
+        place = F.lit(1.0) + (F.col("__n") - 1) * F.lit(float(p))
+        low, high = at_rank(F.floor(place)), at_rank(F.ceil(place))
+        share = F.max(place - F.floor(place))
+        quantiles.append((low + share * (high - low)).alias(f"q{i}"))
+    return ranked.groupBy(*by).agg(F.coalesce(F.max("__n"), F.lit(0)).cast("long").alias("n"), *quantiles)

@@ -2,9 +2,8 @@
 
 Quartiles are either exact (distributed ranks, linear interpolation at position
 1 + (n - 1) p) or approximate (``percentile_approx``, a mergeable sketch with a
-bounded rank error).  Fences are joined back
-per group -- a table with one row per group -- or taken as scalar subqueries for
-a single global group, so no raw rows are gathered in one place.
+bounded rank error).  Fences are stored once, one row per group, and joined back
+or, for a single global group, attached as one scalar subquery.
 """
 
 from __future__ import annotations
@@ -14,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelstat.operators.cohorts import exact_quantiles
+from panelstat.operators.cohorts import exact_quantiles, join_groups
+from panelstat.session import new_run_folder
+from panelstat.sources.tables import write_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10_000
@@ -22,52 +23,39 @@ APPROX_ACCURACY = 10_000
 
 def quartile_fences(df: DataFrame, value: str, by: Sequence[str] = (), exact: bool = True,
                     accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """``(by..., n, q1, median, q3, iqr, lower_fence, upper_fence)`` per group.
+    """``(by..., n, q1, median, q3, iqr, lower_fence, upper_fence)`` per group, as a stored table.
 
     Exact quartiles come from distributed ranks (:func:`exact_quantiles`);
     approximate ones from ``percentile_approx``, a mergeable sketch whose rank
     error is at most n / ``accuracy``.
     """
-    v = F.col(value).cast("double")
-    counts = df.groupBy(*by).agg(F.count(v).cast("long").alias("n"))
     if exact:
-        q = exact_quantiles(df, value, QUARTILES, by).select(
-            *by, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
-        )
-    else:
-        arr = F.array(*[F.lit(float(p)) for p in QUARTILES])
-        q = df.groupBy(*by).agg(F.percentile_approx(v, arr, accuracy).alias("__q")).select(
-            *by,
-            F.col("__q")[0].cast("double").alias("q1"),
-            F.col("__q")[1].cast("double").alias("median"),
-            F.col("__q")[2].cast("double").alias("q3"),
-        )
-    if by:
-        q = counts.join(q, list(by), "left")
+        q = exact_quantiles(df, value, QUARTILES, by)
     else:
-        q = counts.select(
-            "n",
-            q.select("q1").scalar().alias("q1"),
-            q.select("median").scalar().alias("median"),
-            q.select("q3").scalar().alias("q3"),
-        )
-    iqr = F.col("q3") - F.col("q1")
-    return q.select(
-        "*",
-        iqr.alias("iqr"),
-        (F.col("q1") - F.lit(1.5) * iqr).alias("lower_fence"),
-        (F.col("q3") + F.lit(1.5) * iqr).alias("upper_fence"),
+        v = F.col(value).cast("double")
+        sketch = F.percentile_approx(v, F.array(*[F.lit(p) for p in QUARTILES]), accuracy)
+        q = df.groupBy(*by).agg(F.count(v).alias("n"), sketch.alias("__q"))
+        q = q.select(*by, "n", *[F.col("__q")[i].alias(f"q{i}") for i in range(len(QUARTILES))])
+    q1, q3 = F.col("q0"), F.col("q2")
+    fences = q.select(
+        *by,
+        "n",
+        q1.alias("q1"),
+        F.col("q1").alias("median"),
+        q3.alias("q3"),
+        (q3 - q1).alias("iqr"),
+        (q1 - F.lit(1.5) * (q3 - q1)).alias("lower_fence"),
+        (q3 + F.lit(1.5) * (q3 - q1)).alias("upper_fence"),
     )
+    return write_table(fences, f"{new_run_folder(df.sparkSession, 'fences')}/fences")
 
 
 def _with_fences(df: DataFrame, fences: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``df`` with its group's row of ``fences`` as the struct ``__box``."""
+    box = F.struct(*[c for c in fences.columns if c not in by]).alias("__box")
     if by:
-        return df.join(fences.select(*by, "lower_fence", "upper_fence"), list(by), "inner")
-    return df.select(
-        "*",
-        fences.select("lower_fence").scalar().alias("lower_fence"),
-        fences.select("upper_fence").scalar().alias("upper_fence"),
-    )
+        return join_groups(df, fences.select(*by, box), by)
+    return df.withColumn("__box", fences.select(box).scalar())
 
 
 def box_summary(df: DataFrame, value: str, by: Sequence[str] = (), exact: bool = True,
@@ -76,24 +64,15 @@ def box_summary(df: DataFrame, value: str, by: Sequence[str] = (), exact: bool =
     number of values strictly outside them. All but n are NULL for an empty group."""
     fences = quartile_fences(df, value, by, exact, accuracy)
     v = F.col(value).cast("double")
-    lf, uf = F.col("lower_fence"), F.col("upper_fence")
-    tails = _with_fences(df.where(F.col(value).isNotNull()), fences, by).groupBy(*by).agg(
-        F.min(F.when(v >= lf, v)).alias("whisker_low"),
-        F.max(F.when(v <= uf, v)).alias("whisker_high"),
-        F.count_if((v < lf) | (v > uf)).alias("n_outliers"),
+    low, high = F.col("__box.lower_fence"), F.col("__box.upper_fence")
+    tails = _with_fences(df.select(*by, value), fences, by).groupBy(*by).agg(
+        F.min(F.when(v >= low, v)).alias("whisker_low"),
+        F.max(F.when(v <= high, v)).alias("whisker_high"),
+        F.count_if((v < low) | (v > high)).alias("n_outliers"),
     )
-    if by:
-        out = fences.join(tails, list(by), "left")
-    else:
-        out = fences.select(
-            "*",
-            tails.select("whisker_low").scalar().alias("whisker_low"),
-            tails.select("whisker_high").scalar().alias("whisker_high"),
-            tails.select("n_outliers").scalar().alias("n_outliers"),
-        )
-    return out.select(
-        *by, "n", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence", "whisker_low", "whisker_high",
-        F.when(F.col("n") > 0, F.coalesce(F.col("n_outliers"), F.lit(0))).cast("long").alias("n_outliers"),
+    summary = _with_fences(tails, fences, by)
+    return summary.select(
+        *by, "__box.*", "whisker_low", "whisker_high", F.when(F.col("__box.n") > 0, F.col("n_outliers")).alias("n_outliers")
     )
 
 
@@ -102,8 +81,8 @@ def box_outliers(df: DataFrame, value: str, by: Sequence[str] = (), exact: bool
     """The rows whose value is strictly outside their group's fences, columns unchanged."""
     fences = quartile_fences(df, value, by, exact, accuracy)
     v = F.col(value)
-    marked = _with_fences(df, fences, by)
-    return marked.where((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).drop("lower_fence", "upper_fence")
+    outside = (v < F.col("__box.lower_fence")) | (v > F.col("__box.upper_fence"))
+    return _with_fences(df, fences, by).where(outside).select(*df.columns)
 
 
 def equal_width_class(v: Column, lo: Column, hi: Column, bins: int) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelstat.operators.cohorts import (
     cohort_means,
     descending_positions,
+    join_groups,
     kth_largest,
     kth_largest_by,
     kth_largest_value,
@@ -17,8 +18,9 @@ from panelstat.operators.inference import welch_aggregates, welch_select, welch_
 from panelstat.operators.summaries import box_outliers, box_summary
 from panelstat.plans.correlations import student_t_p_sql
 from panelstat.plans.probabilities import PROFILE_CTE
-from panelstat.plans.profile import ENTITY, GDP, REGION, TOTAL, shared_profile
+from panelstat.plans.profile import ENTITY, GDP, REGION, TOTAL, profile_of, shared_profile
 from panelstat.session import new_run_folder
+from panelstat.sources.tables import write_table
 
 K = 20
 SPLIT_COLUMNS = ("country_id", "iso_code", ENTITY, GDP, TOTAL)
@@ -39,7 +41,7 @@ def split_of(profile: DataFrame) -> DataFrame:
 
 def gdp_top20_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """The 20th largest GDP per capita among profile rows, repeats counted."""
-    return kth_largest(shared_profile(spark, folder), GDP, K)
+    return kth_largest(write_table(profile_of(spark, folder).select(GDP), f"{new_run_folder(spark, 'gdp')}/gdp"), GDP, K)
 
 
 def profile_top20_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +118,7 @@ def top_k_by_region_welch_test(spark: SparkSession, folder: str) -> DataFrame:
     and the rest of the region."""
     profile = shared_profile(spark, folder)
     cut = kth_largest_by(profile, GDP, [REGION], K).select(REGION, "cutoff")
-    marked = profile.join(cut, REGION, "left").withColumn("is_top", F.col(GDP) >= F.col("cutoff"))
+    marked = join_groups(profile, cut, [REGION], "left").withColumn("is_top", F.col(GDP) >= F.col("cutoff"))
     agg = marked.groupBy(REGION).agg(F.first("cutoff").alias("cutoff"), *welch_aggregates(F.col(TOTAL), F.col("is_top")))
     return welch_select(agg, [REGION, F.col("cutoff").cast("int").alias("cutoff")])
 

@@ -3,18 +3,22 @@
 Writing and reading use the same options, chosen so that every value survives
 a round trip: leading and trailing spaces are kept, NULL is an empty unquoted
 field while an empty string is quoted, timestamps keep microseconds and their
-offset, and NaN stays NaN.  Reading always uses a declared schema (no
+offset, and NaN stays NaN.  Within texts, line breaks and backslashes are written
+as ``\\n``, ``\\r`` and ``\\b``, so a row is always one line and large files can be
+split between tasks.  Reading always uses a declared schema (no
 inference pass); lines that do not parse go to a quarantine folder as text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CORRUPT = "_corrupt_record"
+# How texts spell these characters. None stands for itself, so replacing the pairs in reverse restores a text.
+ESCAPES = {"\\": "\\b", "\n": "\\n", "\r": "\\r"}
 
 
 def _options(sep: str) -> dict[str, str]:
@@ -41,21 +45,43 @@ def _read_options(sep: str) -> dict[str, str]:
     return {**_options(sep), "nullValue": "\n"}
 
 
+def _replace_in_texts(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    def replaced(field: StructField) -> Column:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, StringType):
+            for old, new in pairs:
+                column = F.replace(column, F.lit(old), F.lit(new))
+        return column.alias(field.name)
+
+    return df.select(*[replaced(field) for field in df.schema.fields])
+
+
+def _escaped(df: DataFrame) -> DataFrame:
+    return _replace_in_texts(df, list(ESCAPES.items()))
+
+
+def _restored(df: DataFrame) -> DataFrame:
+    return _replace_in_texts(df, [(new, old) for old, new in reversed(ESCAPES.items())])
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
     """Write ``df`` as delimited text with a header line of the exact column names."""
-    df.write.mode("errorifexists").options(**_write_options(sep)).option("quoteAll", "false").csv(path)
+    _escaped(df).write.mode("errorifexists").options(**_write_options(sep)).option("quoteAll", "false").csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ";",
-                   infer: bool = False) -> DataFrame:
-    """Read delimited text with a header; with ``schema`` no inference pass is made."""
+                   infer: bool = False, escapes: bool = True) -> DataFrame:
+    """Read delimited text with a header; with ``schema`` no inference pass is made.
+
+    Set ``escapes`` to False for files from elsewhere whose backslashes stand for themselves.
+    """
     reader = spark.read.options(**_read_options(sep)).option("mode", "PERMISSIVE")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", str(infer).lower()).csv(path)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", str(infer).lower())
+    return _restored(reader.csv(path)) if escapes else reader.csv(path)
 
 
-def read_with_quarantine(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> tuple[DataFrame, DataFrame]:
+def read_with_quarantine(spark: SparkSession, path: str, schema: StructType, sep: str = ";",
+                         escapes: bool = True) -> tuple[DataFrame, DataFrame]:
     """``(rows, bad_lines)``: rows that parse under ``schema``, and the raw text of lines that do not."""
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
     raw = (
@@ -71,14 +97,14 @@ def read_with_quarantine(spark: SparkSession, path: str, schema: StructType, sep
     # lines are bad (and Spark refuses a query of the corrupt-record column alone).
     every = F.concat_ws(";", *[F.col(f"`{f.name}`").cast("string") for f in schema.fields])
     bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.coalesce(F.col(CORRUPT), every).alias("value"))
-    return good, bad
+    return (_restored(good) if escapes else good), bad
 
 
 def ingest_delimited(spark: SparkSession, raw_path: str, schema: StructType, table_path: str,
-                     quarantine_path: str, sep: str = ";") -> DataFrame:
+                     quarantine_path: str, sep: str = ";", escapes: bool = True) -> DataFrame:
     """Ingest delimited text into a Parquet table under ``schema``; unparsable lines are
     written as text to ``quarantine_path``. Returns the written table."""
-    good, bad = read_with_quarantine(spark, raw_path, schema, sep)
+    good, bad = read_with_quarantine(spark, raw_path, schema, sep, escapes)
     good.write.mode("errorifexists").parquet(table_path)
     bad.write.mode("errorifexists").text(quarantine_path)
     return spark.read.schema(schema).parquet(table_path)

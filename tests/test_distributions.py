@@ -41,6 +41,21 @@ def test_student_t_closed_forms(spark):
         assert r["p_value"] == pytest.approx(exact, abs=1e-12)
 
 
+def test_student_t_meets_the_normal_limit(spark):
+    df = spark.createDataFrame([(t, d) for t in (0.0, 0.3, 2.0, 6.0) for d in (1e10, 1e12)], "t double, dof double")
+    for r in with_student_t_p(df, "t", "dof").collect():
+        assert r["p_value"] == pytest.approx(math.erfc(r["t"] / math.sqrt(2)), rel=1e-7, abs=1e-9)
+        assert abs(r["p_value"] - math.erfc(r["t"] / math.sqrt(2))) < 1e-9
+
+
+def test_far_tails_keep_their_digits(spark):
+    # With two degrees of freedom p = 1 - t / sqrt(2 + t^2), about 1 / t^2 for large t.
+    df = spark.createDataFrame([(1e4, 2.0), (1e7, 2.0)], "t double, dof double")
+    for r in with_student_t_p(df, "t", "dof").collect():
+        root = math.sqrt(2 + r["t"] ** 2)
+        assert r["p_value"] == pytest.approx(2 / (root * (root + r["t"])), rel=1e-9)
+
+
 def test_pearson_p_edges(spark):
     df = spark.createDataFrame(
         [(1.0, 10), (-1.0, 10), (0.5, 2), (None, 10), (0.0, 10), (0.6, 27)], "r double, n long"

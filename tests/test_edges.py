@@ -1,14 +1,15 @@
 """Edge cases and laws of the operators on small rows built here."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelstat.operators import events as ev
-from panelstat.operators.cohorts import descending_positions, kth_largest, kth_largest_by, top_k_split
+from panelstat.operators.cohorts import descending_positions, exact_quantiles, kth_largest, kth_largest_by, top_k_split
 from panelstat.operators.inference import pearson_correlation, welch_t_test
 from panelstat.operators.prepare import entity_profile
 from panelstat.operators.sampling import keyed_sample, sample_size
-from panelstat.operators.summaries import box_summary, equal_width_bins, histogram
+from panelstat.operators.summaries import box_outliers, box_summary, equal_width_bins, histogram
 from panelstat.session import new_run_folder
 from tests.fixtures import COUNTRY_TYPE, ENERGY_TYPE, golden_profile
 
@@ -159,10 +160,6 @@ def test_events_combine_per_entity_not_per_row(spark):
 
 
 def test_exact_quantiles_with_a_hot_group(spark):
-    import numpy as np
-
-    from panelstat.operators.cohorts import exact_quantiles
-
     # One group holds most rows, many of them tied; another has a single value.
     rows = [("hot", float(i % 17)) for i in range(3000)] + [("cold", float(i)) for i in range(7)] + [("one", 4.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(9)
@@ -174,6 +171,33 @@ def test_exact_quantiles_with_a_hot_group(spark):
             assert got[g][f"q{i}"] == pytest.approx(float(np.quantile(vals, p)))
 
 
+def test_quartiles_of_tied_values_and_a_null_group(spark):
+    rows = [(None, 0.0)] * 500 + [(None, float(i)) for i in range(100)] + [("a", 3.0), ("a", None), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    box = {r["g"]: r for r in box_summary(df, "v", ["g"]).collect()}
+    vals = np.array([v for g, v in rows if g is None])
+    q1, median, q3 = np.quantile(vals, [0.25, 0.5, 0.75])
+    assert (box[None]["n"], box[None]["q1"], box[None]["median"], box[None]["q3"]) == (600, q1, median, q3)
+    assert box[None]["n_outliers"] == int(np.sum(vals > q3 + 1.5 * (q3 - q1)))
+    assert (box["a"]["n"], box["a"]["whisker_low"], box["a"]["n_outliers"]) == (1, 3.0, 0)
+    assert box["none"]["n"] == 0 and box["none"]["q1"] is None and box["none"]["n_outliers"] is None
+    outliers = box_outliers(df, "v", ["g"])
+    assert outliers.columns == df.columns and outliers.count() == box[None]["n_outliers"]
+
+
+def test_approximate_quartiles_keep_their_rank_bound(spark):
+    values = [float((i * 7919) % 5003) for i in range(5003)]
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v double").repartition(6)
+    box = box_summary(df, "v", ["g"], exact=False, accuracy=100).first()
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        assert abs(sum(v <= box[name] for v in values) - p * len(values)) <= len(values) / 100 + 1
+
+
+def test_kth_largest_of_a_null_group(spark):
+    df = spark.createDataFrame([(None, i) for i in range(5)] + [("a", 1)], "g string, v int")
+    assert {r["g"]: r["cutoff"] for r in kth_largest_by(df, "v", ["g"], 2).collect()} == {None: 3, "a": None}
+
+
 def test_repeated_rows_match_plain_grouping(spark):
     from panelstat.operators.quality import repeated_rows
 

@@ -102,13 +102,9 @@ def test_pearson(profile):
     rows = {r["measure"]: r for r in pearson_correlation(profile, "gdp_per_capita", MEASURES).collect()}
     r_exp = [0.844120, 0.717485, 0.666083, 0.795163, 0.789755]
     p_exp = [0.008397, 0.045103, 0.071326, 0.018321, 0.019724]
-    order = ["avg_biofuel_electricity", "avg_hydro_electricity", "avg_nuclear_electricity",
-             "avg_solar_electricity", "avg_wind_electricity"]
-    # The fixture lists measures as biofuel, hydro, nuclear? Check both r and p by value sets.
-    got_r = sorted(rows[m]["r"] for m in order)
-    assert got_r == pytest.approx(sorted(r_exp), abs=1e-6)
-    got_p = sorted(rows[m]["p_value"] for m in order)
-    assert got_p == pytest.approx(sorted(p_exp), abs=1e-6)
+    order = [f"avg_{source}_electricity" for source in ("biofuel", "hydro", "wind", "solar", "nuclear")]
+    assert [rows[m]["r"] for m in order] == pytest.approx(r_exp, abs=1e-6)
+    assert [rows[m]["p_value"] for m in order] == pytest.approx(p_exp, abs=1e-6)
     assert all(rows[m]["n"] == 8 for m in order)
 
 

@@ -31,6 +31,12 @@ def test_profile_scan_is_pruned_and_filtered(spark, sf0001):
     assert "loaded_at" not in plan and "coal_electricity" not in plan
 
 
+def test_fences_are_computed_once(spark, sf0001):
+    for question in (cohorts.top20_renewable_box_summary, cohorts.top20_renewable_outliers):
+        plan = question(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Scan parquet") <= 12, question.__name__
+
+
 def test_command_line_runs_a_question(spark, sf0001):
     from panelstat.cli import main, questions
     from panelstat.session import new_run_folder

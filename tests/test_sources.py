@@ -16,6 +16,8 @@ ODD_COUNTRY_ROWS = [
     (3, 'Quote "q" name', "", 1, 1, "", 200, ","),
     (4, "Çàfé Øre", "ÉST", 2, 2, "1,5", 300, "50,5"),
     (4, "Çàfé Øre", "ÉST", 2, 2, "1,5", 300, "50,5"),
+    (5, "a\nb", "c\r\nd\r", 1, 1, "\n", 400, '"\n"'),
+    (6, "C:\\new\\\\", "\\", 1, 1, "\\\n", 500, '\\";\\b'),
 ]
 
 
@@ -26,6 +28,21 @@ def test_roundtrip_keeps_every_value(spark):
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
 
 
+def test_every_row_is_one_line(spark):
+    folder = f"{new_run_folder(spark, 'test-lines')}/country"
+    write_delimited(spark.createDataFrame(ODD_COUNTRY_ROWS, COUNTRY_SCHEMA).coalesce(1), folder)
+    assert spark.read.text(folder).count() == 1 + len(ODD_COUNTRY_ROWS)
+
+
+def test_ingest_keeps_line_breaks(spark):
+    folder = new_run_folder(spark, "test-ingest-lines")
+    df = spark.createDataFrame(ODD_COUNTRY_ROWS, COUNTRY_SCHEMA)
+    write_delimited(df, f"{folder}/raw")
+    table = ingest_delimited(spark, f"{folder}/raw", COUNTRY_SCHEMA, f"{folder}/table", f"{folder}/bad")
+    assert sorted(table.collect(), key=repr) == sorted(df.collect(), key=repr)
+    assert spark.read.text(f"{folder}/bad").count() == 0
+
+
 def test_roundtrip_odd_tables(spark, data_root):
     country = read_table(spark, f"{data_root}/odd", "country")
     back = roundtrip(country, f"{new_run_folder(spark, 'test-csv-odd')}/country")
