@@ -17,6 +17,7 @@ from panelstat.plans import (
     cohorts,
     correlations,
     distributions,
+    generation,
     interchange,
     live,
     probabilities,
@@ -27,7 +28,7 @@ from panelstat.plans import (
 )
 from panelstat.sources.delimited import write_delimited
 
-MODULES = (profile, probabilities, correlations, cohorts, distributions, sampling, quality, interchange, report, live)
+MODULES = (profile, probabilities, correlations, cohorts, distributions, sampling, quality, interchange, report, generation, live)
 
 
 def questions() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -9,6 +9,7 @@ raw data, so their cost does not grow with the table.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from panelstat.functions.columns import clamp
 # i.e. 1/12, -1/360, 1/1260, -1/1680, 1/1188.
 _STIRLING = (1.0 / 12.0, -1.0 / 360.0, 1.0 / 1260.0, -1.0 / 1680.0, 1.0 / 1188.0)
 _SHIFT = 10
-# The range of the trapezoidal rule for tails of Student's t, and its steps per unit.
+# The range of the trapezoidal rule for tails of distributions, and its steps per unit.
 _STEP_RANGE = (-4, 5)
 _STEPS_PER_UNIT = 16
 
@@ -70,27 +71,35 @@ def binomial_upper_tail(p: Column, trials: Column, k: Column) -> Column:
     )
 
 
-def _tail_integral(start: Column, dof: Column) -> Column:
-    """The integral of cosh(v / sqrt(dof)) ** -dof over v from ``start`` to infinity.
+def _tail_integral(start: Column, decay: Column, log_height: Callable[[Column], Column]) -> Column:
+    """The integral of exp(``log_height``(v)) over v from ``start`` to infinity; ``decay`` is its slope at ``start``.
 
     The substitution v = start + scale * exp(w - exp(-w)) makes the integrand
     vanish double exponentially on one side and fast on the other, so that the
-    trapezoidal rule over w reaches full precision with the same few steps for
-    every ``dof``.
+    trapezoidal rule over w reaches full precision in the same few steps for
+    every bell-shaped curve of about unit width.
     """
-    root = F.sqrt(dof)
-    scale = F.lit(1.0) / (F.lit(1.0) + root * F.tanh(start / root))
+    scale = F.lit(1.0) / (F.lit(1.0) + decay)
 
     def add(total: Column, step: Column) -> Column:
         w = step / F.lit(float(_STEPS_PER_UNIT))
         beyond = scale * F.exp(w - F.exp(-w))
-        height = F.exp(dof * F.lit(-0.5) * F.log1p(F.sinh((start + beyond) / root) ** 2))
-        return total + height * beyond * (F.lit(1.0) + F.exp(-w))
+        return total + F.exp(log_height(start + beyond)) * beyond * (F.lit(1.0) + F.exp(-w))
 
     first, last = (F.lit(w * _STEPS_PER_UNIT) for w in _STEP_RANGE)
     return F.aggregate(F.sequence(first, last), F.lit(0.0), add)
 
 
+def normal_two_sided_p(z: Column) -> Column:
+    """P(|Z| >= |z|) of the standard normal distribution; NULL for NULL."""
+
+    def log_height(v: Column) -> Column:
+        return v * v * F.lit(-0.5)
+
+    p = _tail_integral(F.abs(z), F.abs(z), log_height) / F.lit(math.sqrt(math.pi / 2))
+    return clamp(p / F.lit(float(_STEPS_PER_UNIT)), 0.0, 1.0)
+
+
 def _with_two_sided_p(df: DataFrame, ratio: Column, dof: Column, name: str) -> DataFrame:
     """Adds P(|T| >= t) of Student's t as column ``name``, given ``ratio`` = t / sqrt(dof) >= 0.
 
@@ -98,9 +107,15 @@ def _with_two_sided_p(df: DataFrame, ratio: Column, dof: Column, name: str) -> D
     cosh(v / sqrt(dof)) ** -dof, so p is one tail integral over another.
     """
     v = F.sqrt(dof) * F.log1p(ratio + ratio * ratio / (F.lit(1.0) + F.sqrt(F.lit(1.0) + ratio * ratio)))
-    staged = df.select("*", v.alias("__v"), dof.alias("__dof"))
-    p = _tail_integral(F.col("__v"), F.col("__dof")) / _tail_integral(F.lit(0.0), F.col("__dof"))
-    return staged.withColumn(name, clamp(p, 0.0, 1.0)).drop("__v", "__dof")
+    staged = df.select("*", v.alias("__v"), F.sqrt(dof).alias("__root"))
+    start, root = F.col("__v"), F.col("__root")
+
+    def log_height(v: Column) -> Column:
+        return root * root * F.lit(-0.5) * F.log1p(F.sinh(v / root) ** 2)
+
+    tail = _tail_integral(start, root * F.tanh(start / root), log_height)
+    p = tail / _tail_integral(F.lit(0.0), F.lit(0.0), log_height)
+    return staged.withColumn(name, clamp(p, 0.0, 1.0)).drop("__v", "__root")
 
 
 def with_student_t_p(df: DataFrame, t: str, dof: str, name: str = "p_value") -> DataFrame:

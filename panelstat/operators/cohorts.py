@@ -153,41 +153,52 @@ def descending_positions(df: DataFrame, column: str, tiebreak: Sequence[str], fo
     return placed.join(firsts, column, "left")
 
 
+def running_sums(df: DataFrame, order: str, sums: Sequence[str], by: Sequence[str] = (),
+                 descending: bool = False, folder: str | None = None) -> DataFrame:
+    """Adds, for every column X of ``sums``, its sum in the group up to this row (``X_so_far``) and in all (``X_in_all``).
+
+    ``order`` must not repeat within a group.  The rows are sorted over all
+    tasks and stored; each sorted part sums up its own rows, on top of the
+    totals of the group's earlier parts, so no group has to fit into one task.
+    """
+    key = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_first()
+    ordered = df.orderBy(*[F.col(b).asc_nulls_first() for b in by], key)
+    folder = folder or new_run_folder(df.sparkSession, "running-sums")
+    stored = write_table(ordered.select("*", F.spark_partition_id().alias("__part")), f"{folder}/ordered")
+
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = stored.groupBy(*by, "__part").agg(*[F.sum(s).alias(f"__{s}") for s in sums]).select(
+        *by, "__part",
+        *[F.coalesce(F.sum(f"__{s}").over(earlier), F.lit(0)).alias(f"__{s}_before") for s in sums],
+        *[F.sum(f"__{s}").over(group).alias(f"{s}_in_all") for s in sums],
+    )
+    within = Window.partitionBy(*by, "__part").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    summed = join_groups(stored.withColumns({f"__{s}_here": F.sum(s).over(within) for s in sums}), parts, [*by, "__part"])
+    so_far = [(F.col(f"__{s}_before") + F.col(f"__{s}_here")).alias(f"{s}_so_far") for s in sums]
+    return summed.select(*df.columns, *so_far, *[f"{s}_in_all" for s in sums])
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                     folder: str | None = None) -> DataFrame:
     """Per group: ``(by..., n, q0, q1, ...)``, the exact quantiles of ``value`` at ``probs`` by linear
     interpolation between the values at ranks floor(pos) and ceil(pos), pos = 1 + (n - 1) p.
 
     Rows are first reduced to (group, value, count), so a value shared by many
-    rows is one row here.  These are sorted over all tasks, and running counts
-    within each sorted part, on top of the counts of the parts before it, tell
-    which ranks a value holds.  A group without values has n = 0 and NULL quantiles.
+    rows is one row here; running counts then tell which ranks it holds.  A
+    group without values has n = 0 and NULL quantiles.
     """
     v = F.col(value).cast("double")
     counts = df.groupBy(*by, v.alias("__v")).agg(F.count(v).alias("__c"))
-    ordered = counts.orderBy(*[F.col(b).asc_nulls_first() for b in by], F.col("__v").asc_nulls_first())
-    folder = folder or new_run_folder(df.sparkSession, "quantiles")
-    stored = write_table(ordered.select("*", F.spark_partition_id().alias("__part")), f"{folder}/counts")
-
-    parts = stored.groupBy(*by, "__part").agg(F.sum("__c").alias("__in_part"))
-    earlier = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select(
-        *by, "__part",
-        F.coalesce(F.sum("__in_part").over(earlier), F.lit(0)).alias("__before"),
-        F.sum("__in_part").over(Window.partitionBy(*by)).alias("__n"),
-    )
-    running = Window.partitionBy(*by, "__part").orderBy(F.col("__v").asc_nulls_first())
-    up_to = F.sum("__c").over(running.rowsBetween(Window.unboundedPreceding, 0))
-    ranked = join_groups(stored.withColumn("__to", up_to), parts, [*by, "__part"])
-    last = F.col("__before") + F.col("__to")
+    ranked = running_sums(counts, "__v", ["__c"], by, folder=folder)
+    n, last = F.col("__c_in_all"), F.col("__c_so_far")
 
     def at_rank(rank: Column) -> Column:
         return F.max(F.when((rank > last - F.col("__c")) & (rank <= last), F.col("__v")))
 
     quantiles = []
     for i, p in enumerate(probs):
-        place = F.lit(1.0) + (F.col("__n") - 1) * F.lit(float(p))
+        place = F.lit(1.0) + (n - 1) * F.lit(float(p))
         low, high = at_rank(F.floor(place)), at_rank(F.ceil(place))
-        share = F.max(place - F.floor(place))
-        quantiles.append((low + share * (high - low)).alias(f"q{i}"))
-    return ranked.groupBy(*by).agg(F.coalesce(F.max("__n"), F.lit(0)).cast("long").alias("n"), *quantiles)
+        quantiles.append((low + F.max(place - F.floor(place)) * (high - low)).alias(f"q{i}"))
+    return ranked.groupBy(*by).agg(F.coalesce(F.max(n), F.lit(0)).cast("long").alias("n"), *quantiles)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelstat.functions.columns import clamp
-from panelstat.functions.distributions import with_pearson_p, with_student_t_p
+from panelstat.functions.distributions import normal_two_sided_p, with_pearson_p, with_student_t_p
+from panelstat.operators.cohorts import running_sums
 
 
 def _pearson_from_moments(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
@@ -181,3 +182,38 @@ def welch_t_test_each(df: DataFrame, values: Sequence[str], cohort: str, alpha:
     )
     m = agg.select(rows.alias("m")).select("m.*")
     return welch_select(m, [measure], alpha)
+
+
+def rank_sum_test(df: DataFrame, value: str, cohort: str, alpha: float = 0.05) -> DataFrame:
+    """One row ``(n_top, n_rest, u, p_superior, z, p_value, p_greater, reject)`` of the Mann-Whitney test.
+
+    ``u`` counts the pairs of a top and a rest row in which the top value is
+    larger, ties half; they follow from running counts per distinct value, so
+    no pairs are formed.  z has the usual correction for ties.  Rows without a
+    value or cohort don't count.  With an empty cohort all but the counts and
+    ``u`` are NULL; with a single value in both, ``z`` and what follows from it are.
+    """
+    v, c = F.col(value), F.col(cohort)
+    counts = df.where(v.isNotNull() & c.isNotNull()).groupBy(v.alias("v")).agg(
+        F.count_if(c).alias("top"), F.count_if(~c).alias("rest")
+    )
+    m = (F.col("top") + F.col("rest")).cast("double")
+    sums = running_sums(counts, "v", ["rest"]).agg(
+        F.coalesce(F.sum("top"), F.lit(0)).alias("n_top"),
+        F.coalesce(F.sum("rest"), F.lit(0)).alias("n_rest"),
+        F.coalesce(F.sum(F.col("top") * (F.col("rest_so_far") - F.col("rest") / 2)), F.lit(0.0)).alias("u"),
+        F.sum(m * m * m - m).alias("ties"),
+        F.count("*").alias("values"),
+    )
+    pairs = F.col("n_top").cast("double") * F.col("n_rest")
+    n = (F.col("n_top") + F.col("n_rest")).cast("double")
+    spread = F.sqrt(pairs / 12 * (n + 1 - F.col("ties") / (n * (n - 1))))
+    tested = sums.select(
+        "n_top", "n_rest", "u",
+        F.try_divide(F.col("u"), pairs).alias("p_superior"),
+        F.when((pairs > 0) & (F.col("values") > 1), (F.col("u") - pairs / 2) / spread).alias("z"),
+    )
+    p = F.col("p_value")
+    return tested.withColumn("p_value", normal_two_sided_p(F.col("z"))).select(
+        "*", F.when(F.col("z") > 0, p / 2).otherwise(F.lit(1.0) - p / 2).alias("p_greater"), (p <= F.lit(alpha)).alias("reject")
+    )

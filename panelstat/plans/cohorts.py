@@ -14,13 +14,14 @@ from panelstat.operators.cohorts import (
     kth_largest_value,
     top_k_split,
 )
-from panelstat.operators.inference import welch_aggregates, welch_select, welch_t_test, welch_t_test_each
+from panelstat.operators.inference import rank_sum_test, welch_aggregates, welch_select, welch_t_test, welch_t_test_each
 from panelstat.operators.summaries import box_outliers, box_summary
 from panelstat.plans.correlations import student_t_p_sql
 from panelstat.plans.probabilities import PROFILE_CTE
-from panelstat.plans.profile import ENTITY, GDP, REGION, TOTAL, profile_of, shared_profile
+from panelstat.plans.profile import ENTITY, GDP, PROFILE_VIEW, REGION, TOTAL, profile_of, shared_profile
 from panelstat.session import new_run_folder
 from panelstat.sources.tables import write_table
+from panelstat.sources.views import query_views
 
 K = 20
 SPLIT_COLUMNS = ("country_id", "iso_code", ENTITY, GDP, TOTAL)
@@ -52,7 +53,8 @@ def profile_top20_split(spark: SparkSession, folder: str) -> DataFrame:
 def top20_gdp_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The full profile rows of the top-20 GDP cohort, ties at the cutoff included."""
     profile = shared_profile(spark, folder)
-    return profile.where(F.col(GDP) >= kth_largest_value(profile, GDP, K))
+    cutoff = kth_largest(profile, GDP, K).first()["cutoff"]
+    return query_views(spark, f"SELECT * FROM {PROFILE_VIEW} WHERE {GDP} >= :cutoff", {PROFILE_VIEW: profile}, {"cutoff": cutoff})
 
 
 def top20_gdp_welch_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +64,15 @@ def top20_gdp_welch_test(spark: SparkSession, folder: str) -> DataFrame:
     return test.select(kth_largest_value(profile, GDP, K).alias("cutoff"), "*")
 
 
+def top20_rank_sum_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Do top-20 GDP entities tend to make more renewable electricity than the rest?  By ranks, so outliers don't matter.
+
+    Totals are rounded to 9 decimals first, so that equal ones tie.
+    """
+    split = split_of(shared_profile(spark, folder)).select(F.round(TOTAL, 9).alias(TOTAL), "is_top")
+    return rank_sum_test(split, TOTAL, "is_top")
+
+
 def top20_welch_test_each_source(spark: SparkSession, folder: str) -> DataFrame:
     """Welch's test of the top-20 GDP cohort against the rest for each source mean and the total."""
     profile = shared_profile(spark, folder)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstat.functions.columns import nan_to_null
-from panelstat.operators.prepare import kept_panel
+from panelstat.operators.cohorts import running_sums
+from panelstat.operators.prepare import PROFILE_KEYS, kept_panel
 from panelstat.operators.sampling import population_stddev
 from panelstat.operators.summaries import (
     APPROX_ACCURACY,
@@ -18,7 +19,8 @@ from panelstat.operators.summaries import (
 from panelstat.plans.cohorts import box_summary_sql
 from panelstat.plans.probabilities import PROFILE_CTE
 from panelstat.plans.profile import ENTITY, FLAG, REGION, TOTAL, profile_of, shared_profile
-from panelstat.sources.tables import read_table
+from panelstat.session import new_run_folder
+from panelstat.sources.tables import read_table, write_table
 
 BINS = 36
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
@@ -52,6 +54,25 @@ def renewable_total_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return histogram(shared_profile(spark, folder), TOTAL, BINS)
 
 
+def renewable_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How few entities make most of the renewable electricity.
+
+    Per (country_id, iso_code): its share of the total, and the number and the
+    joint share of all groups that make at least as much.  Values are rounded to
+    9 decimals; shares are NULL when nothing is made at all.
+    """
+    groups = profile_of(spark, folder).select(*PROFILE_KEYS, F.round(TOTAL, 9).alias(TOTAL)).distinct()
+    groups = write_table(groups, f"{new_run_folder(spark, 'concentration')}/groups")
+    values = groups.groupBy(TOTAL).agg(F.count("*").alias("n"), F.sum(TOTAL).alias("made"))
+    ranked = groups.join(running_sums(values, TOTAL, ["n", "made"], descending=True), TOTAL)
+    return ranked.select(
+        *PROFILE_KEYS, TOTAL,
+        F.col("n_so_far").alias("n_at_least"),
+        F.try_divide(TOTAL, "made_in_all").alias("share"),
+        F.try_divide("made_so_far", "made_in_all").alias("cumulative_share"),
+    )
+
+
 def population_stddev_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Per region: rows, mean total and its population standard deviation."""
     return population_stddev(profile_of(spark, folder), TOTAL, by=[REGION])
@@ -146,6 +167,12 @@ SELECT CAST(r.bin AS INTEGER) AS bin, lo + (r.bin - 1) * ((hi - lo) / 36) AS bin
 FROM st, range(1, 37) r(bin) LEFT JOIN c ON c.bin = r.bin
 WHERE st.lo IS NOT NULL"""
 
+RENEWABLE_CONCENTRATION_SQL = f"""WITH {PROFILE_CTE},
+g AS (SELECT DISTINCT country_id, iso_code, round(renewable_electricity, 9) AS v FROM p),
+w AS (SELECT *, count(*) OVER (ORDER BY v DESC) AS n, sum(v) OVER (ORDER BY v DESC) AS made, sum(v) OVER () AS total FROM g)
+SELECT country_id, iso_code, v AS renewable_electricity, CAST(n AS BIGINT) AS n_at_least,
+       v / nullif(total, 0) AS share, made / nullif(total, 0) AS cumulative_share FROM w"""
+
 POPULATION_STDDEV_BY_REGION_SQL = f"""WITH {PROFILE_CTE}
 SELECT region, CAST(count(renewable_electricity) AS BIGINT) AS n_rows, avg(renewable_electricity) AS mean_total,
        stddev_pop(renewable_electricity) AS stddev_pop FROM p GROUP BY region"""

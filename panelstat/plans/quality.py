@@ -64,6 +64,25 @@ def repeated_country_ids(spark: SparkSession, folder: str) -> DataFrame:
     return q.repeated_keys(read_table(spark, folder, "country"))
 
 
+def country_key_from_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The country id that each entity name of the panel leads to, beside the ids typed in; stored as a table.
+
+    Names are compared in lower case without outer spaces.  A name without
+    exactly one country id gets none, and ``agrees`` is then NULL; rows without
+    a name are left out.
+    """
+    def ids_by_name(table: str, name: str, key: str, ids: str) -> DataFrame:
+        rows = read_table(spark, folder, table).select(F.lower(F.trim(name)).alias("name"), F.col(key).cast("long").alias(key))
+        return rows.where(F.col("name").isNotNull()).groupBy("name").agg(F.sort_array(F.collect_set(key)).alias(ids))
+
+    typed = ids_by_name("energy", "country", "country_id", "panel_ids")
+    named = typed.join(ids_by_name("country", "country_name", "id", "name_ids"), "name", "left")
+    keys = named.select("name", F.coalesce("name_ids", F.array().cast("array<long>")).alias("name_ids"), "panel_ids")
+    keys = keys.withColumn("derived_id", F.when(F.size("name_ids") == 1, F.get("name_ids", F.lit(0))))
+    agrees = F.when(F.col("derived_id").isNotNull(), F.col("panel_ids") == F.col("name_ids"))
+    return write_table(keys.withColumn("agrees", agrees), f"{new_run_folder(spark, 'country_keys')}/keys")
+
+
 def region_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Map region keys and profile codes that match nothing on the other side."""
     regions = read_table(spark, folder, "map_regions")
@@ -158,6 +177,15 @@ REPEATED_COUNTRY_IDS_SQL = """SELECT id, CAST(count(*) AS BIGINT) AS n_rows, CAS
        AS identical
 FROM country GROUP BY id HAVING count(*) >= 2"""
 
+COUNTRY_KEY_FROM_NAMES_SQL = """
+WITH e AS (SELECT lower(trim(country, ' ')) AS name, list_sort(coalesce(list(DISTINCT country_id) FILTER (country_id IS NOT NULL), [])) AS panel_ids
+           FROM energy WHERE country IS NOT NULL GROUP BY 1),
+c AS (SELECT lower(trim(country_name, ' ')) AS name, list_sort(coalesce(list(DISTINCT id) FILTER (id IS NOT NULL), [])) AS name_ids
+      FROM country GROUP BY 1)
+SELECT name, coalesce(name_ids, []) AS name_ids, panel_ids, CASE WHEN len(name_ids) = 1 THEN name_ids[1] END AS derived_id,
+       CASE WHEN len(name_ids) = 1 THEN panel_ids = name_ids END AS agrees
+FROM e LEFT JOIN c USING (name)"""
+
 REGION_COVERAGE_SQL = f"""WITH {PROFILE_CTE},
 m AS (SELECT su_a3 AS key, count(*) AS n FROM map_regions GROUP BY 1),
 q AS (SELECT iso_code AS key, count(*) AS n FROM p GROUP BY 1)

@@ -21,7 +21,9 @@ from pyspark.sql.types import StructType
 from panelstat.operators import events as ev
 from panelstat.operators.prepare import PROFILE_KEYS, kept_panel
 from panelstat.operators.quality import REPORT_KEYS, current_report_order
+from panelstat.session import new_run_folder
 from panelstat.sources.schemas import ENERGY_SCHEMA
+from panelstat.sources.tables import write_table
 from panelstat.streaming.profile import group_sum_aggregates, profile_from_sums
 from panelstat.streaming.state import PartitionedVersionedTable, VersionedTable
 
@@ -49,6 +51,11 @@ def upsert(previous: DataFrame, changed: DataFrame, keys) -> DataFrame:
     return kept.unionByName(changed.select(*previous.columns))
 
 
+def _stored(batch: DataFrame) -> DataFrame:
+    """The batch as a table: whatever reads it again doesn't run the stream's stateful stage again."""
+    return write_table(batch, f"{new_run_folder(batch.sparkSession, 'stream-batches')}/batch")
+
+
 def _run(query_writer, trigger_once: bool, checkpoint: str):
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
@@ -71,7 +78,7 @@ def start_profile_stream(panel: DataFrame, dim: DataFrame, table_path: str, chec
         probs_table = VersionedTable(spark, probabilities_path, probs_schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = profile_from_sums(batch, dim)
+        changed = _stored(profile_from_sums(batch, dim))
         new = upsert(table.latest(before=batch_id), changed, PROFILE_KEYS)
         table.commit(new, batch_id)
         if probs_table is not None:
@@ -97,6 +104,7 @@ def start_current_reports_stream(panel: DataFrame, table_path: str, checkpoint:
     table = PartitionedVersionedTable(spark, table_path, schema, PARTITION_COLUMN)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = _stored(batch)
         # Only the report years this batch touches are read and rewritten.
         years = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
         if not years:

@@ -1,13 +1,15 @@
 """Edge cases and laws of the operators on small rows built here."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelstat.operators import events as ev
 from panelstat.operators.cohorts import descending_positions, exact_quantiles, kth_largest, kth_largest_by, top_k_split
-from panelstat.operators.inference import pearson_correlation, welch_t_test
-from panelstat.operators.prepare import entity_profile
+from panelstat.operators.inference import pearson_correlation, rank_sum_test, welch_t_test
+from panelstat.operators.prepare import entity_profile, select_columns
 from panelstat.operators.sampling import keyed_sample, sample_size
 from panelstat.operators.summaries import box_outliers, box_summary, equal_width_bins, histogram
 from panelstat.session import new_run_folder
@@ -193,6 +195,30 @@ def test_approximate_quartiles_keep_their_rank_bound(spark):
         assert abs(sum(v <= box[name] for v in values) - p * len(values)) <= len(values) / 100 + 1
 
 
+@pytest.mark.parametrize("cohorts", ["mixed", "one empty", "all equal"])
+def test_rank_sum_against_all_pairs(spark, cohorts):
+    rows = [(float(i * i % 11) if cohorts != "all equal" else 4.0, i % 3 == 0 and cohorts != "one empty") for i in range(60)]
+    df = spark.createDataFrame([*rows, (None, True), (3.0, None)], "v double, c boolean").repartition(5)
+    got = rank_sum_test(df, "v", "c").first()
+    top, rest = [v for v, c in rows if c], [v for v, c in rows if not c]
+    u = sum((a > b) + (a == b) / 2 for a in top for b in rest)
+    assert (got["n_top"], got["n_rest"], got["u"]) == (len(top), len(rest), u)
+    if cohorts == "one empty":
+        assert got["p_superior"] is None
+    if cohorts != "mixed":
+        assert got["z"] is None and got["p_value"] is None and got["p_greater"] is None and got["reject"] is None
+        return
+    n, pairs, values = len(rows), len(top) * len(rest), [v for v, _ in rows]
+    ties = sum(values.count(v) ** 3 - values.count(v) for v in set(values))
+    z = (u - pairs / 2) / math.sqrt(pairs / 12 * (n + 1 - ties / (n * (n - 1))))
+    assert got["z"] == pytest.approx(z) and got["p_value"] == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), rel=1e-9)
+
+
+def test_selected_columns_may_have_odd_names(spark):
+    df = spark.createDataFrame([(1, 2)], ["GDP ($ per capita)", "b"])
+    assert select_columns(df, ["GDP ($ per capita)"], ["gdp"]).first().asDict() == {"gdp": 1}
+
+
 def test_kth_largest_of_a_null_group(spark):
     df = spark.createDataFrame([(None, i) for i in range(5)] + [("a", 1)], "g string, v int")
     assert {r["g"]: r["cutoff"] for r in kth_largest_by(df, "v", ["g"], 2).collect()} == {None: 3, "a": None}

@@ -70,6 +70,8 @@ CASES = {
     "entity_year_coverage": (quality.entity_year_coverage, quality.ENTITY_YEAR_COVERAGE_SQL),
     "repeated_country_ids": (quality.repeated_country_ids, quality.REPEATED_COUNTRY_IDS_SQL),
     "region_coverage": (quality.region_coverage, quality.REGION_COVERAGE_SQL),
+    "country_key_from_names": (quality.country_key_from_names, quality.COUNTRY_KEY_FROM_NAMES_SQL),
+    "renewable_concentration": (distributions.renewable_concentration, distributions.RENEWABLE_CONCENTRATION_SQL),
     "country_clean_columns": (quality.country_clean_columns, quality.COUNTRY_CLEAN_COLUMNS_SQL),
     "country_csv_roundtrip": (interchange.country_csv_roundtrip, interchange.COUNTRY_CSV_ROUNDTRIP_SQL),
     "profile_incremental_merge": (live.profile_incremental_merge, profile.ENERGY_PROFILE_SQL),
