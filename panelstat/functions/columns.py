@@ -44,14 +44,6 @@ def combination_label(mask: Column, width: int, prefix: str = "Set") -> Column:
     return F.concat_ws(" and ", *parts)
 
 
-def round_half_away(c: Column, digits: int) -> Column:
-    """Round halves away from zero on the decimal value, not on the binary double.
-
-    ``round(0.125, 2)`` is 0.13 here, as a reader of the printed number expects.
-    """
-    return F.round(c.try_cast("decimal(38,18)"), digits).cast("double")
-
-
 def format_decimal(c: Column, digits: int) -> Column:
     """Shortest decimal text of ``c`` rounded half away from zero to ``digits`` places.
 

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelstat.functions.columns import col_of, nan_to_null, positive_flag, row_total
+from panelstat.functions.columns import col_of, nan_to_null, positive_flag, row_total, zero_if_null
 from panelstat.sources.schemas import RENEWABLE_MEASURES
 
 DEFAULT_EXCLUSIONS: Mapping[str, Sequence[object]] = {"country_id": (224,), "iso_code": ("VIR",)}
@@ -64,7 +64,7 @@ def kept_panel(
     exclusions: Mapping[str, Sequence[object]] = DEFAULT_EXCLUSIONS,
 ) -> DataFrame:
     """The panel rows that feed the profile: year window and key exclusions applied."""
-    return panel.where(period_condition(period, start, end) & exclusion_condition(exclusions))
+    return exclude_keys(filter_period(panel, period, start, end), exclusions)
 
 
 _COMPARISONS = {">": "__gt__", ">=": "__ge__", "<": "__lt__", "<=": "__le__", "=": "__eq__", "!=": "__ne__"}
@@ -80,7 +80,7 @@ def filter_threshold(df: DataFrame, column: str, op: str, value: object) -> Data
 def group_means(df: DataFrame, keys: Sequence[str], measures: Sequence[str], prefix: str = "avg_") -> DataFrame:
     """Mean of each measure per key (NaN as NULL); 0 when all values are NULL."""
     return df.groupBy(*keys).agg(
-        *[F.coalesce(F.avg(nan_to_null(m)), F.lit(0.0)).alias(f"{prefix}{m}") for m in measures]
+        *[zero_if_null(F.avg(nan_to_null(m))).alias(f"{prefix}{m}") for m in measures]
     )
 
 
@@ -89,7 +89,7 @@ def mean_row_total(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
     """Per key, the mean of the row-wise sum over rows where every measure is present; 0 when
     there is no such row. It is not the sum of the means."""
     total = row_total([nan_to_null(m) for m in measures])
-    return df.groupBy(*keys).agg(F.coalesce(F.avg(total), F.lit(0.0)).alias(name))
+    return df.groupBy(*keys).agg(zero_if_null(F.avg(total)).alias(name))
 
 
 def group_aggregates(
@@ -106,8 +106,8 @@ def group_aggregates(
     (0 when there is none) and a flag that the total is positive. NaN counts as NULL.
     ``more`` are further aggregates, taken in the same pass."""
     clean = {m: nan_to_null(m) for m in measures}
-    total = F.coalesce(F.avg(row_total(list(clean.values()))), F.lit(0.0))
-    aggs = [F.coalesce(F.avg(clean[m]), F.lit(0.0)).alias(f"{prefix}{m}") for m in measures]
+    total = zero_if_null(F.avg(row_total(list(clean.values()))))
+    aggs = [zero_if_null(F.avg(clean[m])).alias(f"{prefix}{m}") for m in measures]
     aggs += [total.alias(total_name), positive_flag(total).alias(flag_name)]
     return df.groupBy(*keys).agg(*aggs, *more)
 

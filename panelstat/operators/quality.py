@@ -145,12 +145,12 @@ def quarantine_reason(period: str = "ano", start: int = 2000, id_col: str = "cou
 
 def quarantine(panel: DataFrame, dim: DataFrame, key: str = "country_id", dim_key: str = "id") -> DataFrame:
     """Every panel row the profile does not use, with ``reason``; rows passing the filters but
-    matching no dimension key get 'no_country' (an anti join, skew-split by adaptive execution)."""
+    matching no dimension key get 'no_country'.  Keys are compared once each, whatever their number of rows."""
     reason = quarantine_reason()
     failed = panel.withColumn("reason", reason).where(F.col("reason").isNotNull())
     passing = panel.where(reason.isNull())
-    ids = dim.select(F.col(dim_key).alias("__id"))
-    orphans = passing.join(ids, passing[key] == ids["__id"], "left_anti").withColumn("reason", F.lit("no_country"))
+    unknown = passing.select(F.col(key).alias("__id")).distinct().join(dim.select(F.col(dim_key).alias("__id")), "__id", "left_anti")
+    orphans = passing.join(unknown, F.col(key) == F.col("__id"), "left_semi").withColumn("reason", F.lit("no_country"))
     return failed.unionByName(orphans)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstat.operators.cohorts import (
+    cohort_mean_ratio,
     cohort_means,
     descending_positions,
     join_groups,
@@ -83,7 +84,7 @@ def top20_welch_test_each_source(spark: SparkSession, folder: str) -> DataFrame:
 def top20_gdp_mean_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """How many times larger the top-20 GDP cohort's mean total is than the rest's."""
     profile = shared_profile(spark, folder)
-    means = cohort_means(split_of(profile), TOTAL, "is_top")
+    means = cohort_mean_ratio(split_of(profile), TOTAL, "is_top")
     return means.select(kth_largest_value(profile, GDP, K).alias("cutoff"), "mean_top", "mean_rest", "ratio")
 
 

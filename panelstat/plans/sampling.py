@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstat.operators import events as ev
-from panelstat.operators.sampling import compare_sample, key_hash_unit, keyed_sample, sample_fraction, sample_size, sample_size_grid
+from panelstat.operators.sampling import compare_sample, key_hash_unit, keyed_sample, sample_fraction, sample_probabilities, sample_size, sample_size_grid
 from panelstat.plans.probabilities import PROFILE_CTE, event_rows_sql, flags_sql
-from panelstat.plans.profile import ENTITY, REGION, TOTAL, shared_profile
+from panelstat.plans.profile import ENTITY, REGION, TOTAL, profile_of, shared_profile
 from panelstat.session import new_run_folder
 from panelstat.sources.tables import write_table
 
@@ -18,6 +18,8 @@ SEED = 42
 SWEEP_Z = (1.645, 1.96, 2.576)
 SWEEP_MARGINS = (0.25, 0.5, 1.0, 2.0, 5.0)
 SPREAD_SEEDS = 100
+# Seeds whose choices share one 64-bit mask.
+SEED_BLOCK = 50
 SAMPLE_VIEW = "sample_data"
 
 
@@ -39,17 +41,17 @@ def sample_of(profile: DataFrame, seed: int = SEED) -> DataFrame:
 
 def renewable_sample_size(spark: SparkSession, folder: str) -> DataFrame:
     """Finite-population sample size for the mean total, with the variant dividing by the margin twice."""
-    return sizes_of(shared_profile(spark, folder))
+    return sizes_of(profile_of(spark, folder))
 
 
 def sample_size_margin_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Sample sizes over a grid of confidence levels and margins."""
-    return sample_size_grid(sizes_of(shared_profile(spark, folder)), SWEEP_Z, SWEEP_MARGINS)
+    return sample_size_grid(sizes_of(profile_of(spark, folder)), SWEEP_Z, SWEEP_MARGINS)
 
 
 def sample_size_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """The sample size computed within each region."""
-    return sizes_of(shared_profile(spark, folder), by=(REGION,))
+    return sizes_of(profile_of(spark, folder), by=(REGION,))
 
 
 def profile_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +75,8 @@ def region_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_event_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Source-event probabilities in the profile sample, over its realised size."""
-    return ev.event_probabilities(sample_of(shared_profile(spark, folder)), ENTITY, ev.source_events())
+    profile = shared_profile(spark, folder)
+    return sample_probabilities(profile, ENTITY, ev.source_events(), fraction_of(profile), SEED, "country_id")
 
 
 def sample_vs_population_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,17 +104,33 @@ def sample_total_summary_vs_population(spark: SparkSession, folder: str) -> Data
 def repeated_sample_event_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Event probabilities over 100 keyed samples (seeds 1..100) at the computed fraction.
 
-    Each profile row is expanded to the seeds that keep it, so all samples are
-    drawn, reduced to entity flags and counted in the same two aggregates.
+    The seeds that keep a profile row are the bits of a mask.  Masks are combined
+    per entity, and only then expanded to one row per seed, which are counted
+    where they are; so a row is shuffled once for 50 samples.
     """
     profile = shared_profile(spark, folder)
-    frac = fraction_of(profile)
+    fraction = sizes_of(profile).select(sample_fraction(F.col("n_margin_scaled"), F.col("n_total")).alias("fraction")).first()
+    frac = F.lit(fraction["fraction"]).cast("double")
     names = list(ev.source_events())
-    seeded = profile.select(
-        ENTITY, *[pred.alias(n) for n, pred in ev.source_events().items()],
-        F.explode(F.sequence(F.lit(1), F.lit(SPREAD_SEEDS))).alias("seed"), "country_id",
-    ).where(key_hash_unit(F.col("country_id"), F.col("seed")) < frac)
-    flags = seeded.groupBy("seed", ENTITY).agg(*[F.bool_or(F.col(n)).alias(n) for n in names])
+    none = F.lit(0).cast("long")
+
+    def bit(i: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), i)
+
+    def with_seed(mask: Column, i: Column) -> Column:
+        kept = key_hash_unit(F.col("country_id"), F.col("block") + i + 1) < frac
+        return mask.bitwiseOR(F.when(kept, bit(i)).otherwise(none))
+
+    seeds = F.sequence(F.lit(0), F.lit(SEED_BLOCK - 1))
+    blocks = F.explode(F.array(*[F.lit(b) for b in range(0, SPREAD_SEEDS, SEED_BLOCK)]))
+    masks = profile.select("*", blocks.alias("block")).withColumn("kept", F.aggregate(seeds, none, with_seed))
+    entities = masks.groupBy("block", ENTITY).agg(
+        F.bit_or("kept").alias("kept"),
+        *[F.bit_or(F.when(pred, F.col("kept")).otherwise(none)).alias(n) for n, pred in ev.source_events().items()],
+    )
+    flags = entities.select("*", F.explode(seeds).alias("i")).where(F.col("kept").bitwiseAND(bit(F.col("i"))) != 0).select(
+        (F.col("block") + F.col("i") + 1).alias("seed"), *[(F.col(n).bitwiseAND(bit(F.col("i"))) != 0).alias(n) for n in names]
+    )
     per_seed = ev.event_counts(flags, names, by=["seed"])
     spread = per_seed.where(F.col("probability").isNotNull()).groupBy("event").agg(
         F.count(F.lit(1)).cast("int").alias("n_samples"),

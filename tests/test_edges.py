@@ -7,10 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelstat.operators import events as ev
-from panelstat.operators.cohorts import descending_positions, exact_quantiles, kth_largest, kth_largest_by, top_k_split
+from panelstat.operators.cohorts import (
+    descending_positions,
+    exact_quantiles,
+    kth_largest,
+    kth_largest_by,
+    sort_descending,
+    top_k_split,
+)
 from panelstat.operators.inference import pearson_correlation, rank_sum_test, welch_t_test
 from panelstat.operators.prepare import entity_profile, select_columns
-from panelstat.operators.sampling import keyed_sample, sample_size
+from panelstat.operators.sampling import bernoulli_sample, keyed_sample, sample_size
 from panelstat.operators.summaries import box_outliers, box_summary, equal_width_bins, histogram
 from panelstat.session import new_run_folder
 from tests.fixtures import COUNTRY_TYPE, ENERGY_TYPE, golden_profile
@@ -235,3 +242,16 @@ def test_repeated_rows_match_plain_grouping(spark):
     plain = df.groupBy("k", "v", "s").count().where("count >= 2")
     exp = sorted(((r["k"] is None, r["k"] or 0), r["count"]) for r in plain.collect())
     assert got == exp
+
+
+def test_descending_order_puts_nulls_last(spark):
+    df = spark.createDataFrame([(1,), (None,), (3,), (2,)], "v int")
+    assert [r["v"] for r in sort_descending(df, "v").collect()] == [3, 2, 1, None]
+
+
+def test_keyed_sample_keeps_or_drops_a_key_whole(spark):
+    df = spark.range(2000).selectExpr("id div 4 as k")
+    kept = bernoulli_sample(df, 0.3, seed=5, key="k")
+    sizes = [r["count"] for r in kept.groupBy("k").count().collect()]
+    assert set(sizes) == {4} and 100 < len(sizes) < 200
+    assert bernoulli_sample(df, 1.5, seed=5, key="k").count() == 2000
