@@ -109,21 +109,32 @@ def rule_order(sample: DataFrame, rules: dict[str, str]) -> list[str]:
     return sorted(rules, key=lambda name: -worth[name])
 
 
-def apply_rules(docs: DataFrame, rules: dict[str, str] | None = None, sample_rows: int = 2000) -> DataFrame:
+def _some_texts(docs: DataFrame, rows: int, longest: int) -> DataFrame:
+    """Up to ``rows`` texts of at most ``longest`` bytes, from as few partitions as have them.
+
+    ``take`` reads one partition after another until it has enough; ``limit``
+    would take that many rows from every partition first.
+    """
+    texts = docs.where(F.octet_length("text") <= longest).select("text").take(rows)
+    held = F.lit([row["text"] for row in texts]).cast("array<string>")
+    return docs.sparkSession.range(1).select(F.explode(held).alias("text"))
+
+
+def apply_rules(
+    docs: DataFrame, rules: dict[str, str] | None = None, sample_rows: int = 2000, sample_bytes: int = 20_000
+) -> DataFrame:
     """``docs`` with its measures, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts of fewer than 50 words and those with more than
     half of their words in repeated runs.  ``kept`` is true for texts that pass
     this and every one of ``rules`` (default :data:`RULES`).  Null and empty
     texts fail.  Other columns and repeated rows pass through; columns named
-    like the new ones are replaced.  The costs are measured on ``sample_rows``
-    rows at most.
+    like the new ones are replaced.  Costs and rejections are measured on
+    ``sample_rows`` texts at most, of up to ``sample_bytes`` bytes each.
     """
     rules = RULES if rules is None else rules
     folder = new_run_folder(docs.sparkSession, "quality-rules")
-    # Written before it is measured, else Spark measures that many rows in every task.
-    texts = write_table(docs.select("text").limit(sample_rows), f"{folder}/texts")
-    sample = write_table(measured(texts), f"{folder}/sample")
+    sample = write_table(measured(_some_texts(docs, sample_rows, sample_bytes)), f"{folder}/sample")
     verdict = F.when(F.col("base_failed"), F.lit(False))
     for name in rule_order(sample, rules):
         verdict = verdict.when(F.expr(rules[name]), F.lit(False))
