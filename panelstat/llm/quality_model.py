@@ -8,8 +8,9 @@ fitted to these weighted indicators by dual coordinate descent, and its margins
 are turned into probabilities by a logistic curve, fitted to documents that the
 model hasn't seen.
 
-The ratios come from all labelled documents, counted by Spark.  The linear
-model is fitted to at most ``sample`` documents of each class.
+The ratios come from a large sample of each class, counted by Spark, and the
+linear model from a smaller one.  Both have a fixed size, so their ids can be
+sent to every task and no text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -148,15 +149,27 @@ def _fit_curve(margins: np.ndarray, positive: np.ndarray) -> tuple[float, float]
     return float(at[0]), float(at[1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> Model:
+def _picked(labels: DataFrame, sizes: dict[int, int], rows: int) -> DataFrame:
+    """At most ``rows`` labels of each class, by a hash of their doc_id."""
+
+    def of(k: int) -> DataFrame:
+        # The hash leaves little more than ``rows`` to be sorted, however many labels there are.
+        share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
+        some = labels.where((F.col("label") == k) & (share <= 1.2 * rows / max(1, sizes.get(k, 0))))
+        return some.orderBy(share, "doc_id").limit(rows)
+
+    return of(0).union(of(1))
+
+
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 2000, counted: int = 20_000) -> Model:
     """Learn ``label`` (0 or 1) from the texts of ``docs``.
 
     ``labels`` has ``doc_id`` and ``label``; null ids and labels are ignored,
     and of several labels of one document the lowest counts.  The log ratios
-    use every labelled document; the linear model uses ``sample`` documents of
-    each class at most, picked by a hash of their doc_id.  A quarter of these is
-    kept back for the probability curve, which then follows the classes' shares
-    among all labelled documents.
+    use ``counted`` documents of each class at most, the linear model
+    ``sample`` of them, picked by a hash of their doc_id.  A quarter of the
+    latter is kept back for the probability curve, which then follows the
+    classes' shares among all labelled documents.
 
     Without labelled documents of both classes nothing can be learned: the
     model then gives every text the share of label 1, or 0.5 without labels.
@@ -165,17 +178,18 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> Model:
     sizes = {row["label"]: row["n"] for row in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
     zeros, ones = sizes.get(0, 0), sizes.get(1, 0)
     texts = docs.select("doc_id", "text")
-    picked = [labels.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
     # Two times ``sample`` rows at most, so that side is small enough to broadcast.
-    chosen = texts.join(F.broadcast(picked[0].union(picked[1])), "doc_id").select(
+    chosen = texts.join(F.broadcast(_picked(labels, sizes, sample)), "doc_id").select(
         "label", F.xxhash64("doc_id").alias("at"), _feature_set(F.col("text")).alias("features")
     )
-    rows = chosen.toArrow() if zeros and ones else None
+    # One row per document, even if the corpus repeats it many times.
+    rows = chosen.groupBy("label", "at").agg(F.min("features").alias("features")).toArrow() if zeros and ones else None
     label = rows["label"].to_numpy() if rows else np.zeros(0)
     if not (label == 0).any() or not (label == 1).any():
         share = (ones + 1) / (zeros + ones + 2)
         return Model(np.zeros(FEATURES), 1.0, float(np.log(share / (1 - share))))
-    counts = _class_counts(texts.join(labels, "doc_id")) + 1
+    # This side, too, has a fixed size: two times ``counted`` ids.
+    counts = _class_counts(texts.join(F.broadcast(_picked(labels, sizes, counted)), "doc_id")) + 1
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     order = np.argsort(rows["at"].to_numpy(), kind="stable")
     examples = [np.frombuffer(rows["features"][int(i)].as_py(), dtype=np.int32) for i in order]
