@@ -1,108 +1,84 @@
-"""Runs of lines that many documents share, found through content-defined chunks.
+"""Runs of lines that many documents share, found through pairs of neighbouring lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk
-ends, so the same lines are cut at the same places wherever they stand in a
-document, and an inserted line moves only the chunk around it.  Chunks of two
-or more lines that occur again anywhere in the corpus are compared byte by
-byte with their first occurrence and removed if they are equal.
+Every two neighbouring lines of a text are a chunk, so a run of two or more
+shared lines is covered by shared chunks, wherever it stands and whatever
+surrounds it.  A chunk that stands at an earlier place in the corpus, by the
+SHA-256 digest of its lines, is removed.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from hashlib import sha256
+from itertools import pairwise
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelstat.llm.spans import cut, merged, text_key
-from panelstat.llm.text_arrays import slices, span_hashes, window_hashes
 from panelstat.session import new_run_folder
 from panelstat.sources.tables import write_table
 
-_CHUNKS = "array<struct<hash:long,start:int,end:int>>"
+_CHUNKS = "array<struct<digest:binary,start:int,end:int>>"
+_CHUNK_TYPE = pa.list_(pa.struct([("digest", pa.binary()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def line_chunks(text: Column, window: int = 2, one_in: int = 3) -> Column:
-    """Hash, first byte and end byte of each content-defined chunk of two or more lines.
+def line_chunks(text: Column) -> Column:
+    """Digest, first byte and end byte of every two neighbouring lines.
 
-    ``window`` neighbouring lines decide whether a chunk ends, which is so for
-    one in ``one_in`` of them.  A text of one line has no chunk.
+    Line breaks don't count, so the last line of a text equals the same line
+    inside another.  Blank lines aren't lines of their own; they go with the
+    line before.
     """
 
     @F.arrow_udf(_CHUNKS)
     def chunk(texts: pa.Array) -> pa.Array:
-        counts = np.zeros(len(texts) + 1, dtype=np.int32)
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for first, end, data, at in slices(texts):
-            if not len(data):
-                continue
-            # A line includes its line break; the last line of a text may have none.
-            last = np.zeros(len(data), dtype=bool)
-            last[data == 0x0A] = True
-            last[at[1:][at[1:] > at[:-1]] - 1] = True
-            ends = np.flatnonzero(last) + 1
-            starts = np.concatenate(([0], ends[:-1]))
-            rows = np.searchsorted(at, starts, side="right") - 1
-            hashes = span_hashes(data, starts, ends)
-            stop = np.zeros(len(ends), dtype=bool)
-            stop[window - 1 :] = window_hashes(hashes, window) % np.uint64(one_in) == 0
-            stop[window - 1 :] &= rows[window - 1 :] == rows[: len(rows) - window + 1]
-            # No chunk of one line: not after another end, nor before the last line of a text.
-            final = np.append(rows[1:] != rows[:-1], True)
-            stop[1:] &= ~stop[:-1]
-            stop[:-1] &= ~final[1:]
-            stop |= final
-            close = np.flatnonzero(stop)
-            begin = np.concatenate(([0], close[:-1] + 1))
-            several = close > begin
-            begin, close = begin[several], close[several]
-            counts[first + 1 : end + 1] = np.bincount(rows[begin], minlength=end - first)
-            a, b = starts[begin], ends[close]
-            base = at[rows[begin]]
-            found.append((span_hashes(data, a, b).view(np.int64), a - base, b - base))
-        hashes, a, b = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, dtype=np.int64),) * 3
-        items = pa.StructArray.from_arrays(
-            [pa.array(hashes), pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32))], ["hash", "start", "end"]
-        )
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), items)
+        rows = []
+        for value in texts.cast(pa.large_binary()):
+            lines: list[tuple[int, bytes]] = []
+            at = 0
+            for line in (value.as_py() or b"").splitlines(keepends=True):
+                if not line.isspace():
+                    lines.append((at, line.rstrip(b"\r\n")))
+                at += len(line)
+            ends = [start for start, _ in lines[2:]] + [at]
+            rows.append(
+                [
+                    {"digest": sha256(b"%s\n%s" % (one, two)).digest(), "start": start, "end": end}
+                    for ((start, one), (_, two)), end in zip(pairwise(lines), ends, strict=False)
+                ]
+            )
+        return pa.array(rows, _CHUNK_TYPE)
 
     return chunk(text)
 
 
-def repeated_chunks(docs: DataFrame, **options: int) -> DataFrame:
+def repeated_chunks(docs: DataFrame) -> DataFrame:
     """The chunks to remove: one row per document with any, ``doc_id``, ``text_key`` and ``spans``.
 
     The first occurrence of a chunk, by doc_id (nulls last) and position, isn't
-    among them.  Chunks are first counted by hash alone; only those that repeat
-    carry their text to the byte comparison.
+    among them.  A line of it may still go with another chunk, but every line
+    that goes stands at an earlier place that stays.
     """
     key = text_key(F.col("text")).alias("text_key")
-    chunks = docs.select("doc_id", "text", key, F.explode(line_chunks(F.col("text"), **options)).alias("c"))
-    counted = chunks.groupBy(F.col("c.hash").alias("hash")).agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    chunks = docs.select("doc_id", key, F.explode(line_chunks(F.col("text"))).alias("c")).select("doc_id", "text_key", "c.*")
+    counted = chunks.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start").alias("place")
-    copies = (
-        chunks.select(
-            "doc_id",
-            "text_key",
-            "c.*",
-            F.substring(F.col("text").cast("binary"), F.col("c.start") + 1, F.col("c.end") - F.col("c.start")).alias("bytes"),
-        )
-        .join(counted, "hash", "left_semi")
-        .select("hash", place, "end", "bytes")
-    )
-    # Read twice below; without the table, every chunk's text would be shuffled twice.
+    copies = chunks.join(counted, "digest", "left_semi").select("digest", place, "end")
+    # Read twice below; without the table, all texts would be split into lines again.
     copies = write_table(copies, f"{new_run_folder(docs.sparkSession, 'repeated-chunks')}/copies")
-    first = copies.groupBy("hash").agg(F.min(F.struct("place", "bytes")).alias("first"))
-    again = copies.join(first, "hash").where("place != first.place and bytes = first.bytes")
+    first = copies.groupBy("digest").agg(F.min("place").alias("first"))
     return (
-        again.groupBy("place.doc_id", "place.text_key")
+        copies.join(first, "digest")
+        .where("place != first")
+        .groupBy("place.doc_id", "place.text_key")
         .agg(F.collect_set(F.struct("place.start", "end")).alias("spans"))
         .withColumn("spans", merged("spans"))
     )
 
 
-def remove_repeated_chunks(docs: DataFrame, **options: int) -> DataFrame:
-    """``docs`` without runs of lines that an earlier place in the corpus already has.
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """``docs`` without runs of two or more lines that an earlier place in the corpus already has.
 
     Returns the columns of ``docs``, with what is left in ``text``, and
     ``removed_spans`` (byte ranges of the original text; null if none).  A
@@ -111,5 +87,5 @@ def remove_repeated_chunks(docs: DataFrame, **options: int) -> DataFrame:
     of one document are treated alike, so none of them counts as a copy of
     another.
     """
-    left = cut(docs, repeated_chunks(docs, **options))
+    left = cut(docs, repeated_chunks(docs))
     return left.where(F.col("removed_spans").isNull() | F.col("text").rlike(r"\S"))

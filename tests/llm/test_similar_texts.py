@@ -133,6 +133,20 @@ def test_repeated_lines_go_wherever_they_stand(spark):
     assert [x for x in rows[1][1].split("\n") if x in set(left)] == [x for x in left if x]
 
 
+def test_every_shared_run_of_two_lines_goes(spark):
+    rng = random.Random(6)
+    rows, expected = [], {}
+    for k in range(0, 80, 2):
+        own, run = [prose(rng, 12) for _ in range(4)], [prose(rng, 12) for _ in range(2)]
+        rows.append((k, "\n".join([own[0], *run, own[1]])))
+        # At the end of a text, the last line has no line break.
+        later = [own[2], *run, own[3]] if k % 4 else [own[2], own[3], *run]
+        rows.append((k + 1, "\r\n".join(later) if k % 3 else "\n\n".join(later)))
+        expected |= {k: rows[-2][1].split("\n"), k + 1: own[2:]}
+    got = remove_repeated_chunks(table(spark, rows)).collect()
+    assert {r.doc_id: [x for x in r.text.splitlines() if x] for r in got} == expected
+
+
 def test_leaks_are_found_with_their_edits(spark):
     rng = random.Random(2)
     items = [(k, prose(rng, 30)) for k in range(20)] + [(90, "short"), (91, None), (None, prose(rng, 30))]
