@@ -4,6 +4,11 @@ From every sentence a run goes on, and to every sentence a run leads, until it
 has enough words to be a passage.  The runs' hashes are counted over the whole
 corpus, and a sentence is removed if any repeated run covers it that isn't the
 first of its kind.
+
+A passage may also begin or end inside a sentence, for instance at an edited
+word.  Windows of words find these.  Their places hang on seeds, short runs of
+words that are picked by their hashes alone, so equal passages have equal
+windows.  Only seeds that repeat have their windows compared.
 """
 
 from __future__ import annotations
@@ -14,15 +19,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelstat.llm.spans import cut, merged, text_key
-from panelstat.llm.text_arrays import WORD_BYTES, lower_ascii, runs, slices, span_hashes
+from panelstat.llm.text_arrays import WORD_BYTES, lower_ascii, runs, slices, span_hashes, window_hashes
 from panelstat.session import new_run_folder
 from panelstat.sources.tables import write_table
 
 _RUNS = "array<struct<hash:long,start:int,end:int>>"
+_SEEDS = "array<struct<seed:long,hashes:array<long>,starts:array<int>,ends:array<int>>>"
+#: Words between the windows of one seed.
+STEP = 5
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 _SPACES = np.isin(np.arange(256), [ord(c) for c in " \t\r\n"])
 
 
+def _sentence_openings(data: np.ndarray, starts: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The words that begin a sentence: the first after an end mark, and the first of a text."""
+    mark = data == 0x0A
+    mark[:-1] |= _STOPS[data[:-1]] & _SPACES[data[1:]]
+    part = np.concatenate(([0], np.cumsum(mark)))[starts]
+    return np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (row[1:] != row[:-1]))))
+
+
 def sentence_runs(text: Column, min_words: int) -> Column:
     """Hash of the words, first byte and end byte of each shortest run of sentences with ``min_words`` words.
 
@@ -41,11 +57,7 @@ def sentence_runs(text: Column, min_words: int) -> Column:
             if not len(starts):
                 continue
             row = np.searchsorted(at, starts, side="right") - 1
-            # A sentence starts at the first word after an end mark, and at the first of a text.
-            mark = data == 0x0A
-            mark[:-1] |= _STOPS[data[:-1]] & _SPACES[data[1:]]
-            part = np.concatenate(([0], np.cumsum(mark)))[starts]
-            opens = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (row[1:] != row[:-1]))))
+            opens = _sentence_openings(data, starts, row)
             closes = np.append(opens[1:], len(starts))
             of = row[opens]
             # Forward from each sentence, and back from each, until there are enough words.
@@ -72,6 +84,69 @@ def sentence_runs(text: Column, min_words: int) -> Column:
     return run(text)
 
 
+def word_windows(text: Column, min_words: int) -> Column:
+    """Seeds of a text, each with the hash, first byte and end byte of windows of ``min_words`` words around it.
+
+    Any ``min_words + STEP - 1`` words in a row hold a seed and one of its
+    windows, the same wherever these words stand.  Where a window begins or ends
+    with a few words of a sentence, its bytes leave them to that sentence.
+    """
+    width = max(1, min_words // 2)
+    reach = min_words + STEP - width
+    back = np.arange(0, reach, STEP)
+    few = min_words // 4
+
+    @F.arrow_udf(_SEEDS)
+    def pick(texts: pa.Array) -> pa.Array:
+        counts = np.zeros(len(texts) + 1, dtype=np.int32)
+        found: list[tuple[np.ndarray, ...]] = []
+        for first, end, data, at in slices(texts):
+            starts, ends = runs(WORD_BYTES[data], at)
+            if len(starts) < min_words:
+                continue
+            row = np.searchsorted(at, starts, side="right") - 1
+            words = span_hashes(lower_ascii(data), starts, ends)
+            # The smallest hash of every ``reach`` neighbouring ones is a seed; short texts have fewer.
+            hashes = window_hashes(words, width)
+            hashes[row[: len(hashes)] != row[width - 1 :]] = np.iinfo(np.uint64).max
+            padded = np.concatenate((hashes, np.full(reach - 1, np.iinfo(np.uint64).max)))
+            begin = np.flatnonzero(row[: len(row) - min_words + 1] == row[min_words - 1 :])
+            if not len(begin):
+                continue
+            seeds = np.unique(begin + np.lib.stride_tricks.sliding_window_view(padded, reach)[begin].argmin(axis=1))
+            a = seeds[:, None] - back
+            inside = (a >= 0) & (a + min_words <= len(starts))
+            inside &= row[np.maximum(a, 0)] == row[np.minimum(a + min_words, len(starts)) - 1]
+            inside &= row[np.maximum(a, 0)] == row[seeds][:, None]
+            a = a[inside]
+            b = a + min_words
+            opens = np.append(_sentence_openings(data, starts, row), len(starts))
+            after, before = opens[np.searchsorted(opens, a)], opens[np.searchsorted(opens, b, side="right") - 1]
+            values = span_hashes(words.view(np.uint8), 8 * a, 8 * b)
+            a = np.where(after - a <= few, after, a)
+            b = np.where(b - before <= few, before, b)
+            base = at[row[a]]
+            until = np.minimum(np.append(starts[1:], len(data))[b - 1], at[row[a] + 1])
+            counts[first + 1 : end + 1] = np.bincount(row[seeds], minlength=end - first)
+            found.append((hashes[seeds].view(np.int64), inside.sum(axis=1), values.view(np.int64), starts[a] - base, until - base))
+        seeds, sizes, values, a, b = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, dtype=np.int64),) * 5
+        offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (values, a.astype(np.int32), b.astype(np.int32))]
+        items = pa.StructArray.from_arrays([pa.array(seeds), *lists], ["seed", "hashes", "starts", "ends"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), items)
+
+    return pick(text)
+
+
+def _windows_of_repeated_seeds(docs: DataFrame, min_words: int) -> DataFrame:
+    seeds = docs.select(
+        "doc_id", text_key(F.col("text")).alias("text_key"), F.explode(word_windows(F.col("text"), min_words)).alias("s")
+    ).select("doc_id", "text_key", "s.*")
+    counted = seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    windows = seeds.join(counted, "seed", "left_semi").select("doc_id", "text_key", F.explode(F.arrays_zip("hashes", "starts", "ends")).alias("w"))
+    return windows.select("doc_id", "text_key", F.col("w.hashes").alias("hash"), F.col("w.starts").alias("start"), F.col("w.ends").alias("end"))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 45) -> DataFrame:
     """What to remove: ``doc_id``, ``text_key``, merged ``spans`` and ``first_doc_ids`` per document.
 
@@ -83,13 +158,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 45) -> DataFrame:
     ).select("doc_id", "text_key", "r.*")
     counted = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start").alias("place")
-    copies = found.join(counted, "hash", "left_semi").select("hash", place, "end")
+    # Most windows of repeated seeds repeat too; one that doesn't is the first of its kind and stays.
+    copies = found.join(counted, "hash", "left_semi").unionByName(_windows_of_repeated_seeds(docs, min_words)).select("hash", place, "end")
     # A table of its own lets Spark split the joins where one run has very many copies.
     copies = write_table(copies, f"{new_run_folder(docs.sparkSession, 'repeated-passages')}/copies")
-    first = copies.groupBy("hash").agg(F.min("place").alias("first"))
+    first = copies.groupBy("hash").agg(F.min(F.struct("place.*", "end")).alias("first"))
+    # A run that overlaps the first of its kind, as where one word is repeated, would take words from it.
+    overlaps = "place.doc_id <=> first.doc_id and place.text_key = first.text_key and place.start < first.end"
     return (
         copies.join(first, "hash")
-        .where("place != first")
+        .where(f"not ({overlaps})")
         .groupBy("place.doc_id", "place.text_key")
         .agg(F.collect_set(F.struct("place.start", "end")).alias("spans"), F.sort_array(F.collect_set("first.doc_id")).alias("first_doc_ids"))
         .withColumn("spans", merged("spans"))
@@ -99,6 +177,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 45) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, min_words: int = 45) -> DataFrame:
     """``docs`` without passages of ``min_words`` or more words that occur earlier in the corpus.
 
+    Passages of whole sentences go from ``min_words`` words on, and all others
+    at the latest from ``min_words + STEP - 1`` on.  A few words at their ends
+    stay if they belong to a sentence that is shared only in part.
+
     Returns all rows and columns of ``docs`` and ``removed_spans`` (byte ranges
     of the original text; null if none).  Null, empty and short texts stay as
     they are.  Repeated rows of one document are treated alike.

@@ -121,6 +121,25 @@ def test_repeated_passages_go_from_all_but_the_first(spark):
     assert {(r.doc_id, tuple(r.first_doc_ids)) for r in changed} == {(3, (2,)), (4, (2,)), (None, (2,))}
 
 
+def test_passages_that_begin_or_end_inside_a_sentence_go(spark):
+    rng = random.Random(9)
+    rows = []
+    for k in range(0, 120, 2):
+        # Half of them in sentences of 10 words, half without any end mark.
+        shared = [w if k % 4 else w.strip(".") for w in prose(rng, 60).split()][k % 10 :][:50]
+        for doc in (k, k + 1):
+            before, after = (" ".join(f"own{doc}x{rng.randrange(10**6)}" for _ in range(30)) for _ in range(2))
+            rows.append((doc, f"{before} {' '.join(shared)} {after}"))
+    rows.append((500, "word " * 400))
+    got = {r.doc_id: r.text for r in remove_repeated_passages(table(spark, rows)).collect()}
+    for doc, text in rows[:-1]:
+        own = [w for w in got[doc].split() if w.startswith("own")]
+        assert own == [w for w in text.split() if w.startswith("own")]
+        left = len(got[doc].split()) - len(own)
+        assert left <= 30 if doc % 2 else left == 50
+    assert 45 <= len(got[500].split()) < 100
+
+
 def test_repeated_lines_go_wherever_they_stand(spark):
     rng = random.Random(4)
     lines = [prose(rng, 8) for _ in range(60)]
