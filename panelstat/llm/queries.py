@@ -75,14 +75,14 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept")
 
 
-def documents_with_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents that held a passage of an earlier document, without it.
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document has.
 
     ``first_doc_ids`` are the documents that keep the passages, ``removed_spans``
-    their byte ranges in the original text.
+    their byte ranges in the original text; both are null where nothing went.
     """
     docs = read_table(spark, sf_dir, "documents")
-    return repeated_passages.affected_documents(docs).select("doc_id", "first_doc_ids", "removed_spans", "text")
+    return repeated_passages.remove_repeated_passages(docs).select("doc_id", "first_doc_ids", "removed_spans", "text")
 
 
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

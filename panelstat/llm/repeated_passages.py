@@ -181,8 +181,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 45) -> DataFrame:
     at the latest from ``min_words + STEP - 1`` on.  A few words at their ends
     stay if they belong to a sentence that is shared only in part.
 
-    Returns all rows and columns of ``docs`` and ``removed_spans`` (byte ranges
-    of the original text; null if none).  Null, empty and short texts stay as
+    Returns all rows and columns of ``docs``, ``removed_spans`` (byte ranges of
+    the original text) and ``first_doc_ids``, both null if nothing went.  Null, empty and short texts stay as
     they are.  Repeated rows of one document are treated alike.
     """
     return cut(docs, repeated_passages(docs, min_words))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelstat.llm.decontamination import benchmark_leaks, without_leaks
 from panelstat.llm.graph import connected_components
 from panelstat.llm.near_duplicates import keep_one_of_each, near_duplicates
+from panelstat.llm.queries import documents_without_repeats
 from panelstat.llm.repeated_chunks import remove_repeated_chunks
 from panelstat.llm.repeated_passages import affected_documents, remove_repeated_passages
 
@@ -121,6 +122,13 @@ def test_repeated_passages_go_from_all_but_the_first(spark):
     assert {(r.doc_id, tuple(r.first_doc_ids)) for r in changed} == {(3, (2,)), (4, (2,)), (None, (2,))}
 
 
+def test_passages_query_returns_every_document(spark, sf0001):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    got = documents_without_repeats(spark, sf0001).collect()
+    assert sorted(r.doc_id for r in got) == sorted(texts)
+    assert all((r.removed_spans is None) == (r.first_doc_ids is None) == (r.text == texts[r.doc_id]) for r in got)
+
+
 def test_passages_that_begin_or_end_inside_a_sentence_go(spark):
     rng = random.Random(9)
     rows = []
