@@ -45,7 +45,7 @@ FREEDOM = {
     "mpl": 0.6, "epl": 0.6, "lgpl": 0.5, "cc-by-sa": 0.5, "gpl": 0.4, "agpl": 0.3, "cc-by-nd": 0.2, "cc-by-nc": 0.2, "reserved": 0.0,
 }
 
-_TAG = re.compile(rb"spdx-license-identifier[ \t]*:[ \t]*([^\r\n]*)")
+_TAG = re.compile(rb"spdx-license-identifier[ \t]*:((?:(?!spdx-license-identifier)[^\r\n])*)")
 _TOKEN = re.compile(r"[()]|[a-z0-9.+-]+")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 _TAG_WORDS = "spdx license identifier"
@@ -57,6 +57,26 @@ def licence_of(identifier: str) -> str | None:
     return max(names, key=len, default=None)
 
 
+def leading_expression(line: str) -> str:
+    """The longest whole expression that a lower-case line begins with, without what follows it.
+
+    A tag may stand in a comment or before other text: ``mit -->`` gives ``mit``.
+    """
+    tokens: list[str] = []
+    whole, depth, operand = 0, 0, False
+    for found in _TOKEN.finditer(line):
+        token = found[0].strip(".-")
+        # After an operand comes an operator or a closing bracket, and nowhere else.
+        if not token or operand != (token in _BINDS or token == ")") or (token == ")" and not depth):
+            break
+        depth += (token == "(") - (token == ")")
+        operand = token not in _BINDS and token != "("
+        tokens.append(token)
+        if operand and not depth:
+            whole = len(tokens)
+    return " ".join(tokens[:whole])
+
+
 def evaluate(expression: str) -> tuple[set[str], float] | None:
     """The licences in a lower-case expression and how free it leaves a reader; None if it is malformed."""
     output: list[str] = []
@@ -159,7 +179,7 @@ def licences(text: Column) -> Column:
                 else:
                     tagged = True
             for tag in _TAG.findall(data.lower()) if tagged else ():
-                if found := evaluate(tag.decode("utf-8", "replace")):
+                if found := evaluate(leading_expression(tag.decode("utf-8", "replace"))):
                     labels |= found[0]
                     freedom.append(found[1])
             rows.append(

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelstat.llm.licences import evaluate, licences
+from panelstat.llm.licences import evaluate, leading_expression, licences
 from panelstat.llm.packing import choose_cuts, pack
 from panelstat.llm.quality_model import fit
 from panelstat.llm.quality_rules import RULES, apply_rules, rule_order
@@ -92,6 +92,22 @@ def test_licence_expressions():
     assert [evaluate(x) for x in ("", "mit or", "(mit", "mit)", "and")] == [None] * 5
 
 
+def test_licence_tags_with_other_text_on_their_line(spark):
+    # These notices and the name in them are made up for the test.
+    tag = "SPDX-License-Identifier:"
+    texts = {
+        f"<!-- {tag} MIT -->": ("mit", 0.95),
+        f"{tag} MIT Copyright 2020 A. Nobody": ("mit", 0.95),
+        f"{tag} MIT.": ("mit", 0.95),
+        f"({tag} (GPL-2.0-only OR MIT) AND ISC) and more": ("gpl,isc,mit", 0.95),
+        f"/* {tag} GPL-2.0+ */ {tag} MIT": ("gpl,mit", 0.4),
+        f"{tag} -->": ("", 0.0),
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", licences(F.col("text")).alias("x")).collect()
+    assert {r.text: (r.x.labels, r.x.score) for r in rows} == texts
+    assert [leading_expression(x) for x in ("mit or -->", "mit (see below)", "(mit", "or mit")] == ["mit", "mit", "", ""]
+
+
 def test_archive_round_trip(spark):
     long, other = "<p>é\r\n\r\nWARC/1.1\r\n" + "x" * 100, "y" * 100
     pages = [(1, "http://a/1", "short"), (2, "http://a/2", "short"), (5, "http://a/5", long), (3, "http://a/\n3", long), (4, None, other)]
