@@ -138,6 +138,25 @@ def choose_cuts(places: list[int], penalties: list[int], length: int) -> list[in
     return cuts[::-1]
 
 
+def choose_last_cuts(penalties: list[int], length: int) -> list[int]:
+    """The cheapest cuts of the rest of a stream, which is no longer than a sequence.
+
+    ``penalties`` has one entry for every place from 0 to the end.  Sequences
+    whose length is a power of two need no padding; others are filled up to
+    ``length``.
+    """
+    cost, previous = [0] * len(penalties), [0] * len(penalties)
+    for j in range(1, len(penalties)):
+        options = [(cost[j - (1 << k)], j - (1 << k)) for k in range(j.bit_length())]
+        best, previous[j] = min(*options, (length - j, 0))
+        cost[j] = best + penalties[j]
+    cuts, j = [], len(penalties) - 1
+    while j:
+        cuts.append(j)
+        j = previous[j]
+    return cuts[::-1]
+
+
 def _possible_cuts(ids: np.ndarray, ends: np.ndarray, sentence_end: np.ndarray) -> tuple[list[int], list[int]]:
     """Where the stream may be cut, and the penalty of each place."""
     penalty = np.full(len(ids) + 1, -1, dtype=np.int64)
@@ -167,7 +186,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 2) -
 
     Documents keep the order in which the tasks read them, and nothing is
     shuffled.  The rest of a task's stream, shorter than a sequence, is cut
-    into powers of two, which need no padding.
+    into powers of two, which need no padding, at the ends of documents and
+    sentences where that is possible.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
@@ -184,14 +204,16 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 2) -
             data = b"".join(w[3] for w in waiting)
             ids = np.frombuffer(data, dtype="<u4")
             ends = np.cumsum([len(w[3]) // 4 for w in waiting])
-            cuts = choose_cuts(*_possible_cuts(ids, ends, sentence_end), length)
-            rest = cuts.pop() - (cuts[-1] if cuts else 0)
+            places, penalties = _possible_cuts(ids, ends, sentence_end)
+            cuts = choose_cuts(places, penalties, length)
+            until = cuts.pop()
             if last:
                 at = cuts[-1] if cuts else 0
-                for k in reversed(range(rest.bit_length())):
-                    if rest >> k & 1:
-                        at += 1 << k
-                        cuts.append(at)
+                rest = [BROKEN_SENTENCE_PENALTY] * (until - at + 1)
+                for place, penalty in zip(places, penalties, strict=True):
+                    if place >= at:
+                        rest[place - at] = penalty
+                cuts += [at + cut for cut in choose_last_cuts(rest, length)]
             rows: list[tuple] = []
             doc, doc_start, begin = 0, 0, 0
             for cut in cuts:

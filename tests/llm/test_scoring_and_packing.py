@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelstat.llm.licences import evaluate, leading_expression, licences
-from panelstat.llm.packing import choose_cuts, pack
+from panelstat.llm.packing import choose_cuts, choose_last_cuts, pack
 from panelstat.llm.quality_model import fit
 from panelstat.llm.quality_rules import RULES, apply_rules, rule_order
 from panelstat.llm.sharding import assign_shards, lookup_table
@@ -156,6 +156,12 @@ def test_cuts_are_the_cheapest():
             assert cost(choose_cuts(places, penalties, 12)) == min(map(cost, fitting))
 
 
+def test_last_cuts_fall_between_documents():
+    assert choose_last_cuts([48] * 16 + [0] + [48] * 31 + [0], 4096) == [16, 48]
+    assert choose_last_cuts([48] * 4095 + [0], 4096) == [4095]  # one token of padding instead of 12 pieces
+    assert choose_last_cuts([0, 0], 4096) == [1]
+
+
 def test_packing_keeps_every_token_once(spark, documents):
     from tokenizers import Tokenizer
 
