@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from panelstat.llm import (
     decontamination,
+    importance,
     licences,
+    mixing,
     near_duplicates,
     packing,
     quality_model,
@@ -19,6 +21,7 @@ from panelstat.llm import (
     sharding,
     web_archive,
 )
+from panelstat.operators.cohorts import ordered_positions
 from panelstat.session import new_run_folder
 from panelstat.sources.tables import read_table
 
@@ -100,3 +103,22 @@ def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decontamination.benchmark_leaks(
         read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark").select("item_id", "text")
     )
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources, of which every third weighs 1, 2 and 3.
+
+    Sources are counted off by name, the null one last, and share as many words
+    as the corpus has; none is repeated more than three times.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    named = ordered_positions(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
+    weights = named.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight"))
+    return mixing.mix_sources(docs, weights).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A draw of 5 % of the documents, those that read like the benchmark with the highest chance."""
+    return importance.draw_like_target(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
