@@ -184,6 +184,75 @@ def welch_t_test_each(df: DataFrame, values: Sequence[str], cohort: str, alpha:
     return welch_select(m, [measure], alpha)
 
 
+#: Share of a predictor's variance that the others must leave unexplained for it to count as independent of them.
+_INDEPENDENT = 1e-11
+#: Unexplained shares of variance below this are rounding errors of a perfect fit.
+_ROUNDING = 1e-13
+
+
+def _sweep(matrix: Column, pivot: Column, width: int) -> Column:
+    """One step of Gauss-Jordan elimination of a square matrix, given row by row as one array.
+
+    After a step for each predictor, their block holds its inverse, the last
+    column the coefficients and the last cell what stays unexplained.  All cells
+    are NULL once a pivot shows that a predictor depends on earlier ones.
+    """
+    def cell(row: Column, column: Column) -> Column:
+        return F.get(matrix, row * width + column)
+
+    d = F.when(cell(pivot, pivot) > _INDEPENDENT, cell(pivot, pivot))
+
+    def swept(value: Column, place: Column) -> Column:
+        row, column = F.floor(place / width).cast("int"), place % width
+        return (
+            F.when((row == pivot) & (column == pivot), 1 / d)
+            .when(row == pivot, value / d)
+            .when(column == pivot, -value / d)
+            .otherwise(value - cell(row, pivot) * cell(pivot, column) / d)
+        )
+
+    return F.transform(matrix, swept)
+
+
+def linear_regression(df: DataFrame, outcome: str, predictors: Sequence[str]) -> DataFrame:
+    """``(predictor, n, coefficient, std_error, p_value, r_squared)`` of a least-squares fit with intercept.
+
+    Rows with a NULL in any of the columns don't count.  All variables are
+    standardised, so coefficients are in standard deviations and don't depend
+    on units.  The fit needs only the variables' covariances, which come from
+    one mergeable aggregate.  Everything but ``n`` is NULL with no degree of
+    freedom left, a constant variable or linearly dependent predictors, and
+    ``p_value`` also for a coefficient without error.
+    """
+    names = [*predictors, outcome]
+    width = len(names)
+    complete = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(names)]).dropna()
+    pairs = [(i, j) for i in range(width) for j in range(i, width)]
+    moments = complete.agg(F.count("*").alias("n"), *[F.covar_pop(f"v{i}", f"v{j}").alias(f"c{i}_{j}") for i, j in pairs])
+
+    def correlation(i: int, j: int) -> Column:
+        i, j = min(i, j), max(i, j)
+        spread = F.sqrt(F.col(f"c{i}_{i}")) * F.sqrt(F.col(f"c{j}_{j}"))
+        return F.when(spread > 0, F.lit(1.0) if i == j else F.col(f"c{i}_{j}") / spread)
+
+    dof = F.col("n") - width
+    matrix = F.array(*[correlation(i, j) for i in range(width) for j in range(width)])
+    solved = moments.select("n", F.when(dof > 0, matrix).alias("m")).select(
+        "n", F.aggregate(F.sequence(F.lit(0), F.lit(width - 2)), F.col("m"), lambda m, k: _sweep(m, k, width)).alias("m")
+    )
+    left = F.get("m", F.lit(width * width - 1))
+    left = F.when(left.isNotNull(), F.when(left > _ROUNDING, left).otherwise(0.0))
+    rows = [
+        F.struct(F.lit(name).alias("predictor"), F.get("m", F.lit(i * width + width - 1)).alias("coefficient"), F.get("m", F.lit(i * width + i)).alias("inverse"))
+        for i, name in enumerate(predictors)
+    ]
+    fitted = solved.select("n", left.alias("left"), F.inline(F.array(*rows))).select(
+        "predictor", "n", "coefficient", F.sqrt(F.col("left") * F.col("inverse") / F.when(dof > 0, dof)).alias("std_error"), (1 - F.col("left")).alias("r_squared"), dof.alias("dof")
+    )
+    tested = with_student_t_p(fitted.withColumn("t", F.when(F.col("std_error") > 0, F.col("coefficient") / F.col("std_error"))), "t", "dof")
+    return tested.select("predictor", "n", "coefficient", "std_error", "p_value", "r_squared")
+
+
 def rank_sum_test(df: DataFrame, value: str, cohort: str, alpha: float = 0.05) -> DataFrame:
     """One row ``(n_top, n_rest, u, p_superior, z, p_value, p_greater, reject)`` of the Mann-Whitney test.
 

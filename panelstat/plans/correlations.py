@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstat.operators.inference import correlation_matrix, pearson_correlation
+from panelstat.operators.inference import correlation_matrix, linear_regression, pearson_correlation
+from panelstat.operators.quality import parse_decimal_comma
 from panelstat.operators.summaries import correlation_pairs
 from panelstat.plans.probabilities import PROFILE_CTE
 from panelstat.plans.profile import ENTITY, GDP, REGION, TOTAL, profile_of, shared_profile
@@ -30,6 +31,16 @@ MATRIX_VARIABLES = (
     TOTAL,
 )
 
+# What may drive renewable production, all attributes of the country table.
+DRIVERS = (GDP, "population", "area_sq_mi", "pop_density", "literacy_pct")
+
+
+def renewable_driver_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """How renewable production depends on GDP per capita, population, area, density and literacy together."""
+    profile = profile_of(spark, folder)
+    numbers = {c: parse_decimal_comma(F.col(c)) for c in ("pop_density", "literacy_pct")}
+    return linear_regression(profile.withColumns(numbers), TOTAL, DRIVERS)
+
 
 def gdp_correlations(profile: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Pearson r and p of GDP per capita against each source mean, optionally per group."""

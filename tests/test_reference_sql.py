@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from panelstat.plans import cohorts, correlations, distributions, interchange, live, probabilities, profile, quality, report, sampling
+from panelstat.plans import cohorts, correlations, distributions, interchange, live, panel, probabilities, profile, quality, report, sampling
 
 CASES = {
     "energy_profile_build": (profile.energy_profile_build, profile.ENERGY_PROFILE_SQL),
@@ -74,6 +74,8 @@ CASES = {
     "renewable_concentration": (distributions.renewable_concentration, distributions.RENEWABLE_CONCENTRATION_SQL),
     "country_clean_columns": (quality.country_clean_columns, quality.COUNTRY_CLEAN_COLUMNS_SQL),
     "country_csv_roundtrip": (interchange.country_csv_roundtrip, interchange.COUNTRY_CSV_ROUNDTRIP_SQL),
+    "yearly_panel_build": (panel.yearly_panel_build, panel.YEARLY_PANEL_BUILD_SQL),
+    "regional_generation_by_year": (panel.regional_generation_by_year, panel.REGIONAL_GENERATION_BY_YEAR_SQL),
     "profile_incremental_merge": (live.profile_incremental_merge, profile.ENERGY_PROFILE_SQL),
     "streaming_energy_profile": (live.streaming_energy_profile, profile.ENERGY_PROFILE_SQL),
     "streaming_event_probabilities": (live.streaming_event_probabilities, probabilities.SOURCE_EVENT_PROBABILITIES_SQL),
