@@ -100,6 +100,23 @@ def normal_two_sided_p(z: Column) -> Column:
     return clamp(p / F.lit(float(_STEPS_PER_UNIT)), 0.0, 1.0)
 
 
+def chi_square_tail(x: Column, dof: Column) -> Column:
+    """P(X >= x) of the chi-square distribution with ``dof`` (a whole number, 1 or more) degrees of freedom.
+
+    Two more degrees of freedom add one term to the tail, which starts from the
+    normal distribution for odd numbers and from nothing for even ones.
+    """
+    half, odd, terms = x / 2, dof % 2, F.floor(dof / 2)
+
+    def add(total: Column, k: Column) -> Column:
+        power = k + odd / 2
+        return total + F.when(k < terms, F.exp(power * F.log(half) - half - log_gamma(power + 1))).otherwise(0.0)
+
+    start = F.when(odd == 1, normal_two_sided_p(F.sqrt(x))).otherwise(0.0)
+    tail = start + F.aggregate(F.sequence(F.lit(0).cast("long"), terms), F.lit(0.0), add)
+    return F.when(x <= 0, F.lit(1.0)).when(x.isNotNull(), clamp(tail, 0.0, 1.0))
+
+
 def _with_two_sided_p(df: DataFrame, ratio: Column, dof: Column, name: str) -> DataFrame:
     """Adds P(|T| >= t) of Student's t as column ``name``, given ``ratio`` = t / sqrt(dof) >= 0.
 

@@ -10,13 +10,13 @@ more than a name with one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstat.functions.columns import combination_label
-from panelstat.functions.distributions import binomial_pmf, binomial_upper_tail
+from panelstat.functions.distributions import binomial_pmf, binomial_upper_tail, chi_square_tail
 
 # Source events in the order the analysis numbers them (Set1 .. Set5).
 SOURCE_EVENT_ORDER = ("biofuel", "hydro", "wind", "solar", "nuclear")
@@ -183,6 +183,82 @@ def joint_probabilities(df: DataFrame, entity: str, events: Events, min_size: in
     )
 
 
+def _times_tests(p: Column) -> Column:
+    """Each p-value of a small table times the number of those that are no smaller, 1 at most; NULL stays NULL."""
+    everything = Window.partitionBy(F.lit(0))
+    in_order = everything.orderBy(p.asc_nulls_last())
+    factor = F.count(p).over(everything) - F.row_number().over(in_order) + 1
+    return F.when(p.isNotNull(), F.least(F.lit(1.0), factor * p))
+
+
+def independence_tests(df: DataFrame, entity: str, events: Events, min_size: int = 2, alpha: float = 0.05) -> DataFrame:
+    """Chi-square test of every combination of events for independence.
+
+    Returns ``(combination, min_expected, chi_square, dof, p_value, p_adjusted,
+    reject)``.  The events of a combination divide the entities into cells, and
+    independence says how many to expect in each; ``min_expected`` is the
+    smallest such number, and a test with much less than 5 there is rough.
+    ``p_adjusted`` corrects for the number of combinations (Holm), and
+    ``reject`` compares it with ``alpha``.  If an event holds no entity or all,
+    there is nothing to test and these are NULL.
+    """
+    names = _check_combined(events)
+    width = len(names)
+    counts = entity_flags(df, entity, events).groupBy("mask").agg(F.count("*").alias("n"))
+    # At most one row per mask, so all of them fit into one array.
+    table = counts.agg(F.collect_list(F.struct("mask", "n")).alias("masks"))
+
+    def entities(holds: Callable[[Column], Column]) -> Column:
+        return F.aggregate("masks", F.lit(0).cast("long"), lambda total, m: total + F.when(holds(m["mask"]), m["n"]).otherwise(0))
+
+    totals = table.select("masks", entities(lambda m: F.lit(True)).alias("total"), *[entities(lambda m, i=i: m.bitwiseAND(1 << i) != 0).alias(f"n{i}") for i in range(width)])
+    combined = totals.withColumn("combo", F.explode(_combination_masks(width, min_size)))
+    cells = (
+        combined.select("combo", "total", *[f"n{i}" for i in range(width)], F.explode_outer("masks").alias("m"))
+        .withColumn("cell", F.col("m.mask").bitwiseAND(F.col("combo")))
+        .groupBy("combo", "cell", "total", *[f"n{i}" for i in range(width)])
+        .agg(F.sum("m.n").alias("observed"))
+    )
+
+    def over_events(share: Callable[[Column, int], Column]) -> Column:
+        """The product of a share per event of the combination, times the number of entities."""
+        out = F.col("total").cast("double")
+        for i in range(width):
+            there = F.col("combo").bitwiseAND(1 << i) != 0
+            out = out * F.when(there, share(F.try_divide(f"n{i}", "total"), i)).otherwise(1.0)
+        return out
+
+    expected = over_events(lambda p, i: F.when(F.col("cell").bitwiseAND(1 << i) != 0, p).otherwise(1 - p))
+    smallest = over_events(lambda p, i: F.least(p, 1 - p))
+    size = F.bit_count("combo")
+    all_cells = F.pow(F.lit(2), size).cast("int")
+    summed = (
+        cells.select("combo", "total", "observed", expected.alias("expected"), smallest.alias("smallest"))
+        .groupBy("combo", "total", "smallest")
+        .agg(
+            F.sum(F.try_divide((F.col("observed") - F.col("expected")) ** 2, F.col("expected"))).alias("met"),
+            F.sum("expected").alias("expected"),
+            F.count("*").alias("cells"),
+        )
+        # Cells without entities add what is expected in them.
+        .withColumn("empty", F.when(F.col("cells") < all_cells, F.col("total") - F.col("expected")).otherwise(0.0))
+        .select(
+            "combo",
+            F.when(F.col("total") > 0, F.col("smallest")).alias("min_expected"),
+            F.when(F.col("smallest") > 0, F.col("met") + F.col("empty")).alias("chi_square"),
+            (all_cells - size - 1).cast("int").alias("dof"),
+        )
+    )
+    tested = summed.withColumn("p_value", chi_square_tail(F.col("chi_square"), F.col("dof"))).withColumn("raised", _times_tests(F.col("p_value")))
+    # No adjusted value falls below that of a smaller p-value.
+    up_to = Window.partitionBy(F.lit(0)).orderBy(F.col("p_value").asc_nulls_last())
+    adjusted = F.when(F.col("p_value").isNotNull(), F.max("raised").over(up_to))
+    return tested.withColumn("p_adjusted", adjusted).select(
+        combination_label(F.col("combo"), width).alias("combination"),
+        "min_expected", "chi_square", "dof", "p_value", "p_adjusted", (F.col("p_adjusted") <= alpha).alias("reject"),
+    )
+
+
 def event_combinations(df: DataFrame, entity: str, events: Events, min_size: int = 2) -> DataFrame:
     """``(combination, entity)``: members of every combination of ``min_size`` or more events."""
     names = _check_combined(events)

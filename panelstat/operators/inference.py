@@ -184,6 +184,49 @@ def welch_t_test_each(df: DataFrame, values: Sequence[str], cohort: str, alpha:
     return welch_select(m, [measure], alpha)
 
 
+def _settled(value: Column, scale: Column) -> Column:
+    """``value``, or 0 where it is only the rounding error of a difference of numbers as large as ``scale``."""
+    return F.when(F.abs(value) > scale * 1e-12, value).when(value.isNotNull(), 0.0)
+
+
+def welch_without_each(df: DataFrame, entity: str, value: str, cohort: str, alpha: float = 0.05) -> DataFrame:
+    """Welch's test and the ratio of means with the rows of one entity left out, for every entity in turn.
+
+    Returns ``(entity, n_top, n_rest, ratio, t, p_value, changes_result)``, the
+    last telling whether the test then decides otherwise than over all rows.
+    Means and variances can be taken apart as they can be merged, so each
+    entity's own are taken out of the whole, and no test reads the rows again.
+    Rows with a NULL cohort don't count.
+    """
+    rows = df.where(F.col(cohort).isNotNull())
+    moments = welch_aggregates(F.col(value), F.col(cohort))
+    whole = rows.agg(*moments).withColumns({"spread_top": F.col("var_top"), "spread_rest": F.col("var_rest")})
+    whole = welch_select(whole, ["spread_top", "spread_rest"], alpha)
+    own = rows.groupBy(entity).agg(*moments)
+    # One row, so every task can have it.
+    both = own.join(F.broadcast(whole.toDF(*[f"all_{c}" for c in whole.columns])))
+
+    def left(side: str) -> list[Column]:
+        n, all_n = F.col(f"n_{side}"), F.col(f"all_n_{side}")
+        rest = all_n - n
+        mean, apart = F.col(f"all_mean_{side}"), F.coalesce(F.col(f"mean_{side}") - F.col(f"all_mean_{side}"), F.lit(0.0))
+        shift = apart * F.try_divide(n, rest)
+        spread = F.coalesce(F.col(f"all_spread_{side}"), F.lit(0.0)) * (all_n - 1)
+        own_spread = F.coalesce(F.col(f"var_{side}"), F.lit(0.0)) * F.greatest(n - 1, F.lit(0))
+        without = spread - own_spread - apart * shift * all_n
+        return [
+            rest.alias(f"n_{side}"),
+            _settled(mean - shift, F.abs(mean) + F.abs(shift)).alias(f"mean_{side}"),
+            F.when(rest > 1, F.greatest(_settled(without, spread), F.lit(0.0)) / (rest - 1)).alias(f"var_{side}"),
+        ]
+
+    tests = welch_select(both.select(entity, "all_reject", *left("top"), *left("rest")), [entity, "all_reject"], alpha)
+    return tests.select(
+        entity, "n_top", "n_rest", F.try_divide("mean_top", "mean_rest").alias("ratio"), "t", "p_value",
+        (F.col("reject") != F.col("all_reject")).alias("changes_result"),
+    )
+
+
 #: Share of a predictor's variance that the others must leave unexplained for it to count as independent of them.
 _INDEPENDENT = 1e-11
 #: Unexplained shares of variance below this are rounding errors of a perfect fit.

@@ -8,13 +8,15 @@ time, a number that the calendar bounds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstat.functions.columns import nan_to_null
-from panelstat.functions.distributions import normal_two_sided_p
 
 
 def latest_values(df: DataFrame, keys: Sequence[str], measures: Sequence[str], loaded: str) -> DataFrame:
@@ -60,11 +62,41 @@ def fill_gaps(yearly: DataFrame, entity: Sequence[str], year: str, measures: Seq
     return sides.select(*entity, year, *filled, sum(n_filled[1:], n_filled[0]).alias("n_filled"))
 
 
-def _middle(values: Column) -> Column:
-    """The median of an array; the mean of the middle two if their number is even."""
-    in_order, n = F.sort_array(values), F.size(values)
-    low, high = F.get(in_order, F.floor((n - 1) / 2).cast("int")), F.get(in_order, F.floor(n / 2).cast("int"))
-    return low + (high - low) / 2
+_PAIRS_AT_ONCE = 1 << 22
+
+
+def _pair_statistics(years: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For series of equal length, one per row: median slope, rises less falls, and the latter's two-sided p-value."""
+    n = years.shape[1]
+    i, j = np.triu_indices(n, 1)
+    slopes = (values[:, j] - values[:, i]) / (years[:, j] - years[:, i])
+    equal = (values[:, :, None] == values[:, None, :]).sum(axis=2)
+    s = np.sign(slopes).sum(axis=1)
+    # Each of m equal values takes its part of m (m - 1) (2 m + 5) from the variance, which is 0 only where s is.
+    variance = (n * (n - 1) * (2 * n + 5) - ((equal - 1) * (2 * equal + 5)).sum(axis=1)) / 18
+    z = (np.abs(s) - 1) / np.sqrt(np.where(s == 0, 1, variance))
+    return np.median(slopes, axis=1), s, np.where(s == 0, 1.0, [math.erfc(x / math.sqrt(2)) for x in z])
+
+
+def _trend(points: Column) -> Column:
+    """Slope, rises less falls, and p-value of each series; as arrays, since a row has hundreds of pairs of points."""
+
+    @F.arrow_udf("struct<slope:double,s:long,p_value:double>")
+    def over_pairs(points: pa.Array) -> pa.Array:
+        sizes = points.value_lengths().to_numpy(zero_copy_only=False)
+        first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+        years, values = (points.flatten().field(k).to_numpy(zero_copy_only=False).astype(np.float64) for k in (0, 1))
+        slope, s, p = np.zeros((3, len(points)))
+        for n in np.unique(sizes[sizes > 1]):
+            rows = np.flatnonzero(sizes == n)
+            for part in np.array_split(rows, -(-len(rows) * int(n) ** 2 // _PAIRS_AT_ONCE)):
+                at = first[part][:, None] + np.arange(n)
+                slope[part], s[part], p[part] = _pair_statistics(years[at], values[at])
+        none = sizes < 2
+        columns = [pa.array(slope, mask=none), pa.array(s.astype(np.int64), mask=none), pa.array(p, mask=none)]
+        return pa.StructArray.from_arrays(columns, ["slope", "s", "p_value"])
+
+    return over_pairs(points)
 
 
 def yearly_trends(yearly: DataFrame, entity: Sequence[str], year: str, measures: Sequence[str]) -> DataFrame:
@@ -82,23 +114,4 @@ def yearly_trends(yearly: DataFrame, entity: Sequence[str], year: str, measures:
 
     years = yearly.groupBy(*entity).agg(F.sort_array(F.collect_list(F.struct(year, *measures))).alias("years"))
     series = years.select(*entity, F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), points(m).alias("points")) for m in measures])))
-
-    def to_later(point: Column, index: Column) -> Column:
-        later = F.slice("points", index + 2, F.size("points"))
-        return F.transform(later, lambda q: (q["value"] - point["value"]) / (q["year"] - point["year"]))
-
-    # An array can't be sliced beyond its end in one go with an empty rest, so the last point is left out.
-    slopes = F.flatten(F.transform(F.slice("points", 1, F.greatest(F.size("points") - 1, F.lit(0))), to_later))
-    equal = F.transform("points", lambda p: F.size(F.filter("points", lambda q: q["value"] == p["value"])).cast("double"))
-    counted = series.select(
-        *entity, "measure", F.size("points").alias("n"), slopes.alias("slopes"),
-        # Each of m equal values adds its part of m (m - 1) (2 m + 5).
-        F.aggregate(equal, F.lit(0.0), lambda total, m: total + (m - 1) * (2 * m + 5)).alias("ties"),
-    )
-    s = F.aggregate("slopes", F.lit(0).cast("long"), lambda total, x: total + F.signum(x).cast("long"))
-    tested = counted.select(*entity, "measure", "n", "ties", F.when(F.col("n") > 1, _middle(F.col("slopes"))).alias("slope"), F.when(F.col("n") > 1, s).alias("s"))
-    n = F.col("n").cast("double")
-    spread = F.sqrt((n * (n - 1) * (2 * n + 5) - F.col("ties")) / 18)
-    z = F.when(F.col("s") != 0, (F.abs("s") - 1) / spread)
-    p = F.when(F.col("s") == 0, F.lit(1.0)).otherwise(normal_two_sided_p(z))
-    return tested.select(*entity, "measure", "n", "slope", "s", p.alias("p_value"))
+    return series.select(*entity, "measure", F.size("points").alias("n"), _trend(F.col("points")).alias("t")).select(*entity, "measure", "n", "t.*")

@@ -15,7 +15,14 @@ from panelstat.operators.cohorts import (
     kth_largest_value,
     top_k_split,
 )
-from panelstat.operators.inference import rank_sum_test, welch_aggregates, welch_select, welch_t_test, welch_t_test_each
+from panelstat.operators.inference import (
+    rank_sum_test,
+    welch_aggregates,
+    welch_select,
+    welch_t_test,
+    welch_t_test_each,
+    welch_without_each,
+)
 from panelstat.operators.summaries import box_outliers, box_summary
 from panelstat.plans.correlations import student_t_p_sql
 from panelstat.plans.probabilities import PROFILE_CTE
@@ -74,6 +81,11 @@ def top20_rank_sum_test(spark: SparkSession, folder: str) -> DataFrame:
     return rank_sum_test(split, TOTAL, "is_top")
 
 
+def top20_test_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort test and the ratio of means without each entity in turn; the cohorts stay as they are."""
+    return welch_without_each(split_of(shared_profile(spark, folder)), ENTITY, TOTAL, "is_top")
+
+
 def top20_welch_test_each_source(spark: SparkSession, folder: str) -> DataFrame:
     """Welch's test of the top-20 GDP cohort against the rest for each source mean and the total."""
     profile = shared_profile(spark, folder)

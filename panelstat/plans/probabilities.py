@@ -81,6 +81,11 @@ def event_combination_probabilities(spark: SparkSession, folder: str) -> DataFra
     return ev.joint_probabilities(profile_of(spark, folder), ENTITY, ev.source_events())
 
 
+def event_independence_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether source events are independent of each other: a chi-square test of every combination."""
+    return ev.independence_tests(profile_of(spark, folder), ENTITY, ev.source_events())
+
+
 def event_combination_members(spark: SparkSession, folder: str) -> DataFrame:
     """The entities in each combination of two or more source events."""
     return ev.event_combinations(profile_of(spark, folder), ENTITY, ev.source_events())

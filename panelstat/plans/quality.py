@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstat.operators import quality as q
+from panelstat.operators.names import closest_names
 from panelstat.operators.prepare import PROFILE_KEYS, kept_panel
 from panelstat.plans.probabilities import PROFILE_CTE
 from panelstat.plans.profile import profile_of
@@ -83,6 +84,26 @@ def country_key_from_names(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(keys.withColumn("agrees", agrees), f"{new_run_folder(spark, 'country_keys')}/keys")
 
 
+def misspelt_country_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of the panel that no country has, the countries spelt most like them, and the id these suggest.
+
+    Names are compared as in :func:`country_key_from_names`, up to two edits
+    apart.  ``suggested_id`` is for review, and NULL unless all matches share one id.
+    """
+    ids = read_table(spark, folder, "country").select(F.lower(F.trim("country_name")).alias("match"), "id").distinct()
+    panel = read_table(spark, folder, "energy").select(F.lower(F.trim("country")).alias("name")).where("name is not null").distinct()
+    known = ids.select(F.col("match").alias("name")).distinct()
+    unknown = panel.join(known, "name", "left_anti")
+    near = write_table(closest_names(unknown, known), f"{new_run_folder(spark, 'closest_names')}/near")
+    found = near.select("name", F.explode("matches").alias("match")).join(ids, "match").groupBy("name").agg(F.collect_set("id").alias("ids"))
+    suggested = found.select("name", F.when(F.size("ids") == 1, F.get("ids", F.lit(0))).alias("suggested_id"))
+    return (
+        unknown.join(near, "name", "left")
+        .join(suggested, "name", "left")
+        .select("name", "distance", F.coalesce("matches", F.array().cast("array<string>")).alias("matches"), "suggested_id")
+    )
+
+
 def region_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Map region keys and profile codes that match nothing on the other side."""
     regions = read_table(spark, folder, "map_regions")
@@ -186,6 +207,16 @@ SELECT name, coalesce(name_ids, []) AS name_ids, panel_ids, CASE WHEN len(name_i
        CASE WHEN len(name_ids) = 1 THEN panel_ids = name_ids END AS agrees
 FROM e LEFT JOIN c USING (name)"""
 
+MISSPELT_COUNTRY_NAMES_SQL = """
+WITH c AS (SELECT DISTINCT lower(trim(country_name, ' ')) AS match, id FROM country),
+e AS (SELECT DISTINCT lower(trim(country, ' ')) AS name FROM energy WHERE country IS NOT NULL),
+u AS (SELECT name FROM e WHERE name NOT IN (SELECT match FROM c WHERE match IS NOT NULL)),
+d AS (SELECT name, match, id, levenshtein(name, match) AS distance FROM u, c WHERE abs(length(name) - length(match)) <= 2),
+n AS (SELECT * FROM d WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY name))
+SELECT name, CAST(any_value(distance) AS INTEGER) AS distance, list_sort(coalesce(list(DISTINCT match) FILTER (match IS NOT NULL), [])) AS matches,
+       CASE WHEN count(DISTINCT id) = 1 THEN any_value(id) END AS suggested_id
+FROM u LEFT JOIN n USING (name) GROUP BY name"""
+
 REGION_COVERAGE_SQL = f"""WITH {PROFILE_CTE},
 m AS (SELECT su_a3 AS key, count(*) AS n FROM map_regions GROUP BY 1),
 q AS (SELECT iso_code AS key, count(*) AS n FROM p GROUP BY 1)

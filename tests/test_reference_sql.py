@@ -74,6 +74,7 @@ CASES = {
     "renewable_concentration": (distributions.renewable_concentration, distributions.RENEWABLE_CONCENTRATION_SQL),
     "country_clean_columns": (quality.country_clean_columns, quality.COUNTRY_CLEAN_COLUMNS_SQL),
     "country_csv_roundtrip": (interchange.country_csv_roundtrip, interchange.COUNTRY_CSV_ROUNDTRIP_SQL),
+    "misspelt_country_names": (quality.misspelt_country_names, quality.MISSPELT_COUNTRY_NAMES_SQL),
     "yearly_panel_build": (panel.yearly_panel_build, panel.YEARLY_PANEL_BUILD_SQL),
     "regional_generation_by_year": (panel.regional_generation_by_year, panel.REGIONAL_GENERATION_BY_YEAR_SQL),
     "profile_incremental_merge": (live.profile_incremental_merge, profile.ENERGY_PROFILE_SQL),
