@@ -12,7 +12,7 @@ from panelstat.llm.graph import connected_components
 from panelstat.llm.near_duplicates import keep_one_of_each, near_duplicates
 from panelstat.llm.queries import documents_without_repeats
 from panelstat.llm.repeated_chunks import remove_repeated_chunks
-from panelstat.llm.repeated_passages import affected_documents, remove_repeated_passages
+from panelstat.llm.repeated_passages import remove_repeated_passages
 
 DOCS = "doc_id long, text string, lang string, text_id string, class_id int, removed_spans int"
 _WORDS = [a + b for a in "ba ce di fo gu".split() for b in ["n", "rta", "lé", "st", "moo", "xi", "que"]]
@@ -118,8 +118,7 @@ def test_repeated_passages_go_from_all_but_the_first(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in got) == sorted(
         [(1, rows[0][1]), (2, rows[1][1]), (3, f"{own[3]}\n{short}"), (4, ""), (4, ""), (0, "End."), (5, ""), (6, "")]
     )
-    changed = affected_documents(table(spark, rows)).collect()
-    assert {(r.doc_id, tuple(r.first_doc_ids)) for r in changed} == {(3, (2,)), (4, (2,)), (None, (2,))}
+    assert {(r.doc_id, tuple(r.first_doc_ids)) for r in got if r.removed_spans} == {(3, (2,)), (4, (2,)), (None, (2,))}
 
 
 def test_passages_query_returns_every_document(spark, sf0001):
@@ -148,6 +147,35 @@ def test_passages_that_begin_or_end_inside_a_sentence_go(spark):
     assert 45 <= len(got[500].split()) < 100
 
 
+def word_runs(text, n):
+    words = re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text.lower())
+    return [tuple(words[k : k + n]) for k in range(len(words) - n + 1)]
+
+
+def test_no_long_run_is_left_twice_and_nothing_else_goes(spark, sf0001):
+    """Against all runs of words: what goes is in a run that another place has, and no run of 50 is left in two texts."""
+    rng = random.Random(11)
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    blocks = [prose(rng, rng.randrange(48, 90)) for _ in range(12)]
+    for k in range(60):
+        texts[1000 + k] = " ".join(x for _ in range(3) for x in (prose(rng, rng.randrange(25)), rng.choice(blocks)))
+    texts[2000] = " ".join(f"w{k}" for k in range(300_000)) + " " + blocks[0]
+    got = {r.doc_id: r for r in remove_repeated_passages(table(spark, list(texts.items()))).collect()}
+    assert set(got) == set(texts)
+    seen, places = {}, Counter(x for t in texts.values() for x in word_runs(t, 45))
+    for doc, r in got.items():
+        for x in set(word_runs(r.text, 50)):
+            assert seen.setdefault(x, doc) == doc or len(set(x)) < 5, (doc, seen[x])
+        covered = set()
+        for k, x in enumerate(word_runs(texts[doc], 45)):
+            if places[x] > 1:
+                covered.update(range(k, k + 45))
+        data = texts[doc].encode()
+        at = [m.end() for m in re.finditer(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", data)]
+        for a, b in r.removed_spans or []:
+            assert all(k in covered for k, end in enumerate(at) if a < end <= b), doc
+
+
 def test_repeated_lines_go_wherever_they_stand(spark):
     rng = random.Random(4)
     lines = [prose(rng, 8) for _ in range(60)]
