@@ -62,7 +62,7 @@ class _Words:
 
     def _sentence_runs(self, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and end word of the shortest runs of sentences with enough words, onward and back from each."""
-        closes = np.append(opens[1:], len(self.starts))
+        closes = np.append(opens[1:], len(self.starts))[: len(opens)]
         ahead = np.searchsorted(closes, opens + self.min_words)
         back = np.searchsorted(opens, closes - self.min_words, side="right") - 1
         here = np.arange(len(opens))

@@ -202,6 +202,26 @@ def test_every_shared_run_of_two_lines_goes(spark):
     assert {r.doc_id: [x for x in r.text.splitlines() if x] for r in got} == expected
 
 
+def test_lines_go_only_in_runs_of_enough_words(spark):
+    """Against all runs of lines, in made-up code and prose with repeated lines."""
+    rng = random.Random(12)
+    lines = ["  }", "}", "", "return x;", "# part", *[prose(rng, n) for n in (3, 5, 8, 8, 12, 20, 40)]]
+    blocks = [[rng.choice(lines) for _ in range(rng.randrange(2, 12))] for _ in range(15)]
+    rows = [(k, "\n".join(x for _ in range(3) for x in [f"own line {k} {rng.random()}", *rng.choice(blocks)])) for k in range(80)]
+    rows += [(100, "int a(int b) {\n  if (b) {\n    b++;\n  }\n}"), (101, "int c(int d) {\n  for (;;) {\n    d--;\n  }\n}"), (102, "x\n" * 200_000)]
+    solid = {k: [x for x in t.split("\n") if x] for k, t in rows[:-1]}
+    places = Counter(tuple(x[a:b]) for x in solid.values() for a in range(len(x)) for b in range(a + 2, len(x) + 1))
+    got = {r.doc_id: r for r in remove_repeated_chunks(table(spark, rows)).collect()}
+    assert got[100].text == rows[80][1] and got[101].text == rows[81][1] and len(got[102].text) < 100
+    for doc, before in solid.items():
+        left = Counter(x for x in got[doc].text.split("\n") if x)
+        runs = [(a, b) for a in range(len(before)) for b in range(a + 2, len(before) + 1) if places[tuple(before[a:b])] > 1 and len(" ".join(before[a:b]).split()) >= 15]
+        covered = Counter(before[k] for k in {k for a, b in runs for k in range(a, b)})
+        assert not (Counter(before) - left) - covered
+    kept = Counter(tuple(x[a : a + 2]) for x in ([x for x in r.text.split("\n") if x] for d, r in got.items() if d < 100) for a in range(len(x) - 1))
+    assert all(n == 1 for run, n in kept.items() if len(" ".join(run).split()) >= 30)
+
+
 def test_leaks_are_found_with_their_edits(spark):
     rng = random.Random(2)
     items = [(k, prose(rng, 30)) for k in range(20)] + [(90, "short"), (91, None), (None, prose(rng, 30))]
