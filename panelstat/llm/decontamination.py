@@ -11,6 +11,8 @@ of edits.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,11 @@ from panelstat.sources.tables import write_table
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARACTERS = 8_000_000
 Q = 10
+#: Shorter q-grams tell apart most of what shares only a long phrase with an item.
+SHORT_Q = 7
 _FILTER_BITS = 22
+#: Matches of q-grams that are looked at together, which bounds a task's memory.
+PART_MATCHES = 1_000_000
 
 _LEAKS = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 
@@ -52,6 +58,7 @@ class _Index:
         # Short items allow fewer edits, so that a q-gram at least must be shared.
         self.edits = np.maximum(0, np.minimum((size * max_edits).astype(np.int64), (size - Q) // Q))
         self.needed = size - Q + 1 - self.edits * Q
+        self.short = [window_hashes(item.astype(np.uint64), SHORT_Q) for item in self.items]
         grams = [window_hashes(item.astype(np.uint64), Q) for item in self.items]
         owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams])
@@ -62,16 +69,40 @@ class _Index:
         self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.maybe[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All q-grams of the characters that an item has too: position, item, position in the item."""
+    def may_stand_in(self, i: int, grams: np.ndarray) -> bool:
+        """Whether a text with these (sorted) short q-grams has as many of an item's as its edits leave."""
+        own = self.short[i]
+        there = grams[np.minimum(np.searchsorted(grams, own), len(grams) - 1)] == own if len(grams) else own[:0]
+        return int(there.sum()) >= len(own) - int(self.edits[i]) * SHORT_Q
+
+    def shared(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The q-grams of the characters that an item has too: position, item, position in the item.
+
+        A phrase that many items have can stand in a text many times, so they
+        come in parts of about ``PART_MATCHES``.  Parts overlap by more than the
+        longest item: each place where an item may stand is whole in one of them.
+        """
         grams = window_hashes(codes.astype(np.uint64), Q)
         at = np.flatnonzero(self.maybe[grams >> np.uint64(64 - _FILTER_BITS)])
         i = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         same = self.grams[i] == grams[at]
         at, i = at[same], i[same]
-        n = self.count[i]
-        entry = np.repeat(self.first[i] - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
-        return np.repeat(at, n), self.owner[entry], self.place[entry]
+        first, count, owner, place = self.first, self.count, self.owner, self.place
+        if count[i].sum() > PART_MATCHES:
+            # Most items that share a common phrase with the texts can't stand in any of them.
+            there = _short_grams(codes)
+            kept = np.array([self.may_stand_in(k, there) for k in range(len(self.items))])[owner]
+            count = np.add.reduceat(kept.astype(np.int64), first)
+            first, owner, place = np.cumsum(count) - count, owner[kept], place[kept]
+        matches = np.concatenate(([0], np.cumsum(count[i])))
+        reach = max(map(len, self.items)) + 4 * int(self.edits.max()) + Q
+        begin = 0
+        while begin < len(at):
+            end = max(int(np.searchsorted(matches, matches[begin] + PART_MATCHES)), int(np.searchsorted(at, at[begin] + 2 * reach)))
+            part, n = i[begin:end], count[i[begin:end]]
+            entry = np.repeat(first[part] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            yield np.repeat(at[begin:end], n), owner[entry], place[entry]
+            begin = int(np.searchsorted(at, at[end] - reach)) if end < len(at) else end
 
 
 def align(item: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int, int]:
@@ -96,33 +127,52 @@ def align(item: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int
     return int(cost[last]), low + len(item) + last
 
 
+def _short_grams(codes: np.ndarray) -> np.ndarray:
+    return np.unique(window_hashes(codes.astype(np.uint64), SHORT_Q))
+
+
 def _leaks(index: _Index, codes: np.ndarray, at: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """Text, item, first and end character, and edits of every leak in a slice of texts."""
-    place, item, inside = index.shared(codes)
-    row = np.searchsorted(at, place, side="right") - 1
-    whole = place + Q <= at[row + 1]
-    place, item, inside, row = place[whole], item[whole], inside[whole], row[whole]
-    diagonal = place - inside - at[row] + len(codes) + max(map(len, index.items))
-    step = 2 * index.edits[item] + 1
-    band = diagonal // step
-    # Each q-gram counts for its own band and the one before it, which overlaps it.
-    keys = np.stack((np.tile(row, 2), np.tile(item, 2), np.concatenate((band, band - 1)), np.tile(inside, 2)))
-    keys = keys[:, np.lexsort(keys[::-1])]
-    fresh = np.concatenate(([True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)))[: keys.shape[1]]
-    keys = keys[:, fresh]
-    begins = np.flatnonzero(np.concatenate(([True], (keys[:3, 1:] != keys[:3, :-1]).any(axis=0)))[: keys.shape[1]])
-    hits = np.diff(np.append(begins, keys.shape[1]))
-    enough = hits >= index.needed[keys[1, begins]]
+    longest = max(map(len, index.items))
+    origin = len(codes) + longest
+    # Bands are as many as the widths of those of items without edits.
+    bands = 2 * origin + 2
+    candidates: dict[tuple[int, int, int], int] = {}
+    for place, item, inside in index.shared(codes):
+        row = np.searchsorted(at, place, side="right") - 1
+        whole = place + Q <= at[row + 1]
+        place, item, inside, row = place[whole], item[whole], inside[whole], row[whole]
+        band = (place - inside - at[row] + origin) // (2 * index.edits[item] + 1)
+        # Each q-gram counts for its own band and the one before it, which overlaps it.
+        key = np.concatenate((band, band - 1)) + bands * np.tile(item + len(index.items) * row, 2)
+        kinds, which, hits = np.unique(key, return_inverse=True, return_counts=True)
+        needed = index.needed[kinds // bands % len(index.items)]
+        # A q-gram of the item that occurs twice in a band counts once.
+        some = np.flatnonzero((hits >= needed)[which])
+        pairs = np.unique(which[some] * longest + np.tile(inside, 2)[some])
+        hits = np.bincount(pairs // longest, minlength=len(kinds))
+        for k in np.flatnonzero(hits >= needed):
+            rest, b = divmod(int(kinds[k]), bands)
+            r, i = divmod(rest, len(index.items))
+            candidates[r, i, b] = max(candidates.get((r, i, b), 0), int(hits[k]))
     found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-    for k in sorted(np.flatnonzero(enough), key=lambda k: -hits[k]):
-        r, i, b = (int(x) for x in keys[:3, begins[k]])
+    grams: dict[int, np.ndarray] = {}
+    for r, i, _ in candidates:
+        if r not in grams:
+            grams[r] = _short_grams(codes[at[r] : at[r + 1]])
+    possible = {(r, i) for r, i in {c[:2] for c in candidates} if index.may_stand_in(i, grams[r])}
+    for r, i, b in sorted((c for c in candidates if c[:2] in possible), key=lambda c: (-candidates[c], c)):
         edits, step = int(index.edits[i]), 2 * int(index.edits[i]) + 1
-        low = b * step - len(codes) - max(map(len, index.items))
+        low = b * step - origin
         known = found.setdefault((r, i), [])
         if any(low - step <= start < low + 3 * step for start, _, _ in known):
             continue
         text, wanted = codes[at[r] : at[r + 1]], index.items[i]
-        cost, end = align(wanted, text, low, 2 * step)
+        begin = max(0, low - edits)
+        if not index.may_stand_in(i, _short_grams(text[begin : max(begin, low + 2 * step + edits + len(wanted))])):
+            continue
+        # A passage may leave the band on either side by as many diagonals as it has edits.
+        cost, end = align(wanted, text, low - edits, 2 * step + 2 * edits)
         if cost <= edits:
             # The same alignment from the end backwards finds where the passage starts.
             _, back = align(wanted[::-1], text[:end][::-1], -edits, 2 * edits + 1)
@@ -177,16 +227,12 @@ def benchmark_leaks(
     characters is searched for in several passes, so tasks hold one block at a
     time.  Null and empty texts have no leaks; repeated rows have theirs each.
     """
-    found = [
-        docs.select("doc_id", F.inline(leaks_of(F.col("text"), ids, items, max_edits)))
-        for ids, items in _blocks(benchmark, min_characters, block)
-    ]
-    if not found:
-        return docs.select("doc_id").limit(0).selectExpr("doc_id", "0L item_id", "0 start", "0 end", "0 edits")
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    folder = new_run_folder(docs.sparkSession, "benchmark-leaks")
+    found = docs.select("doc_id").limit(0).selectExpr("doc_id", "0L item_id", "0 start", "0 end", "0 edits")
+    for k, (ids, items) in enumerate(_blocks(benchmark, min_characters, block)):
+        # Written one by one, so that no job or plan holds more than one block.
+        found = found.union(write_table(docs.select("doc_id", F.inline(leaks_of(F.col("text"), ids, items, max_edits))), f"{folder}/block-{k}"))
+    return found
 
 
 def without_leaks(

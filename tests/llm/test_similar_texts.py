@@ -4,15 +4,19 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from panelstat.llm import decontamination
 from panelstat.llm.decontamination import benchmark_leaks, without_leaks
 from panelstat.llm.graph import connected_components
 from panelstat.llm.near_duplicates import keep_one_of_each, near_duplicates
 from panelstat.llm.queries import documents_without_repeats
 from panelstat.llm.repeated_chunks import remove_repeated_chunks
 from panelstat.llm.repeated_passages import remove_repeated_passages
+from panelstat.llm.text_arrays import text_bytes
 
 DOCS = "doc_id long, text string, lang string, text_id string, class_id int, removed_spans int"
 _WORDS = [a + b for a in "ba ce di fo gu".split() for b in ["n", "rta", "lé", "st", "moo", "xi", "que"]]
@@ -242,6 +246,39 @@ def test_leaks_are_found_with_their_edits(spark):
         assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {11, 12, 13, 15}
 
 
+def fewest_edits(item, text):
+    """Edits between an item and the part of a text most like it, by the full table of distances."""
+    row = np.zeros(len(text) + 1, dtype=int)
+    steps, codes = np.arange(len(text) + 1), np.array([ord(c) for c in text])
+    for i, c in enumerate(item, 1):
+        row = np.concatenate(([i], np.minimum(row[1:] + 1, row[:-1] + (codes != ord(c)))))
+        row = np.minimum.accumulate(row - steps) + steps
+    return int(row.min())
+
+
+@pytest.mark.parametrize("part", [400, 1_000_000])
+def test_leaks_equal_full_alignment(monkeypatch, part):
+    """Items and texts share phrases, and each item stands in some text with more and more edits."""
+    monkeypatch.setattr(decontamination, "PART_MATCHES", part)
+    rng = random.Random(13)
+    opening = "which of these statements about it is true "
+    items = [opening + " ".join(rng.choice(_WORDS) for _ in range(rng.randrange(8, 30))) for _ in range(25)]
+    texts = [opening * 40]
+    for item in items:
+        for edits in (0, 1, 3, 6, 9, 14):
+            broken = list(item)
+            for _ in range(edits):
+                broken[rng.randrange(len(broken))] = rng.choice(["", "q", "qq"])
+            texts.append(" ".join([rng.choice(_WORDS), "".join(broken), opening, rng.choice(_WORDS)]))
+    index = decontamination._Index(list(range(25)), items, 0.06)
+    data, at = text_bytes(pa.array(texts))
+    codes, ends, _ = decontamination._characters(data, at)
+    got = {(r, i): cost for r, i, _, _, cost in decontamination._leaks(index, codes, ends)}
+    plain = ["".join(map(chr, codes[a:b])) for a, b in zip(ends, ends[1:])]
+    expected = {(r, i): fewest_edits(item, t) for r, t in enumerate(plain) for i, item in enumerate(items)}
+    assert got == {k: v for k, v in expected.items() if v <= index.edits[k[1]]} and len(got) > 60
+
+
 def test_empty_tables(spark):
     empty, benchmark = table(spark, []), spark.createDataFrame([(1, "x" * 100)], "item_id long, text string")
     assert near_duplicates(empty).count() == keep_one_of_each(empty).count() == 0
