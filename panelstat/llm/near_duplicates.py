@@ -215,7 +215,15 @@ def near_duplicates(
     A null, empty or wordless text resembles nothing, not even another one: it
     has 0 links and is its own class.  Repeated rows count as copies.  A null
     doc_id takes part like any other but names a class only where all are null.
+    Too few ``trees`` for the ``target_recall`` are an error.
     """
+
+    def chance(depth: int) -> float:
+        """Of two texts just similar enough to share a prefix in some tree."""
+        return 1 - (1 - threshold**depth) ** trees
+
+    if chance(1) < target_recall:
+        raise ValueError(f"{trees} trees can't find {target_recall} of the links at a similarity of {threshold}; use more")
     spark = docs.sparkSession
     folder = new_run_folder(spark, "near-duplicates")
     signed = write_table(
@@ -237,7 +245,8 @@ def near_duplicates(
         )
         links = write_table(_verified(candidates, width, threshold, trees, depth), f"{folder}/links-{depth}")
         found, expected = links.agg(F.sum("found"), F.sum("expected")).first()
-        if not found or found >= target_recall * expected:
+        # Without any link there is nothing to estimate from, but links may still lie below this depth.
+        if found >= target_recall * expected if found else chance(depth) >= target_recall:
             break
     linked = links.groupBy("text_id").agg(F.sum("links").alias("links"))
     classes = connected_components(links.select("text_id", "root"))

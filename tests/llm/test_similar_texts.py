@@ -102,6 +102,19 @@ def test_components_of_paths_and_loops(spark):
     assert sorted(map(tuple, got)) == sorted([(k, 1) for k in range(1, 31)] + [(k, 40) for k in (40, 50, 60)])
 
 
+def test_links_below_the_longest_prefix_are_found(spark):
+    """Pairs of texts with a similarity of about 0.59, of which long prefixes find none."""
+    rng = random.Random(14)
+    rows = []
+    for k in range(0, 24, 2):
+        words = prose(rng, 100).split()
+        rows += [(k, " ".join(words)), (k + 1, " ".join(words[:74] + prose(rng, 26).split()))]
+    with pytest.raises(ValueError, match="trees"):
+        near_duplicates(table(spark, rows), threshold=0.5, trees=2)
+    found = near_duplicates(table(spark, rows), threshold=0.5, trees=12, levels=8).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {k: (k - k % 2, 1) for k in range(24)}
+
+
 def test_repeated_passages_go_from_all_but_the_first(spark):
     rng = random.Random(8)
     passage = prose(rng, 60)
