@@ -42,8 +42,10 @@ NOTICES = {
 #: How freely a text under each licence may be used, from 0 to 1.
 FREEDOM = {
     "public-domain": 1.0, "cc0": 1.0, "mit": 0.95, "isc": 0.95, "bsd": 0.95, "apache": 0.9, "cc-by": 0.85,
-    "mpl": 0.6, "epl": 0.6, "lgpl": 0.5, "cc-by-sa": 0.5, "gpl": 0.4, "agpl": 0.3, "cc-by-nd": 0.2, "cc-by-nc": 0.2, "reserved": 0.0,
+    "mpl": 0.6, "epl": 0.6, "lgpl": 0.5, "cc-by-sa": 0.5, "gpl": 0.4, "agpl": 0.3, "cc-by-nd": 0.2, "cc-by-nc": 0.2, "other": 0.1, "reserved": 0.0,
 }
+#: The label of identifiers that none of the others fits: a licence, but one to look up.
+OTHER = "other"
 
 _TAG = re.compile(rb"spdx-license-identifier[ \t]*:((?:(?!spdx-license-identifier)[^\r\n])*)")
 _TOKEN = re.compile(r"[()]|[a-z0-9.+-]+")
@@ -51,10 +53,10 @@ _BINDS = {"or": 1, "and": 2, "with": 3}
 _TAG_WORDS = "spdx license identifier"
 
 
-def licence_of(identifier: str) -> str | None:
-    """The label of an identifier such as ``gpl-2.0-or-later``: the longest label that it starts with."""
+def licence_of(identifier: str) -> str:
+    """The label of an identifier such as ``gpl-2.0-or-later``: the longest label that it starts with, else ``other``."""
     names = [name for name in FREEDOM if identifier == name or identifier.startswith((f"{name}-", f"{name}+"))]
-    return max(names, key=len, default=None)
+    return max(names, key=len, default=OTHER)
 
 
 def leading_expression(line: str) -> str:
@@ -103,7 +105,7 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
             return None
         if token not in _BINDS:
             label = licence_of(token)
-            values.append(({label} if label else set(), FREEDOM.get(label, 0.0)))
+            values.append(({label}, FREEDOM[label]))
             continue
         if len(values) < 2:
             return None

@@ -89,6 +89,7 @@ def test_licence_expressions():
     assert evaluate("mit or gpl-3.0-only and cc0-1.0") == ({"mit", "gpl", "cc0"}, 0.95)
     assert evaluate("(mit or gpl-3.0-only) and gpl-2.0-only with classpath-exception-2.0")[1] == pytest.approx(0.5)
     assert evaluate("cc-by-nc-4.0") == ({"cc-by-nc"}, 0.2)
+    assert evaluate("artistic-2.0 and mit with some-exception") == ({"other", "mit"}, 0.1)
     assert [evaluate(x) for x in ("", "mit or", "(mit", "mit)", "and")] == [None] * 5
 
 
