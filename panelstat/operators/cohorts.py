@@ -30,7 +30,7 @@ def join_groups(df: DataFrame, groups: DataFrame, by: Sequence[str], how: str =
 def kth_largest(df: DataFrame, column: str, k: int = 20) -> DataFrame:
     """One row ``(k, n_values, cutoff)``: the value at position k of the non-NULL values sorted
     descending, repeats counted; NULL with fewer than k values."""
-    top = df.where(F.col(column).isNotNull()).select(column).orderBy(F.col(column).desc()).limit(k)
+    top = sort_descending(df.where(F.col(column).isNotNull()).select(column), column).limit(k)
     cutoff = top.agg(F.when(F.count(F.lit(1)) == k, F.min(column))).scalar()
     return df.agg(F.count(F.col(column)).alias("n_values")).select(
         F.lit(k).cast("int").alias("k"),

@@ -77,21 +77,6 @@ def filter_threshold(df: DataFrame, column: str, op: str, value: object) -> Data
     return df.where(getattr(col_of(column), _COMPARISONS[op])(F.lit(value)))
 
 
-def group_means(df: DataFrame, keys: Sequence[str], measures: Sequence[str], prefix: str = "avg_") -> DataFrame:
-    """Mean of each measure per key (NaN as NULL); 0 when all values are NULL."""
-    return df.groupBy(*keys).agg(
-        *[zero_if_null(F.avg(nan_to_null(m))).alias(f"{prefix}{m}") for m in measures]
-    )
-
-
-def mean_row_total(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
-                   name: str = "renewable_electricity") -> DataFrame:
-    """Per key, the mean of the row-wise sum over rows where every measure is present; 0 when
-    there is no such row. It is not the sum of the means."""
-    total = row_total([nan_to_null(m) for m in measures])
-    return df.groupBy(*keys).agg(zero_if_null(F.avg(total)).alias(name))
-
-
 def group_aggregates(
     df: DataFrame,
     keys: Sequence[str],

@@ -100,11 +100,12 @@ def keyed_sample(df: DataFrame, key: str, fraction: Column | float, seed: int =
     return df.where(key_hash_unit(F.col(key), seed) < frac)
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: str | None = None) -> DataFrame:
+def bernoulli_sample(df: DataFrame, fraction: Column | float, seed: int, key: str | None = None) -> DataFrame:
     """Keep each row with probability ``fraction`` (capped at 1). With ``key``, the repeatable
-    keyed form; without, Spark's seeded sample, which depends on the partitioning."""
+    keyed form, whose fraction may be a column; without, Spark's seeded sample, which depends
+    on the partitioning."""
     if key is not None:
-        return keyed_sample(df, key, F.least(F.lit(1.0), F.lit(float(fraction))), seed)
+        return keyed_sample(df, key, fraction, seed)
     return df.sample(False, min(1.0, float(fraction)), seed)
 
 

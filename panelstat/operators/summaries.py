@@ -101,11 +101,7 @@ def histogram(df: DataFrame, value: str, bins: int = 36) -> DataFrame:
     no rows when there are no values."""
     v = F.col(value).cast("double")
     stats = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
-    w = (hi - lo) / F.lit(float(bins))
-    raw = F.lit(1) + F.floor((v - lo) / w)
-    cls = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.lit(bins), F.greatest(F.lit(1), raw)))
-    counts = df.where(v.isNotNull()).groupBy(cls.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = equal_width_bins(df.where(v.isNotNull()).select(value), value, bins).groupBy("bin").agg(F.count(F.lit(1)).alias("n_rows"))
     edges = stats.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "hi"
     )

@@ -23,6 +23,7 @@ from panelstat.operators.inference import (
     welch_t_test_each,
     welch_without_each,
 )
+from panelstat.operators.prepare import filter_threshold, select_columns
 from panelstat.operators.summaries import box_outliers, box_summary
 from panelstat.plans.correlations import student_t_p_sql
 from panelstat.plans.probabilities import PROFILE_CTE
@@ -55,7 +56,7 @@ def gdp_top20_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_top20_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each profile row marked top-20 GDP cohort, rest, or neither (NULL GDP)."""
-    return split_of(shared_profile(spark, folder)).select(*SPLIT_COLUMNS, "is_top")
+    return split_of(shared_profile(spark, folder)).transform(select_columns, [*SPLIT_COLUMNS, "is_top"])
 
 
 def top20_gdp_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +129,8 @@ def top20_renewable_box_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top20_renewable_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Top-20 cohort rows whose total lies outside the cohort's box-plot fences."""
-    top = split_of(shared_profile(spark, folder)).where(F.col("is_top")).select(*SPLIT_COLUMNS)
+    profile = shared_profile(spark, folder)
+    top = select_columns(filter_threshold(profile, GDP, ">=", kth_largest_value(profile, GDP, K)), SPLIT_COLUMNS)
     return box_outliers(top, TOTAL)
 
 

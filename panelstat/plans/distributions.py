@@ -159,7 +159,7 @@ WHERE renewable_electricity < q1 - 1.5 * (q3 - q1) OR renewable_electricity > q3
 RENEWABLE_TOTAL_HISTOGRAM_SQL = f"""WITH {PROFILE_CTE},
 st AS (SELECT min(renewable_electricity) AS lo, max(renewable_electricity) AS hi FROM p),
 b AS (SELECT CASE WHEN hi = lo THEN 1
-                  ELSE least(36, greatest(1, 1 + floor((renewable_electricity - lo) / ((hi - lo) / 36)))) END AS bin
+                  ELSE least(36, greatest(1, 1 + floor(36 * (renewable_electricity - lo) / (hi - lo)))) END AS bin
       FROM p, st),
 c AS (SELECT CAST(bin AS INTEGER) AS bin, count(*) AS n FROM b GROUP BY 1)
 SELECT CAST(r.bin AS INTEGER) AS bin, lo + (r.bin - 1) * ((hi - lo) / 36) AS bin_low, lo + r.bin * ((hi - lo) / 36) AS bin_high,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstat.operators import events as ev
-from panelstat.operators.sampling import compare_sample, key_hash_unit, keyed_sample, sample_fraction, sample_probabilities, sample_size, sample_size_grid
+from panelstat.operators.sampling import bernoulli_sample, compare_sample, key_hash_unit, sample_fraction, sample_probabilities, sample_size, sample_size_grid
 from panelstat.plans.probabilities import PROFILE_CTE, event_rows_sql, flags_sql
 from panelstat.plans.profile import ENTITY, REGION, TOTAL, profile_of, shared_profile
 from panelstat.session import new_run_folder
@@ -36,7 +36,7 @@ def fraction_of(profile: DataFrame) -> Column:
 
 def sample_of(profile: DataFrame, seed: int = SEED) -> DataFrame:
     """Profile rows kept by the keyed hash of (seed, country_id) below the computed fraction."""
-    return keyed_sample(profile, "country_id", fraction_of(profile), seed)
+    return bernoulli_sample(profile, fraction_of(profile), seed, key="country_id")
 
 
 def renewable_sample_size(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,18 +163,17 @@ def test_lgamma_sanity(spark):
 
 
 def test_small_operators(spark, profile):
-    from panelstat.operators.prepare import filter_threshold, group_means, mean_row_total
+    from panelstat.operators.prepare import filter_threshold, group_aggregates
     from panelstat.operators.sampling import compare_sample, sample_probabilities
     from panelstat.sources.views import query_views
     from tests.fixtures import golden_tables
 
     energy, _ = golden_tables(spark)
     kept = energy.where("ano >= 2000 AND country_id = 2")
-    means = group_means(kept, ["country_id"], ["nuclear_electricity", "hydro_electricity"]).first()
+    sources = [f"{s}_electricity" for s in ("biofuel", "hydro", "nuclear", "solar", "wind")]
+    means = group_aggregates(kept, ["country_id"], sources).first()
     assert means["avg_nuclear_electricity"] == 0.0 and means["avg_hydro_electricity"] == 10.0
-    total = mean_row_total(kept, ["country_id"], ["biofuel_electricity", "hydro_electricity", "nuclear_electricity",
-                                                  "solar_electricity", "wind_electricity"]).first()
-    assert total["renewable_electricity"] == 10.0
+    assert means["renewable_electricity"] == 10.0
     assert filter_threshold(profile, "gdp_per_capita", ">=", 30000).count() == 3
     assert filter_threshold(profile, "gdp_per_capita", "<", 30000).count() == 5
     probs = sample_probabilities(profile, "country_name", ev.source_events(), 0.25, 42, "country_id").collect()
