@@ -203,8 +203,8 @@ def welch_without_each(df: DataFrame, entity: str, value: str, cohort: str, alph
     whole = rows.agg(*moments).withColumns({"spread_top": F.col("var_top"), "spread_rest": F.col("var_rest")})
     whole = welch_select(whole, ["spread_top", "spread_rest"], alpha)
     own = rows.groupBy(entity).agg(*moments)
-    # One row, so every task can have it.
-    both = own.join(F.broadcast(whole.toDF(*[f"all_{c}" for c in whole.columns])))
+    all_rows = whole.select(F.struct(*[F.col(c).alias(f"all_{c}") for c in whole.columns])).scalar()
+    both = own.withColumn("__whole", all_rows).select("*", "__whole.*")
 
     def left(side: str) -> list[Column]:
         n, all_n = F.col(f"n_{side}"), F.col(f"all_n_{side}")
