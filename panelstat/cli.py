@@ -20,6 +20,7 @@ from panelstat.plans import (
     generation,
     interchange,
     live,
+    panel,
     probabilities,
     profile,
     quality,
@@ -28,7 +29,7 @@ from panelstat.plans import (
 )
 from panelstat.sources.delimited import write_delimited
 
-MODULES = (profile, probabilities, correlations, cohorts, distributions, sampling, quality, interchange, report, generation, live)
+MODULES = (profile, probabilities, correlations, cohorts, distributions, sampling, quality, interchange, report, generation, panel, live)
 
 
 def questions() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

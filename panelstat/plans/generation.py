@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstat.functions.columns import nan_to_null
+from panelstat.operators.clusters import similar_groups
 from panelstat.operators.inference import pearson_correlation
 from panelstat.operators.prepare import PROFILE_KEYS, group_aggregates, join_dimension, kept_panel
 from panelstat.plans.profile import ENERGY_PROFILE_SQL, MEASURES, TOTAL, profile_of
@@ -16,6 +17,7 @@ from panelstat.sources.tables import read_table
 from panelstat.streaming.profile import group_sum_aggregates
 
 FOSSIL_SOURCES = ("coal", "gas", "oil")
+MIX_CLUSTERS = 6
 
 
 def fossil_share_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +40,21 @@ def fossil_share_profile(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select(*profile_of(spark, folder).columns, *[f"{s}_share" for s in (*FOSSIL_SOURCES, "fossil")])
 
 
+def energy_mix_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Six clusters of entities whose electricity comes from similar sources.
+
+    ``shares`` are those of biofuel, hydro, nuclear, solar, wind, coal, gas and
+    oil in their total, each taken as its mean over the years.  Entities that
+    make no electricity are left out.
+    """
+    sources = (*RENEWABLE_MEASURES, *[f"{s}_electricity" for s in FOSSIL_SOURCES])
+    means = [F.col(f"avg_{s}") for s in sources]
+    groups = group_aggregates(kept_panel(read_table(spark, folder, "energy")), PROFILE_KEYS, sources)
+    mix = groups.withColumn("total", reduce(Column.__add__, means)).where("total > 0")
+    shares = mix.select(*PROFILE_KEYS, F.array(*[m / F.col("total") for m in means]).alias("shares"))
+    return similar_groups(shares, PROFILE_KEYS, "shares", MIX_CLUSTERS, len(sources))
+
+
 def per_capita_generation_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, Pearson's r of GDP and electricity generation, both per inhabitant.
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from panelstat.operators.panel import fill_gaps, latest_values, yearly_trends
 from panelstat.operators.prepare import PROFILE_KEYS, kept_panel
+from panelstat.operators.within import within_regression
 from panelstat.session import new_run_folder
+from panelstat.sources.schemas import RENEWABLE_SOURCES
 from panelstat.sources.tables import read_table, write_table
 
 SOURCES = ("biofuel", "hydro", "nuclear", "solar", "wind", "coal", "gas", "oil")
@@ -62,6 +64,19 @@ def entity_generation_trends(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_trends(delivered_values(spark, folder), PROFILE_KEYS, "ano", GENERATION)
 
 
+def gdp_effect_within_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether entities make more renewable electricity per inhabitant in their richer years, by source.
+
+    Electricity is in MWh and GDP in thousands, both per inhabitant.  Lasting
+    differences between entities, and years that were special everywhere, don't
+    count; nor do interpolated values.
+    """
+    people = F.when(F.col("population") > 0, F.col("population"))
+    made = {s: (F.col(f"{s}_electricity") / people * 1e6).alias(s) for s in RENEWABLE_SOURCES}
+    yearly = delivered_values(spark, folder).select(*PROFILE_KEYS, "ano", (F.col("gdp") / people / 1000).alias("gdp"), *made.values())
+    return within_regression(yearly, PROFILE_KEYS, "ano", RENEWABLE_SOURCES, "gdp").withColumnRenamed("outcome", "source")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the tables energy and country.
 # ---------------------------------------------------------------------------

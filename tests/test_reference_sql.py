@@ -77,6 +77,7 @@ CASES = {
     "misspelt_country_names": (quality.misspelt_country_names, quality.MISSPELT_COUNTRY_NAMES_SQL),
     "yearly_panel_build": (panel.yearly_panel_build, panel.YEARLY_PANEL_BUILD_SQL),
     "regional_generation_by_year": (panel.regional_generation_by_year, panel.REGIONAL_GENERATION_BY_YEAR_SQL),
+    "energy_report_history": (live.energy_report_history, live.ENERGY_REPORT_HISTORY_SQL),
     "profile_incremental_merge": (live.profile_incremental_merge, profile.ENERGY_PROFILE_SQL),
     "streaming_energy_profile": (live.streaming_energy_profile, profile.ENERGY_PROFILE_SQL),
     "streaming_event_probabilities": (live.streaming_event_probabilities, probabilities.SOURCE_EVENT_PROBABILITIES_SQL),
