@@ -99,13 +99,27 @@ def measured(docs: DataFrame) -> DataFrame:
     return held.withColumns({name: F.col(f"measures.{name}") for name in names}).drop("measures")
 
 
-def rule_order(sample: DataFrame, rules: dict[str, str]) -> list[str]:
-    """Names of ``rules``, by rejected texts per second on ``sample``, best first."""
+def rule_order(sample: DataFrame, rules: dict[str, str], repeats: int = 25) -> list[str]:
+    """Names of ``rules``, by rejected texts per second on ``sample``, best first.
+
+    A rule's cost is the time that it adds to a job over ``repeats`` copies of
+    the sample, so that starting a job doesn't count.  The first job, which also
+    warms up, is not timed.
+    """
+    copies = sample.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def timed(condition: str) -> tuple[float, int]:
+        began = time.perf_counter()
+        rejected = copies.agg(F.count_if(F.expr(condition))).first()[0]
+        return time.perf_counter() - began, rejected
+
+    timed("text is null")
+    idle = timed("text is null")[0]
     worth = {}
     for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.where(rule).count()
-        worth[name] = rejected / (time.perf_counter() - began)
+        seconds, rejected = timed(rule)
+        # Less than a millisecond can't be told from none.
+        worth[name] = rejected / max(seconds - idle, 0.001)
     return sorted(rules, key=lambda name: -worth[name])
 
 

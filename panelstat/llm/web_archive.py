@@ -6,10 +6,11 @@ to find out which is which; payloads go straight from the input into the
 archive.  Reading resolves revisits by joining their headers to the responses.
 
 Archives are written and read by Spark's own text source, so they may lie in
-any store Spark reaches, and large files are read in parts.  All records of an
-archive name its ``warcinfo`` id in their first header line.  Such an id is new
-for each archive, so no payload holds that line, and a reader finds the records
-by it without reading a file from its start.
+any store Spark reaches.  A compressed file can only be read from its start, so
+files hold a limited number of records; uncompressed ones are read in parts.
+All records name the archive's ``warcinfo`` record, which has a file of its own,
+in their first header line.  Its id is new for each archive, so no payload holds
+that line, and a reader finds the records by it.
 """
 
 from __future__ import annotations
@@ -68,39 +69,64 @@ def with_revisits(pages: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     )
 
 
+def _record_id(*parts: Column) -> Column:
+    """A record id that depends on ``parts``."""
+    digest = F.sha2(F.concat_ws("/", *parts), 256)
+    groups = [F.substring(digest, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *groups), F.lit(">"))
+
+
 def _header(name: str, value: Column) -> Column:
     """One header line, or nothing where the value is null."""
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit(_BREAK)), F.lit(""))
 
 
-def write_archive(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", compression: str = "gzip") -> str:
+def write_archive(
+    records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", compression: str = "gzip", records_per_file: int = 10_000
+) -> str:
     """Write the rows of :func:`with_revisits` as WARC files in a new ``folder``; returns the archive's id.
 
-    Revisit records have no payload.  Line breaks in an address are written as
-    ``%0D`` and ``%0A``.  ``date`` is the capture time that all records state.
+    Every record holds the head of an HTTP response; revisits have nothing after
+    it.  Line breaks in an address are written as ``%0D`` and ``%0A``.  ``date``
+    is the capture time that all records state.  Rows that repeat a page's id
+    and payload share a record id.
     """
     archive = str(uuid.uuid4())
     revisit = F.col("record_type") == "revisit"
+    size = F.octet_length("payload").cast("string")
+    head = F.concat(F.lit(f"HTTP/1.1 200 OK{_BREAK}"), _header("Content-Type", F.lit("text/html; charset=utf-8")), _header("Content-Length", size), F.lit(_BREAK))
     body = F.when(revisit, F.lit("")).otherwise(F.col("payload"))
-    identity = F.sha2(F.concat_ws("/", F.lit(archive), F.col("page_id").cast("string"), "payload_digest", "url"), 256)
-    parts = [F.substring(identity, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    page, original = (F.col(c).cast("string") for c in ("page_id", "refers_to"))
     address = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     record = F.concat(
         F.lit(_opening(archive)),
         _header("WARC-Type", F.col("record_type")),
-        _header("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))),
+        _header("WARC-Record-ID", _record_id(F.lit(archive), page, F.col("payload_digest"))),
         _header("WARC-Date", F.lit(date)),
         _header("WARC-Target-URI", address),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("payload_digest"))),
         _header("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
-        _header("Page-ID", F.col("page_id").cast("string")),
-        _header("Refers-To-Page-ID", F.col("refers_to").cast("string")),
-        _header("Content-Type", F.lit("text/html; charset=utf-8")),
-        _header("Content-Length", F.octet_length(body).cast("string")),
+        _header("WARC-Refers-To", F.when(revisit, _record_id(F.lit(archive), original, F.col("payload_digest")))),
+        _header("Page-ID", page),
+        _header("Refers-To-Page-ID", original),
+        _header("Content-Type", F.lit("application/http; msgtype=response")),
+        _header("Content-Length", (F.octet_length(head) + F.octet_length(body)).cast("string")),
         F.lit(_BREAK),
+        head,
         body,
     )
-    records.select(record.alias("value")).write.option("lineSep", _BREAK * 2).option("compression", compression).text(folder)
+    about = f"software: panelstat{_BREAK}format: WARC File Format 1.1{_BREAK}"
+    fields = {
+        "WARC-Type": "warcinfo",
+        "WARC-Record-ID": f"<urn:uuid:{archive}>",
+        "WARC-Date": date,
+        "Content-Type": "application/warc-fields",
+        "Content-Length": str(len(about)),
+    }
+    info = _BREAK.join(["WARC/1.1", *[f"{name}: {value}" for name, value in fields.items()], "", about])
+    rows = records.select(record.alias("value")).union(records.sparkSession.range(1).select(F.lit(info)))
+    written = rows.write.option("lineSep", _BREAK * 2).option("compression", compression)
+    written.option("maxRecordsPerFile", records_per_file).text(folder)
     return archive
 
 
@@ -114,15 +140,17 @@ def read_archive(spark: SparkSession, folder: str, archive: str) -> DataFrame:
     """
     split = spark.read.option("lineSep", _opening(archive)).text(folder).where("value != ''")
     end = F.expr(f"position('{_BREAK * 2}' in value)")
+    # The payload follows the head of the HTTP response, which follows the record's own.
+    head_end = F.expr(f"locate('{_BREAK * 2}', value, position('{_BREAK * 2}' in value) + 4)")
     header = F.concat(F.lit(_BREAK), F.substring("value", F.lit(1), end + 1))
     fields = {
         name: F.nullif(F.regexp_extract(header, rf"\r\n{field}: ([^\r\n]*)", 1), F.lit("")).cast(kind)
         for name, (field, kind) in _FIELDS.items()
     }
-    rest = F.octet_length("value") - F.octet_length(F.substring("value", F.lit(1), end + 3))
+    rest = F.octet_length("value") - F.octet_length(F.substring("value", F.lit(1), head_end + 3))
     # The record ends with two line breaks, which aren't part of the payload.
     body = F.substring(F.col("value").cast("binary"), F.octet_length("value") - rest + 1, rest - 4).cast("string")
-    records = split.select(*(value.alias(name) for name, value in fields.items()), body.alias("body"))
+    records = split.select(*(value.alias(name) for name, value in fields.items()), body.alias("body")).where("record_type != 'warcinfo'")
     own = records.select(
         "page_id",
         "url",

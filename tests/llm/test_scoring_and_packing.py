@@ -1,5 +1,6 @@
 """Quality model and rules, licences, archives, sharding and packing."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -7,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -68,6 +70,13 @@ def test_rule_order_puts_idle_rules_last(spark, documents):
     assert set(rule_order(apply_rules(documents.limit(50)), RULES)) == set(RULES)
 
 
+def test_rules_are_ordered_by_cost_not_only_by_rejections(spark, documents):
+    sample = documents.select("text").limit(200).cache()
+    rules = {"slow": "length(sha2(repeat(text, 20), 512)) > 0", "quick": "length(text) % 2 = 0"}
+    assert sample.where(rules["quick"]).count() < sample.count()
+    assert rule_order(sample, rules) == ["quick", "slow"]
+
+
 def test_licences(spark):
     texts = {
         "Released under the MIT License. MIT, license!": ("mit", "mit", 2, 3, 5),
@@ -127,6 +136,39 @@ def test_archive_round_trip(spark):
     assert sorted([(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, r.payload) for r in got], key=order) == sorted(expected, key=order)
 
 
+def plain_records(folder):
+    """Headers and block of every record, found by the stated lengths alone."""
+    for path in Path(folder).glob("*.gz"):
+        data = gzip.decompress(path.read_bytes())
+        while data:
+            head, data = data.split(b"\r\n\r\n", 1)
+            version, *lines = head.decode().split("\r\n")
+            headers = dict(line.split(": ", 1) for line in lines)
+            size = int(headers["Content-Length"])
+            assert version == "WARC/1.1" and data[size : size + 4] == b"\r\n\r\n"
+            yield headers, data[:size]
+            data = data[size + 4 :]
+
+
+def test_archives_can_be_walked_by_record_lengths(spark):
+    html = ["é\r\n\r\n" * 50, "é\r\n\r\n" * 50, "short", None, "\r\n"]
+    table = spark.createDataFrame([(k, f"http://a/{k}", h) for k, h in enumerate(html)], "page_id long, url string, html string")
+    folder = new_run_folder(spark, "archive-test")
+    archive = write_archive(with_revisits(table), folder, records_per_file=2)
+    records = list(plain_records(folder.removeprefix("file:")))
+    (info,) = [h for h, _ in records if h["WARC-Type"] == "warcinfo"]
+    pages = {int(h["Page-ID"]): (h, block) for h, block in records if h is not info}
+    assert len(records) == 6 and info["WARC-Record-ID"] == f"<urn:uuid:{archive}>"
+    assert {h["WARC-Warcinfo-ID"] for h, _ in pages.values()} == {info["WARC-Record-ID"]}
+    assert len({h["WARC-Record-ID"] for h, _ in records}) == 6
+    assert pages[1][0]["WARC-Type"] == "revisit" and pages[1][0]["WARC-Refers-To"] == pages[0][0]["WARC-Record-ID"]
+    for k, (headers, block) in pages.items():
+        head, payload = block.split(b"\r\n\r\n", 1)
+        assert head.startswith(b"HTTP/1.1 200 OK\r\n") and payload == (b"" if k == 1 else (html[k] or "").encode())
+    none = new_run_folder(spark, "archive-test")
+    assert read_archive(spark, none, write_archive(with_revisits(table.limit(0)), none)).collect() == []
+
+
 def test_shards_share_slots_evenly_and_move_little(spark):
     shards = [f"s{k}" for k in range(20)]
     table = lookup_table(shards, 10_007)
