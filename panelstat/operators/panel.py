@@ -38,28 +38,25 @@ def fill_gaps(yearly: DataFrame, entity: Sequence[str], year: str, measures: Seq
     straight line between the nearest known ones on either side, and stays NULL
     where one side has none.  ``n_filled`` counts the interpolated values of a row.
     """
-    forward = Window.partitionBy(*entity).orderBy(year)
-    until = F.coalesce(F.lead(year).over(forward) - 1, F.col(year))
-    every = yearly.withColumn("__until", until).select(
-        *entity, F.explode(F.sequence(year, "__until")).alias("__year"), year, *measures
-    )
-    here = F.col("__year") == F.col(year)
-    every = every.select(*entity, F.col("__year").alias(year), *[F.when(here, F.col(m)).alias(m) for m in measures])
-
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    back = Window.partitionBy(*entity).orderBy(F.col(year).desc()).rowsBetween(*so_far)
-    forward = forward.rowsBetween(*so_far)
-    known = {m: F.when(F.col(m).isNotNull(), F.struct(F.col(year).alias("year"), F.col(m).alias("value"))) for m in measures}
-    sides = every.select("*", *[F.last(k, ignorenulls=True).over(forward).alias(f"__{m}_before") for m, k in known.items()])
-    sides = sides.select("*", *[F.last(k, ignorenulls=True).over(back).alias(f"__{m}_after") for m, k in known.items()])
+    # Neighbours are looked up before rows are added, and all in one order, so that only the delivered values are sorted.
+    order = Window.partitionBy(*entity).orderBy(year)
+    so_far, later = order.rowsBetween(Window.unboundedPreceding, Window.currentRow), order.rowsBetween(1, Window.unboundedFollowing)
+    neighbours = []
+    for m in measures:
+        known = F.when(F.col(m).isNotNull(), F.col(year))
+        neighbours += [F.last(c, ignorenulls=True).over(so_far).alias(f"__{m}_{k}_before") for k, c in (("year", known), ("value", F.col(m)))]
+        neighbours += [F.first(c, ignorenulls=True).over(later).alias(f"__{m}_{k}_after") for k, c in (("year", known), ("value", F.col(m)))]
+    until = F.coalesce(F.lead(year).over(order) - 1, F.col(year)).alias("__until")
+    every = yearly.select(*entity, year, *measures, until, *neighbours).withColumn("__year", F.explode(F.sequence(year, "__until")))
+    delivered = {m: (F.col("__year") == F.col(year)) & F.col(m).isNotNull() for m in measures}
 
     def between(measure: str) -> Column:
-        a, b = F.col(f"__{measure}_before"), F.col(f"__{measure}_after")
-        return a["value"] + (b["value"] - a["value"]) * (F.col(year) - a["year"]) / (b["year"] - a["year"])
+        (a, u), (b, v) = ([F.col(f"__{measure}_{k}_{side}") for k in ("year", "value")] for side in ("before", "after"))
+        return u + (v - u) * (F.col("__year") - a) / (b - a)
 
-    filled = [F.when(F.col(m).isNull(), between(m)).otherwise(F.col(m)).alias(m) for m in measures]
-    n_filled = [(F.col(m).isNull() & F.col(f"__{m}_before").isNotNull() & F.col(f"__{m}_after").isNotNull()).cast("int") for m in measures]
-    return sides.select(*entity, year, *filled, sum(n_filled[1:], n_filled[0]).alias("n_filled"))
+    filled = [F.when(delivered[m], F.col(m)).otherwise(between(m)).alias(m) for m in measures]
+    n_filled = [(~delivered[m] & F.col(f"__{m}_year_before").isNotNull() & F.col(f"__{m}_year_after").isNotNull()).cast("int") for m in measures]
+    return every.select(*entity, F.col("__year").alias(year), *filled, sum(n_filled[1:], n_filled[0]).alias("n_filled"))
 
 
 _PAIRS_AT_ONCE = 1 << 22

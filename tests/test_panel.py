@@ -68,6 +68,15 @@ def test_an_entity_in_two_regions_counts_once_in_the_world(spark):
     assert rows[None, 2003, "wind"].share == pytest.approx(6 / 7) and rows[None, 2006, "wind"].share is None
 
 
+def test_gaps_are_filled_with_one_sort(spark, capsys):
+    few = spark.createDataFrame([(1, 2000, 1.0), (1, 2003, 4.0)], "id int, year int, v double")
+    filled = fill_gaps(few, ["id"], "year", ["v"])
+    assert sorted(map(tuple, filled.collect())) == [(1, 2000, 1.0, 0), (1, 2001, 2.0, 1), (1, 2002, 3.0, 1), (1, 2003, 4.0, 0)]
+    capsys.readouterr()
+    filled.explain()
+    assert capsys.readouterr().out.count("- Sort [") == 1
+
+
 def plain_trend(points):
     n = len(points)
     if n < 2:
