@@ -17,47 +17,53 @@ from panelstat.streaming.profile import day_start, utc_day
 from panelstat.streaming.state import PartitionedVersionedTable
 
 
-def _changes(rows: DataFrame, within: Sequence[str], content: Column) -> DataFrame:
-    """``rows`` without those whose content equals that of the row before."""
-    order = Window.partitionBy(*within).orderBy("valid_from")
-    before = F.lag(F.struct(content.alias("row"))).over(order)
-    changed = before.isNull() | ~before["row"].eqNullSafe(content)
-    return rows.withColumn("__changed", changed).where("__changed").drop("__changed")
+#: Deliveries of one record in a batch from which they are thinned out before they meet.
+MANY_DELIVERIES = 100_000
 
 
-def new_versions(deliveries: DataFrame, keys: Sequence[str], loaded: str, first: str) -> DataFrame:
-    """Deliveries that differ from the one before, with their time as ``valid_from``.
+def _versions(deliveries: DataFrame, keys: Sequence[str], first: str) -> DataFrame:
+    """Deliveries whose content differs from that of the one before.
 
-    Rows of a key with the same time are one delivery, for which the row with
-    the largest ``first`` stands, then with the largest other columns in order.
-    A key with very many deliveries is thinned out month by month before its
-    rows meet, as most deliveries repeat what is known.
+    Rows of a key with the same ``valid_from`` are one delivery, for which the
+    row with the largest ``first`` stands, then with the largest other columns
+    in order.
     """
-    values = [c for c in deliveries.columns if c not in (*keys, loaded)]
+    values = [c for c in deliveries.columns if c not in (*keys, "valid_from", "version")]
     ordered = F.struct(first, *[c for c in values if c != first])
-    one = deliveries.groupBy(*keys, F.col(loaded).alias("valid_from")).agg(F.max(ordered).alias("row"))
-    monthly = one.withColumn("__month", F.trunc("valid_from", "month"))
-    fewer = _changes(monthly, [*keys, "__month"], F.col("row")).drop("__month")
-    return _changes(fewer, keys, F.col("row")).select(*keys, *[F.col(f"row.{c}").alias(c) for c in values], "valid_from")
+    one = deliveries.groupBy(*keys, "valid_from").agg(F.max(ordered).alias("row"), F.max("version").alias("version"))
+    before = F.lag(F.struct("row")).over(Window.partitionBy(*keys).orderBy("valid_from"))
+    changed = one.withColumn("__changed", before.isNull() | ~before["row"].eqNullSafe(F.col("row"))).where("__changed")
+    return changed.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values], "version", "valid_from")
 
 
-def merge_versions(history: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``history`` with the rows of :func:`new_versions` added and the versions that they replace closed.
+def _thinned_out(deliveries: DataFrame, keys: Sequence[str], first: str) -> DataFrame:
+    """``deliveries``, where records with very many lose those that repeat the one before in the same month."""
+    record = F.xxhash64(*keys)
+    counts = deliveries.groupBy(record.alias("record")).count()
+    busy = [row["record"] for row in counts.where(F.col("count") > MANY_DELIVERIES).collect()]
+    if not busy:
+        return deliveries
+    monthly = deliveries.where(record.isin(busy)).withColumn("__month", F.trunc("valid_from", "month"))
+    return deliveries.where(~record.isin(busy)).unionByName(_versions(monthly, [*keys, "__month"], first).drop("__month"))
 
-    ``fresh`` must be later than all that was merged before.  ``version``
-    counts from 1 within a key, and ``valid_to`` is NULL for the newest.
+
+def merge_versions(history: DataFrame, deliveries: DataFrame, keys: Sequence[str], loaded: str, first: str) -> DataFrame:
+    """``history`` with the versions that ``deliveries`` bring, and those that they replace closed.
+
+    ``deliveries`` must be later than all that was merged before.  ``version``
+    counts from 1 within a key, and ``valid_to`` is NULL for the newest.  Rows
+    are dealt out once, in ranges of ``keys``, which serve every step.
     """
-    values = [c for c in fresh.columns if c not in (*keys, "valid_from")]
+    fresh = deliveries.withColumnRenamed(loaded, "valid_from").withColumn("version", F.lit(None).cast("int"))
     newest = history.where("valid_to is null").drop("valid_to")
-    both = newest.unionByName(fresh, allowMissingColumns=True)
-    runs = _changes(both, keys, F.struct(*values))
+    both = newest.unionByName(_thinned_out(fresh, keys, first)).repartitionByRange(*keys)
     order = Window.partitionBy(*keys).orderBy("valid_from")
     # The newest stored version comes first and has the only number.
     known = F.coalesce(F.first("version").over(order), F.lit(1))
-    numbered = runs.select(
-        *keys, *values, (known + F.row_number().over(order) - 1).cast("int").alias("version"), "valid_from",
-        F.lead("valid_from").over(order).alias("valid_to"),
-    )
+    numbered = _versions(both, keys, first).withColumns({
+        "version": (known + F.row_number().over(order) - 1).cast("int"),
+        "valid_to": F.lead("valid_from").over(order),
+    })
     return history.where("valid_to is not null").unionByName(numbered)
 
 
@@ -71,7 +77,9 @@ def merge_into_history(table: PartitionedVersionedTable, deliveries: DataFrame,
     touched = [row[0] for row in deliveries.select(table.column).distinct().collect()]
     if touched:
         stored = table.read(before=number, only=touched)
-        table.commit(merge_versions(stored, new_versions(deliveries, keys, loaded, first), keys), number, touched)
+        # With the table's column first, ranges of keys lie within few of its partitions.
+        keys = [table.column, *[k for k in keys if k != table.column]]
+        table.commit(merge_versions(stored, deliveries, keys, loaded, first), number, touched, together=True)
 
 
 def history_schema(deliveries: DataFrame, loaded: str) -> StructType:

@@ -138,11 +138,16 @@ class PartitionedVersionedTable:
             out = out.unionByName(df.select(*self.schema.names))
         return out
 
-    def commit(self, df: DataFrame, number: int, values: list) -> None:
-        """Write the rows of partitions ``values`` as version ``number``, then log each partition."""
+    def commit(self, df: DataFrame, number: int, values: list, together: bool = False) -> None:
+        """Write the rows of partitions ``values`` as version ``number``, then log each partition.
+
+        Say ``together`` if the rows of one partition lie in few tasks already.
+        """
         folder = f"{self.path}/v={number:012d}-{uuid.uuid4().hex}"
-        # Rows of one partition meet in few tasks, and so in few files; Spark splits large partitions.
-        rows_together = df.select(*self.schema.names).hint("rebalance", F.col(self.column))
+        rows_together = df.select(*self.schema.names)
+        if not together:
+            # Rows of one partition meet in few tasks, and so in few files; Spark splits large partitions.
+            rows_together = rows_together.hint("rebalance", F.col(self.column))
         rows_together.write.mode("errorifexists").partitionBy(self.column).parquet(folder)
         rows = [(int(number), folder, None if v is None else str(v)) for v in values]
         self.spark.createDataFrame(rows, "number long, path string, value string").write.mode("append").parquet(

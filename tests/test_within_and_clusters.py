@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from panelstat.operators.clusters import similar_groups
-from panelstat.operators.history import history_schema, merge_in_order
+from panelstat.operators import history
+from panelstat.operators.history import history_schema, merge_in_order, merge_versions
 from panelstat.operators.within import within_regression
 from panelstat.plans import generation
 from panelstat.session import new_run_folder
@@ -137,3 +138,24 @@ def test_history_does_not_depend_on_batches(spark, batch_days):
     for r in table.read().orderBy("version").collect():
         found.setdefault((r.id, r.year), []).append((r.a, r.b, r.version, r.valid_from, r.valid_to))
     assert found == plain_history(rows)
+
+
+def test_history_of_records_with_very_many_deliveries(spark, monkeypatch):
+    monkeypatch.setattr(history, "MANY_DELIVERIES", 20)
+    start = datetime(2020, 1, 20)
+    rows = [(1, 2000, start + timedelta(days=k), k // 9 % 2, 5.0) for k in range(60)] + [(2, 2000, start, 1, None)]
+    df = spark.createDataFrame(rows, "id int, year int, at timestamp, a int, b double")
+    table = PartitionedVersionedTable(spark, new_run_folder(spark, "test-history"), history_schema(df, "at"), "year")
+    merge_in_order(table, df, ["id", "year"], "at", "b", 45)
+    found = {}
+    for r in table.read().orderBy("version").collect():
+        found.setdefault((r.id, r.year), []).append((r.a, r.b, r.version, r.valid_from, r.valid_to))
+    assert found == plain_history(rows)
+
+
+def test_a_merge_shuffles_rows_once(spark, capsys):
+    df = spark.createDataFrame([(1, 2000, datetime(2020, 1, 20), 1, 5.0)], "id int, year int, at timestamp, a int, b double")
+    merged = merge_versions(spark.createDataFrame([], history_schema(df, "at")), df, ["year", "id"], "at", "b")
+    capsys.readouterr()
+    merged.explain()
+    assert capsys.readouterr().out.count("- Exchange ") == 1
