@@ -82,6 +82,12 @@ def _meeting(texts: DataFrame, depth: int, trees: int, levels: int) -> DataFrame
     return prefixes.join(shared, "prefix").where("text_id != anchor").select("text_id", "anchor").distinct()
 
 
+def _strips(n: int) -> list[slice]:
+    """Rows of a matrix of ``n`` columns, a few at a time, so that no step needs a second matrix of its size."""
+    height = max(1, (1 << 18) // max(1, n))
+    return [slice(first, min(n, first + height)) for first in range(0, n, height)]
+
+
 def _compare(shingles: np.ndarray, owner: np.ndarray, n: int, threshold: float) -> np.ndarray:
     """The Jaccard similarity of all pairs of ``n`` shingle sets, 0 where it is under ``threshold``."""
     order = np.lexsort((owner, shingles))
@@ -92,16 +98,20 @@ def _compare(shingles: np.ndarray, owner: np.ndarray, n: int, threshold: float)
     sizes = np.bincount(owner, minlength=n).astype(np.float64)
     column = np.cumsum(np.concatenate(([0], shingles[1:] != shingles[:-1])))
     common = np.bincount(column)[column] > 1
-    column, owner = np.unique(column[common], return_inverse=True)[1], owner[common]
-    both = np.zeros((n, n))
+    column, owner = column[common], owner[common]
+    column = np.cumsum(np.diff(column, prepend=column[:1]) != 0)
+    similar = np.zeros((n, n))
     width = max(64, (1 << 22) // n)
     for first in range(0, int(column.max(initial=-1)) + 1, width):
         a, b = np.searchsorted(column, (first, first + width))
         held = np.zeros((n, width), dtype=np.float32)
         held[owner[a:b], column[a:b] - first] = 1
-        both += held @ held.T
-    similar = both / np.maximum(1, sizes[:, None] + sizes[None, :] - both)
-    similar[similar < threshold] = 0
+        for rows in _strips(n):
+            similar[rows] += held[rows] @ held.T
+    for rows in _strips(n):
+        both = similar[rows]
+        both /= np.maximum(1, sizes[rows, None] + sizes[None, :] - both)
+        both[both < threshold] = 0
     np.fill_diagonal(similar, 0)
     return similar
 
@@ -111,7 +121,8 @@ def _smallest_linked(linked: np.ndarray) -> np.ndarray:
     n = len(linked)
     root = np.arange(n)
     while True:
-        near = np.minimum(root, np.where(linked, root[None, :], n).min(axis=1, initial=n))
+        nearest = [np.where(linked[rows], root[None, :], n).min(axis=1, initial=n) for rows in _strips(n)]
+        near = np.minimum(root, np.concatenate(nearest))
         near = near[near]
         if (near == root).all():
             return root
@@ -136,6 +147,7 @@ def _verified(candidates: DataFrame, width: int, threshold: float, trees: int, d
         text = table["text"].combine_chunks()
         parts = [(s, r + first) for first, _, data, at in slices(text) for s, r in [word_shingles(data, at, width)]]
         shingles, owner = (np.concatenate(x) for x in zip(*parts, strict=True))
+        del parts
         bounds = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1], [True])))
         cuts = np.searchsorted(owner, bounds)
         out = []
@@ -148,14 +160,18 @@ def _verified(candidates: DataFrame, width: int, threshold: float, trees: int, d
             linked = similar > 0
             some = np.flatnonzero(linked.any(axis=1))
             if len(some):
-                chance = 1 - (1 - np.where(linked, similar, 1.0) ** depth) ** trees
+                links, expected = np.zeros(b - a, dtype=np.int64), np.zeros(b - a)
+                for rows in _strips(b - a):
+                    chance = 1 - (1 - np.where(linked[rows], similar[rows], 1.0) ** depth) ** trees
+                    links[rows] = linked[rows] @ copies[a:b]
+                    expected[rows] = (linked[rows] / chance).sum(axis=1)
                 out.append(
                     (
                         ids[a:b][some],
                         ids[a:b][_smallest_linked(linked)][some],
-                        (linked @ copies[a:b])[some],
+                        links[some],
                         linked.sum(axis=1)[some].astype(np.float64),
-                        (linked / chance).sum(axis=1)[some],
+                        expected[some],
                     )
                 )
         columns = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [np.zeros(0)] * 5

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from panelstat.llm import decontamination
 from panelstat.llm.decontamination import benchmark_leaks, without_leaks
 from panelstat.llm.graph import connected_components
-from panelstat.llm.near_duplicates import keep_one_of_each, near_duplicates
+from panelstat.llm.near_duplicates import _compare, keep_one_of_each, near_duplicates
 from panelstat.llm.queries import documents_without_repeats
 from panelstat.llm.repeated_chunks import remove_repeated_chunks
 from panelstat.llm.repeated_passages import remove_repeated_passages
@@ -87,6 +88,17 @@ def test_large_groups_are_compared_in_blocks(spark, similar_rows, monkeypatch):
     assert sorted((named(r.doc_id), named(r.class_id), r.n_links) for r in got) == brute_force_classes(similar_rows)
 
 
+def test_comparing_a_block_needs_little_more_than_its_similarities():
+    n = 1500
+    shingles, owner = np.tile(np.arange(20, dtype=np.uint64), n), np.repeat(np.arange(n), 20)
+    tracemalloc.start()
+    similar = _compare(shingles, owner, n, 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (similar == 1 - np.eye(n)).all()
+    assert peak < 3 * similar.nbytes
+
+
 def test_one_document_of_each_class_stays(spark, similar_rows):
     docs = table(spark, similar_rows)
     kept = keep_one_of_each(docs)
