@@ -40,13 +40,14 @@ def regional_generation_by_year(spark: SparkSession, folder: str) -> DataFrame:
     world.  Entities without a country row are left out.
     """
     regions = read_table(spark, folder, "country").groupBy("id").agg(F.sort_array(F.collect_set("region")).alias("regions"))
-    panel = yearly_panel(spark, folder)
+    # Dealt out by country, the panel stays in place for its gaps to be filled and for the join, whose other side may be large.
+    panel = fill_gaps(delivered_values(spark, folder).repartition("country_id"), PROFILE_KEYS, "ano", PANEL_MEASURES)
     measured = [f"{s}_electricity" for s in SOURCES]
 
     def added_up(df: DataFrame, *keys: str) -> DataFrame:
         return df.groupBy(*keys, "ano").agg(*[F.sum(c).alias(c) for c in (*measured, *[f"n_{s}" for s in SOURCES])])
 
-    counted = panel.join(regions, panel.country_id == regions.id).withColumns({f"n_{s}": F.col(f"{s}_electricity").isNotNull().cast("long") for s in SOURCES})
+    counted = panel.join(regions.hint("shuffle_hash"), panel.country_id == regions.id).withColumns({f"n_{s}": F.col(f"{s}_electricity").isNotNull().cast("long") for s in SOURCES})
     # Entities with the same regions are added up first, so few rows are repeated for each of their regions.
     groups = added_up(counted, "regions").withColumn("region", F.explode(F.concat(F.array(F.lit(None).cast("string")), "regions")))
     made = {s: F.coalesce(f"{s}_electricity", F.lit(0.0)) for s in SOURCES}

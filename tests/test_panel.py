@@ -68,6 +68,14 @@ def test_an_entity_in_two_regions_counts_once_in_the_world(spark):
     assert rows[None, 2003, "wind"].share == pytest.approx(6 / 7) and rows[None, 2006, "wind"].share is None
 
 
+def test_no_task_holds_the_regions_of_all_countries(spark, capsys):
+    panel.regional_generation_by_year(spark, stored(spark, REPORTS, [(1, "NORTH")])).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+    # Filling the gaps and the join share one order: deliveries are sorted twice to find the latest, then once by year.
+    assert plan.count("- Sort [") == 3
+
+
 def test_gaps_are_filled_with_one_sort(spark, capsys):
     few = spark.createDataFrame([(1, 2000, 1.0), (1, 2003, 4.0)], "id int, year int, v double")
     filled = fill_gaps(few, ["id"], "year", ["v"])
