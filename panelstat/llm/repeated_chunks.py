@@ -11,6 +11,7 @@ first, once their bytes have been compared with those at the first place.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -67,8 +68,8 @@ class _Lines:
         return found
 
 
-def _each(texts: pa.Array) -> list[bytes]:
-    return [value.as_py() or b"" for value in texts.cast(pa.large_binary())]
+def _each(texts: pa.Array) -> Iterator[bytes]:
+    return (value.as_py() or b"" for value in texts.cast(pa.large_binary()))
 
 
 def chunk_hashes(text: Column) -> Column:

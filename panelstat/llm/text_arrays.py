@@ -2,8 +2,9 @@
 
 Tasks receive texts in Arrow batches.  These helpers look at the UTF-8 bytes of
 a whole slice of a batch together, so no Python code runs per word.  A slice
-holds about a megabyte of text (or one longer text), which bounds the memory of
-a task whatever the size of a batch.
+holds a quarter of a megabyte of text (or one longer text), which bounds the
+memory of a task whatever the size of a batch.  Arrays over a slice take up to a
+hundred times its size, and idle Python workers keep what they once needed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -50,7 +51,7 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, ``length`` of each."""
-    room = max(1 << 21, 1 << int(length).bit_length())
+    room = max(2 * SLICE_BYTES, 1 << int(length).bit_length())
     up, down = _powers(room)
     return up[:length], down[:length]
 

@@ -5,20 +5,23 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from panelstat.llm.licences import evaluate, leading_expression, licences
 from panelstat.llm.packing import choose_cuts, choose_last_cuts, pack
-from panelstat.llm.quality_model import fit
+from panelstat.llm.quality_model import features, fit
 from panelstat.llm.quality_rules import RULES, apply_rules, rule_order
 from panelstat.llm.sharding import assign_shards, lookup_table
+from panelstat.llm.text_arrays import slices
 from panelstat.llm.web_archive import read_archive, with_revisits, write_archive
 from panelstat.session import new_run_folder
 
@@ -30,6 +33,16 @@ def documents(spark, sf001):
     return spark.read.parquet(f"{sf001}/documents.parquet")
 
 
+def test_features_of_a_large_batch_take_little_memory():
+    texts = pa.array([" ".join(f"w{i * k % 997}" for i in range(400)) for k in range(2000)])
+    tracemalloc.start()
+    for _, _, data, at in slices(texts):
+        features(data, at)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40e6
+
+
 def test_quality_model_on_held_out_labels(spark, documents, sf001):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{sf001}/labels.parquet").selectExpr("doc_id", "quality as label")
