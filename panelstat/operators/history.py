@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
@@ -19,6 +19,8 @@ from panelstat.streaming.state import PartitionedVersionedTable
 
 #: Deliveries of one record in a batch from which they are thinned out before they meet.
 MANY_DELIVERIES = 100_000
+#: Groups in which deliveries are counted; only records of a group with many deliveries can have many themselves.
+RECORD_GROUPS = 100
 
 
 def _versions(deliveries: DataFrame, keys: Sequence[str], first: str) -> DataFrame:
@@ -36,10 +38,32 @@ def _versions(deliveries: DataFrame, keys: Sequence[str], first: str) -> DataFra
     return changed.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values], "version", "valid_from")
 
 
-def _thinned_out(deliveries: DataFrame, keys: Sequence[str], first: str) -> DataFrame:
-    """``deliveries``, where records with very many lose those that repeat the one before in the same month."""
+def _group(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*sorted(keys)), F.lit(RECORD_GROUPS))
+
+
+def _outline(deliveries: DataFrame, column: str, keys: Sequence[str], batch: Column, day: Column) -> DataFrame:
+    """One row per batch: its ``last`` day, the values of ``column`` it has (``touched``) and the ``crowded`` groups of records."""
+    groups = deliveries.groupBy(batch.alias("batch"), column, _group(keys).alias("group")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(day).alias("last")
+    )
+    return groups.groupBy("batch").agg(
+        F.max("last").alias("last"),
+        F.collect_set(F.struct(column)).alias("touched"),
+        F.collect_set(F.when(F.col("n") > MANY_DELIVERIES, F.col("group"))).alias("crowded"),
+    )
+
+
+def _thinned_out(deliveries: DataFrame, keys: Sequence[str], first: str, crowded: Sequence[int] | None) -> DataFrame:
+    """``deliveries``, where records with very many lose those that repeat the one before in the same month.
+
+    Such records are looked for in the ``crowded`` groups, or in all if that is None.
+    """
+    if crowded is not None and not crowded:
+        return deliveries
     record = F.xxhash64(*keys)
-    counts = deliveries.groupBy(record.alias("record")).count()
+    searched = deliveries if crowded is None else deliveries.where(_group(keys).isin(list(crowded)))
+    counts = searched.groupBy(record.alias("record")).count()
     busy = [row["record"] for row in counts.where(F.col("count") > MANY_DELIVERIES).collect()]
     if not busy:
         return deliveries
@@ -47,16 +71,18 @@ def _thinned_out(deliveries: DataFrame, keys: Sequence[str], first: str) -> Data
     return deliveries.where(~record.isin(busy)).unionByName(_versions(monthly, [*keys, "__month"], first).drop("__month"))
 
 
-def merge_versions(history: DataFrame, deliveries: DataFrame, keys: Sequence[str], loaded: str, first: str) -> DataFrame:
+def merge_versions(history: DataFrame, deliveries: DataFrame, keys: Sequence[str], loaded: str, first: str,
+                   crowded: Sequence[int] | None = None) -> DataFrame:
     """``history`` with the versions that ``deliveries`` bring, and those that they replace closed.
 
     ``deliveries`` must be later than all that was merged before.  ``version``
     counts from 1 within a key, and ``valid_to`` is NULL for the newest.  Rows
-    are dealt out once, in ranges of ``keys``, which serve every step.
+    are dealt out once, in ranges of ``keys``, which serve every step.  Records with
+    very many deliveries are looked for in the ``crowded`` groups, or in all.
     """
     fresh = deliveries.withColumnRenamed(loaded, "valid_from").withColumn("version", F.lit(None).cast("int"))
     newest = history.where("valid_to is null").drop("valid_to")
-    both = newest.unionByName(_thinned_out(fresh, keys, first)).repartitionByRange(*keys)
+    both = newest.unionByName(_thinned_out(fresh, keys, first, crowded)).repartitionByRange(*keys)
     order = Window.partitionBy(*keys).orderBy("valid_from")
     # The newest stored version comes first and has the only number.
     known = F.coalesce(F.first("version").over(order), F.lit(1))
@@ -67,19 +93,22 @@ def merge_versions(history: DataFrame, deliveries: DataFrame, keys: Sequence[str
     return history.where("valid_to is not null").unionByName(numbered)
 
 
-def merge_into_history(table: PartitionedVersionedTable, deliveries: DataFrame, number: int, keys: Sequence[str], loaded: str, first: str) -> None:
+def merge_into_history(table: PartitionedVersionedTable, deliveries: DataFrame, number: int, keys: Sequence[str], loaded: str, first: str,
+                       outline: Row | None = None) -> None:
     """Merge a batch of deliveries into a stored history as version ``number`` of its table.
 
     The table is split by one of ``keys``; only partitions that the batch
     touches are read and written.  Batches must come in order of delivery time,
-    and rows with the same time in the same batch.
+    and rows with the same time in the same batch.  ``outline`` is what
+    :func:`_outline` tells of the batch, if that is known already.
     """
-    touched = [row[0] for row in deliveries.select(table.column).distinct().collect()]
-    if touched:
+    outline = outline or _outline(deliveries, table.column, keys, F.lit(0), F.lit(0)).first()
+    if outline:
+        touched = [row[0] for row in outline["touched"]]
         stored = table.read(before=number, only=touched)
         # With the table's column first, ranges of keys lie within few of its partitions.
         keys = [table.column, *[k for k in keys if k != table.column]]
-        table.commit(merge_versions(stored, deliveries, keys, loaded, first), number, touched, together=True)
+        table.commit(merge_versions(stored, deliveries, keys, loaded, first, outline["crowded"]), number, touched, together=True)
 
 
 def history_schema(deliveries: DataFrame, loaded: str) -> StructType:
@@ -97,7 +126,8 @@ def merge_in_order(table: PartitionedVersionedTable, deliveries: DataFrame, keys
     done = table.latest_number()
     pending = deliveries if done is None else deliveries.where(F.col(loaded) >= day_start(done + 1))
     batch = F.floor(utc_day(loaded) / F.lit(batch_days)).cast("long")
-    days = pending.groupBy(batch.alias("batch")).agg(F.min(utc_day(loaded)).alias("first"), F.max(utc_day(loaded)).alias("last"))
-    for row in days.where("batch is not null").orderBy("batch").collect():
-        rows = pending.where((F.col(loaded) >= day_start(row["first"])) & (F.col(loaded) < day_start(row["last"] + 1)))
-        merge_into_history(table, rows, row["last"], keys, loaded, first)
+    # One pass over the deliveries tells all that the batches need to know before they are merged.
+    batches = _outline(pending.where(F.col(loaded).isNotNull()), table.column, keys, batch, utc_day(loaded))
+    for row in batches.orderBy("batch").collect():
+        rows = pending.where((F.col(loaded) >= day_start(row["batch"] * batch_days)) & (F.col(loaded) < day_start(row["last"] + 1)))
+        merge_into_history(table, rows, row["last"], keys, loaded, first, row)

@@ -159,3 +159,21 @@ def test_a_merge_shuffles_rows_once(spark, capsys):
     capsys.readouterr()
     merged.explain()
     assert capsys.readouterr().out.count("- Exchange ") == 1
+
+
+def test_a_merge_looks_through_its_deliveries_once_before_it_deals_them_out(spark):
+    start = datetime(2020, 1, 20)
+    rows = [(k % 5 or None, 2000 if k % 3 else None, start + timedelta(days=k), k % 2, 5.0) for k in range(40)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    schema = "id int, year int, at timestamp, a int, b double"
+    df = spark.createDataFrame(spark.createDataFrame(rows, schema).rdd.map(counted), schema)
+    table = PartitionedVersionedTable(spark, new_run_folder(spark, "test-history"), history_schema(df, "at"), "year")
+    merge_in_order(table, df, ["id", "year"], "at", "b", 10_000)
+    # Dealing rows out in ranges reads them twice: to find the ranges, and to send the rows.
+    assert read.value == 3 * len(rows)
+    assert table.read().where("valid_to is null").count() == len({r[:2] for r in rows})
