@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,7 +46,7 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys) -> list:
 
 def upsert(previous: DataFrame, changed: DataFrame, keys) -> DataFrame:
     """Rows of ``previous`` whose key did not change, plus all ``changed`` rows (NULL keys match)."""
-    changed_keys = changed.select(*keys).distinct()
+    changed_keys = changed.select(*keys)
     kept = previous.join(changed_keys, _null_safe_keys(previous, changed_keys, keys), "left_anti")
     return kept.unionByName(changed.select(*previous.columns))
 
@@ -104,9 +104,10 @@ def start_current_reports_stream(panel: DataFrame, table_path: str, checkpoint:
     table = PartitionedVersionedTable(spark, table_path, schema, PARTITION_COLUMN)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = _stored(batch)
-        # Only the report years this batch touches are read and rewritten.
-        years = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
+        # Only the report years this batch touches are read and rewritten; they are noted as the batch is stored.
+        noted = Observation()
+        batch = _stored(batch.observe(noted, F.collect_set(F.struct(PARTITION_COLUMN)).alias("years")))
+        years = [r[0] for r in noted.get["years"]]
         if not years:
             return
         previous = table.read(before=batch_id, only=years)

@@ -11,6 +11,7 @@ take the newest committed version.  All versions live in the shared folder.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -132,11 +133,12 @@ class PartitionedVersionedTable:
         by_path: dict[str, list] = {}
         for p in parts:
             by_path.setdefault(p["path"], []).append(p["value"])
-        out = self.spark.createDataFrame([], self.schema)
-        for path, values in sorted(by_path.items()):
-            df = self.spark.read.schema(self.schema).parquet(path).where(self._partition_filter(values))
-            out = out.unionByName(df.select(*self.schema.names))
-        return out
+        tables = [
+            self.spark.read.schema(self.schema).parquet(path).where(self._partition_filter(values)).select(*self.schema.names)
+            for path, values in sorted(by_path.items())
+        ]
+        # Spark leaves out joins and unions with a table that is known to be empty.
+        return reduce(DataFrame.unionByName, tables) if tables else self.spark.createDataFrame([], self.schema).where(F.lit(False))
 
     def commit(self, df: DataFrame, number: int, values: list, together: bool = False) -> None:
         """Write the rows of partitions ``values`` as version ``number``, then log each partition.

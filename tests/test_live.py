@@ -12,7 +12,7 @@ from panelstat.operators.prepare import entity_profile
 from panelstat.operators.quality import current_reports, merge_current_reports
 from panelstat.session import new_run_folder
 from panelstat.sources.tables import read_table
-from panelstat.streaming.jobs import panel_stream, run_to_end, start_current_reports_stream, start_profile_stream
+from panelstat.streaming.jobs import panel_stream, run_to_end, start_current_reports_stream, start_profile_stream, upsert
 from panelstat.streaming.profile import merge_by_day, utc_day
 from panelstat.streaming.state import PartitionedVersionedTable, VersionedTable
 
@@ -180,3 +180,24 @@ def test_batch_merge_of_deliveries_in_two_batches(spark, tables):
     merge_deliveries_into(table, energy.where(half == 1), 1)
     expected = current_reports(energy)
     _assert_frames_close(table.read(), expected, expected.columns)
+
+
+def test_upsert_replaces_rows_by_key_with_missing_and_repeated_keys(spark):
+    schema = "id int, year int, v int"
+    previous = spark.createDataFrame([(1, 2000, 1), (1, None, 2), (None, None, 3), (2, 2000, 4), (2, 2000, 4)], schema)
+    changed = spark.createDataFrame([(1, None, 5), (None, None, 6), (3, 2000, 7), (3, 2000, 7)], schema)
+    merged = upsert(previous, changed, ["id", "year"])
+    assert _rows(merged, ["id", "year", "v"]) == sorted(
+        [(1, 2000, 1), (2, 2000, 4), (2, 2000, 4), (1, None, 5), (None, None, 6), (3, 2000, 7), (3, 2000, 7)], key=repr
+    )
+
+
+def test_upsert_into_an_empty_table_reads_the_changed_rows_once(spark, capsys):
+    changed = spark.createDataFrame([(1, 2000, 1), (None, None, 2)], "id int, year int, v int")
+    table = PartitionedVersionedTable(spark, f"{new_run_folder(spark, 'test-upsert')}/current", changed.schema, "year")
+    merged = upsert(table.read(only=[2000, None]), changed, ["id", "year"])
+    capsys.readouterr()
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Scan ") == 1 and "Join" not in plan and "Exchange" not in plan
+    assert _rows(merged, ["id", "year", "v"]) == [(1, 2000, 1), (None, None, 2)]
