energy_csv_ingest: parse again only files that have bad lines

Symptom: energy_csv_ingest parsed all delimited text twice, once for the table and once for the quarantine.
Evidence: over 1.95 million energy rows it read 7.8 million rows in 4 scans, 2 of them of the text.
Fix: while the table is written, the names of files with bad lines are noted; the quarantine is then filled from those files alone, without a scan if there are none.
Effect: at 1 GB of input CPU 654 -> 646 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 4.79 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3045 -> 2693 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 45.89 -> 29.47 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 712 -> 621 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 4.75 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,7 +11,7 @@ inference pass); lines that do not parse go to a quarantine folder as text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -81,8 +81,11 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | None = N
 
 
 def read_with_quarantine(spark: SparkSession, path: str, schema: StructType, sep: str = ";",
-                         escapes: bool = True) -> tuple[DataFrame, DataFrame]:
-    """``(rows, bad_lines)``: rows that parse under ``schema``, and the raw text of lines that do not."""
+                         escapes: bool = True, noted: Observation | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(rows, bad_lines)``: rows that parse under ``schema``, and the raw text of lines that do not.
+
+    With ``noted``, the first use of the rows notes the ``files`` that have bad lines.
+    """
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
     raw = (
         spark.read.options(**_read_options(sep))
@@ -91,7 +94,11 @@ def read_with_quarantine(spark: SparkSession, path: str, schema: StructType, sep
         .schema(with_corrupt)
         .csv(path)
     )
-    good = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    rows = raw
+    if noted is not None:
+        bad_file = F.when(F.col(CORRUPT).isNotNull(), F.col("_metadata.file_path"))
+        rows = raw.observe(noted, F.collect_set(bad_file).alias("files"))
+    good = rows.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     # The bad-line query references every declared column: the parser only converts the
     # columns a query reads, so both queries must read all of them to agree on which
     # lines are bad (and Spark refuses a query of the corrupt-record column alone).
@@ -104,8 +111,11 @@ def ingest_delimited(spark: SparkSession, raw_path: str, schema: StructType, tab
                      quarantine_path: str, sep: str = ";", escapes: bool = True) -> DataFrame:
     """Ingest delimited text into a Parquet table under ``schema``; unparsable lines are
     written as text to ``quarantine_path``. Returns the written table."""
-    good, bad = read_with_quarantine(spark, raw_path, schema, sep, escapes)
+    noted = Observation()
+    good, bad = read_with_quarantine(spark, raw_path, schema, sep, escapes, noted)
     good.write.mode("errorifexists").parquet(table_path)
+    # Only files with bad lines are parsed again.
+    bad = bad.where(F.col("_metadata.file_path").isin(noted.get["files"]))
     bad.write.mode("errorifexists").text(quarantine_path)
     return spark.read.schema(schema).parquet(table_path)
 

@@ -2,10 +2,11 @@
 
 from datetime import datetime, timezone
 
+from pyspark.sql import Observation
 from pyspark.sql import types as T
 
 from panelstat.session import new_run_folder
-from panelstat.sources.delimited import ingest_delimited, read_delimited, roundtrip, write_delimited
+from panelstat.sources.delimited import ingest_delimited, read_delimited, read_with_quarantine, roundtrip, write_delimited
 from panelstat.sources.schemas import COUNTRY_SCHEMA, ENERGY_SCHEMA
 from panelstat.sources.tables import read_table
 
@@ -65,6 +66,23 @@ def test_ingest_quarantines_bad_lines(spark):
     assert [r["value"] for r in bad] == ["2;B;BBB;not-a-year"]
 
 
+def test_only_files_with_bad_lines_are_noted_for_the_quarantine(spark):
+    folder = new_run_folder(spark, "test-ingest-noted")
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    # Made-up files: one in order, one with two damaged lines and a row without values, one with a header alone.
+    for name, lines in {"good": ["1;x", "2;"], "bad é %20": ["3;y", "word;z", "4", ";"], "empty": []}.items():
+        spark.createDataFrame([(line,) for line in ["a;b", *lines]], "value string").coalesce(1).write.text(f"{folder}/raw/{name}")
+    noted = Observation()
+    rows, _ = read_with_quarantine(spark, f"{folder}/raw/*", schema, noted=noted)
+    assert sorted(rows.collect(), key=repr) == sorted([(1, "x"), (2, None), (3, "y"), (None, None)], key=repr)
+    assert len(noted.get["files"]) == 1 and "/bad" in noted.get["files"][0]
+    table = ingest_delimited(spark, f"{folder}/raw/*", schema, f"{folder}/table", f"{folder}/bad")
+    assert table.count() == 4
+    assert sorted(r["value"] for r in spark.read.text(f"{folder}/bad").collect()) == ["4", "word;z"]
+    table = ingest_delimited(spark, f"{folder}/raw/empty", schema, f"{folder}/table-2", f"{folder}/bad-2")
+    assert table.count() == 0 and spark.read.text(f"{folder}/bad-2").count() == 0
+
+
 def test_odd_energy_ingest_roundtrip(spark, data_root):
     energy = read_table(spark, f"{data_root}/odd", "energy")
     folder = new_run_folder(spark, "test-ingest-odd")
